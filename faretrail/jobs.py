@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faretrail import operators as ops
+from faretrail import streaming
 from faretrail.plans import dashboard as dash
 from faretrail.plans import publish
 from faretrail.session import run_folder
@@ -23,7 +24,12 @@ from faretrail.sources import (
     load_trip_feed,
     read_serving_csv,
 )
+from faretrail.schemas import TRIP_FEED, TRIPS
+from faretrail.sources.feed import load_table, read_feed_stream
 from faretrail.sources.serving import EXPORT_SCHEMA
+from faretrail.streaming.live import PANEL_TABLES, RECENT_SCHEMA, TRAFFIC_SCHEMA
+from faretrail.streaming.state import VersionedTables
+from faretrail.streaming.schemas import ALERT_SCHEMA, KPI_SCHEMA, ROLLUP_SCHEMA
 
 
 def feed_path(data_dir: str) -> str:
@@ -237,3 +243,119 @@ def category_value_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.category_value_totals(
         load_category_values(spark, f"{data_dir.rstrip('/')}/category_values.parquet")
     )
+
+
+# Streaming: each job runs the stream over the whole feed folder until all
+# available files are processed, then returns the table the stream maintains.
+
+FEED_FILE = "trip_feed.parquet"
+
+
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_feed_stream(spark, data_dir, file_glob=FEED_FILE)
+
+
+def _run_stream(spark: SparkSession, job: str, start) -> str:
+    run = run_folder(spark, job)
+    query = start(f"{run}/out", f"{run}/checkpoint")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return f"{run}/out"
+
+
+def _newest(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    tables = VersionedTables(spark, root)
+    return tables.read(tables.latest(), name, schema)
+
+
+def ingest_trip_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _run_stream(
+        spark, "ingest_trip_stream",
+        lambda path, ckpt: streaming.ingest_trip_stream(_feed_stream(spark, data_dir), path, ckpt,
+                                                        available_now=True),
+    )
+    return load_table(spark, out, TRIPS)
+
+
+def stream_to_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = run_folder(spark, "stream_to_parquet")
+    query = streaming.stream_to_parquet(_feed_stream(spark, data_dir), f"{run}/out", f"{run}/checkpoint")
+    query.processAllAvailable()
+    query.stop()
+    return load_table(spark, f"{run}/out", TRIP_FEED)
+
+
+def stream_fare_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _run_stream(
+        spark, "stream_fare_anomalies",
+        lambda path, ckpt: streaming.stream_fare_anomalies(_feed_stream(spark, data_dir), path, ckpt,
+                                                           available_now=True),
+    )
+    return load_table(spark, out, TRIPS)
+
+
+def stream_traffic_per_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _run_stream(
+        spark, "stream_traffic_per_window",
+        lambda path, ckpt: streaming.stream_traffic_per_window(_feed_stream(spark, data_dir), path, ckpt,
+                                                               available_now=True),
+    )
+    return _newest(spark, out, "traffic", TRAFFIC_SCHEMA)
+
+
+def stream_location_hour_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _run_stream(
+        spark, "stream_location_hour_rollup",
+        lambda path, ckpt: streaming.stream_location_hour_rollup(_feed_stream(spark, data_dir), path, ckpt,
+                                                                 available_now=True),
+    )
+    return _newest(spark, out, "rollup", ROLLUP_SCHEMA)
+
+
+def _headline(spark: SparkSession, data_dir: str, job: str) -> str:
+    return _run_stream(
+        spark, job,
+        lambda path, ckpt: streaming.stream_headline(_feed_stream(spark, data_dir), path, ckpt,
+                                                     available_now=True),
+    )
+
+
+def stream_trip_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _newest(spark, _headline(spark, data_dir, "stream_trip_kpis"), "kpis", KPI_SCHEMA)
+
+
+def stream_trip_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _newest(spark, _headline(spark, data_dir, "stream_trip_alerts"), "alerts", ALERT_SCHEMA)
+
+
+def stream_recent_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _run_stream(
+        spark, "stream_recent_trips",
+        lambda path, ckpt: streaming.stream_recent_trips(_feed_stream(spark, data_dir), path, ckpt,
+                                                         available_now=True),
+    )
+    return _newest(spark, out, "recent", RECENT_SCHEMA).select(*TRIPS.names)
+
+
+def stream_traffic_watermarked_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _run_stream(
+        spark, "stream_traffic_watermarked",
+        lambda path, ckpt: streaming.stream_traffic_watermarked(_feed_stream(spark, data_dir), path, ckpt,
+                                                                available_now=True),
+    )
+    return streaming.read_emitted(spark, out)
+
+
+def stream_trip_panels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _run_stream(
+        spark, "stream_trip_panels",
+        lambda path, ckpt: streaming.stream_trip_panels(_feed_stream(spark, data_dir), path, ckpt,
+                                                        available_now=True),
+    )
+    tables = VersionedTables(spark, out)
+    version = tables.latest()
+    snap = dash.DashboardSnapshot(
+        **{name: spark.read.parquet(tables.path(version, name)) for name in PANEL_TABLES}
+    )
+    return dash.dashboard_panels(snap)
