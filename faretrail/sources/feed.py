@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from faretrail.schemas import TRIP_FEED
 
+# File formats a feed producer may write.
+FEED_FORMATS = ("parquet", "json", "csv")
+
 
 def load_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet file or folder with an explicit schema.
@@ -35,15 +38,22 @@ def read_feed_stream(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """The feed folder as a stream of Parquet files with the fixed feed schema.
+    """The feed folder as a stream of files with the fixed feed schema.
 
-    ``file_glob`` restricts which file names belong to the feed, for folders
-    shared with other tables; ``max_files_per_trigger`` bounds each micro-batch.
+    ``fmt`` is the file format the producer writes: ``parquet``, ``json``
+    (one object per line) or ``csv`` (with a header). ``file_glob`` restricts
+    which file names belong to the feed, for folders shared with other
+    tables; ``max_files_per_trigger`` bounds each micro-batch.
     """
-    reader = spark.readStream.schema(TRIP_FEED)
+    if fmt not in FEED_FORMATS:
+        raise ValueError(f"unsupported feed format {fmt!r}; expected one of {FEED_FORMATS}")
+    reader = spark.readStream.schema(TRIP_FEED).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.load(folder)
