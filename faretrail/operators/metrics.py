@@ -104,40 +104,27 @@ def location_hour_of_day(trips: DataFrame) -> DataFrame:
 def kpi_from_rollup(rollup: DataFrame) -> DataFrame:
     """The headline record from a (location, hour, trips, total_fare) rollup.
 
-    Per-location and per-hour totals are two small aggregations of the
-    rollup. They are stacked with ``unionByName`` and folded by one global
-    aggregation, which always yields exactly one row, so no join of
-    single-row tables is needed. ``min_by`` over (-score, key) picks the
-    greatest score with the smallest key on ties.
+    Per-location and per-hour totals come from one grouping-sets aggregation
+    of the rollup, so the rollup (and everything under it) is computed once
+    rather than once per breakdown. One global aggregation then folds the
+    two breakdowns into exactly one row, with no join of single-row tables.
+    ``min_by`` over (-score, key) picks the greatest score with the smallest
+    key on ties.
     """
-    by_location = (
-        rollup.where(F.col("location").isNotNull())
-        .groupBy("location")
-        .agg(F.sum("total_fare").alias("score"))
-    )
-    by_hour = rollup.groupBy("hour").agg(
-        F.sum("trips").alias("trips"), F.sum("total_fare").alias("total_fare")
-    )
-    stacked = by_hour.select(
-        F.lit(None).cast("string").alias("location"),
-        F.lit(None).cast("long").alias("score"),
-        "hour",
-        "trips",
-        "total_fare",
-    ).unionByName(
-        by_location.select(
-            "location",
-            "score",
-            F.lit(None).cast("int").alias("hour"),
-            F.lit(None).cast("long").alias("trips"),
-            F.lit(None).cast("long").alias("total_fare"),
-        )
+    sets = rollup.groupingSets([["location"], ["hour"]], "location", "hour").agg(
+        F.sum("trips").alias("trips"),
+        F.sum("total_fare").alias("total_fare"),
+        F.grouping_id().alias("breakdown"),
     )
-    location_rank = F.when(F.col("location").isNotNull(), F.struct(-F.col("score"), F.col("location")))
-    hour_rank = F.when(F.col("hour").isNotNull(), F.struct(-F.col("trips"), F.col("hour")))
-    record = stacked.agg(
-        F.coalesce(F.sum("trips"), F.lit(0)).cast("long").alias("total_trips"),
-        F.coalesce(F.sum("total_fare"), F.lit(0)).cast("long").alias("total_fare"),
+    # grouping_id is 1 for the per-location rows (hour rolled up), 2 for the per-hour rows.
+    per_location = (F.col("breakdown") == 1) & F.col("location").isNotNull()
+    per_hour = (F.col("breakdown") == 2) & F.col("hour").isNotNull()
+    location_rank = F.when(per_location, F.struct(-F.col("total_fare"), F.col("location")))
+    hour_rank = F.when(per_hour, F.struct(-F.col("trips"), F.col("hour")))
+    hour_rows = F.col("breakdown") == 2
+    record = sets.agg(
+        F.coalesce(F.sum(F.when(hour_rows, F.col("trips"))), F.lit(0)).cast("long").alias("total_trips"),
+        F.coalesce(F.sum(F.when(hour_rows, F.col("total_fare"))), F.lit(0)).cast("long").alias("total_fare"),
         F.coalesce(F.min_by("location", location_rank), F.lit("-")).alias("top_location"),
         F.min_by("hour", hour_rank).cast("int").alias("peak_hour"),
     )
