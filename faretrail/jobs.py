@@ -171,6 +171,10 @@ def anomalies_per_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.anomalies_per_location(_trips(spark, data_dir))
 
 
+def location_fare_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.location_fare_percentiles(_trips(spark, data_dir))
+
+
 # Panels over the recent subset
 
 
@@ -235,6 +239,10 @@ def quantity_per_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.quantity_per_category(*_shop(spark, data_dir))
 
 
+def category_revenue_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.category_revenue_daily(*_shop(spark, data_dir))
+
+
 def orphan_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.orphan_order_lines(*_shop(spark, data_dir))
 

@@ -6,6 +6,7 @@ from faretrail.operators.anomalies import (
     fare_anomalies,
     fare_anomalies_sigma,
     fare_threshold_p80,
+    location_fare_percentiles,
 )
 from faretrail.operators.metrics import (
     fare_per_location,
@@ -32,6 +33,7 @@ from faretrail.operators.recent import (
 )
 from faretrail.operators.sales import (
     category_revenue,
+    category_revenue_daily,
     category_value_totals,
     group_sum,
     orphan_order_lines,

@@ -40,6 +40,28 @@ def fare_threshold_p80(trips: DataFrame, accuracy: int = PERCENTILE_ACCURACY) ->
     return trips.agg(F.percentile_approx("fare", 0.8, accuracy).cast("double").alias("p80_fare"))
 
 
+def location_fare_percentiles(
+    trips: DataFrame,
+    percentiles: tuple[float, ...] = (0.5, 0.9),
+    accuracy: int = PERCENTILE_ACCURACY,
+) -> DataFrame:
+    """Per non-null location: fares counted, and estimates of the median and 90th-percentile fare.
+
+    Gives each city its own anomaly cut. Each task builds one fixed-size
+    quantile sketch per location and the sketches are merged after the
+    shuffle, so a location holding a large share of all trips never gathers
+    its fares in one place. Estimates are null for a location without fares.
+    """
+    names = [f"p{round(p * 100)}_fare" for p in percentiles]
+    q = F.percentile_approx("fare", list(percentiles), accuracy)
+    return (
+        trips.where(F.col("location").isNotNull())
+        .groupBy("location")
+        .agg(F.count("fare").alias("fares"), q.alias("q"))
+        .select("location", "fares", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(names)])
+    )
+
+
 def anomalies_per_location(trips: DataFrame, threshold: int = FARE_THRESHOLD) -> DataFrame:
     """Per non-null location: trips, high-fare trips and their share (0 when none)."""
     return (

@@ -26,19 +26,29 @@ MONEY = "decimal(18,2)"
 def order_lines_once(lines: DataFrame) -> DataFrame:
     """One row per (order_id, line_no); repeated rows with that key are copies of one line."""
     return lines.groupBy("order_id", "line_no").agg(
+        F.any_value("order_time").alias("order_time"),
         F.any_value("product_id").alias("product_id"),
         F.any_value("quantity").alias("quantity"),
         F.any_value("unit_price").alias("unit_price"),
     )
 
 
+def _line_revenue():
+    return F.col("quantity").cast("decimal(10,0)") * F.col("unit_price").cast(MONEY)
+
+
+def utc_day(c: str):
+    """Calendar day (UTC) of a TIMESTAMP, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(c)) / F.lit(86_400)).cast("int"))
+
+
 def product_totals(lines: DataFrame) -> DataFrame:
     """Per product id: units and revenue over deduplicated lines, with counted-line counts.
 
     ``units`` sums quantity over lines with a quantity; ``revenue`` sums
     quantity x unit_price over lines with both.
     """
-    line_revenue = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price").cast(MONEY)
+    line_revenue = _line_revenue()
     return (
         order_lines_once(lines)
         .where(F.col("product_id").isNotNull())
@@ -52,13 +62,16 @@ def product_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_catalogue(lines: DataFrame, products: DataFrame) -> DataFrame:
-    catalogue = products.select(
+def _catalogue(products: DataFrame) -> DataFrame:
+    return products.select(
         "product_id",
         F.col("product_name").alias("product"),
         strip_text("category").alias("category"),
     )
-    return product_totals(lines).join(catalogue, "product_id")
+
+
+def _with_catalogue(lines: DataFrame, products: DataFrame) -> DataFrame:
+    return product_totals(lines).join(_catalogue(products), "product_id")
 
 
 def category_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -71,6 +84,28 @@ def category_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def category_revenue_daily(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per trimmed category per UTC order day, for trend reporting beside the totals.
+
+    Lines are first reduced to one row per (product, day), so the catalogue
+    join sees at most products x days rows whatever the number of lines; the
+    per-category sum is a second, small aggregation.
+    """
+    line_revenue = _line_revenue()
+    per_product_day = (
+        order_lines_once(lines)
+        .where(F.col("product_id").isNotNull())
+        .groupBy("product_id", utc_day("order_time").alias("order_date"))
+        .agg(F.sum(line_revenue).alias("revenue"), F.count(line_revenue).alias("revenue_lines"))
+    )
+    return (
+        per_product_day.join(_catalogue(products), "product_id")
+        .where(F.col("category").isNotNull() & (F.col("revenue_lines") > 0))
+        .groupBy("category", "order_date")
+        .agg(F.sum("revenue").cast("double").alias("category_revenue"))
+    )
+
+
 def quantity_per_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Units sold per trimmed, case-kept category over lines with a known product and a quantity."""
     return (

@@ -233,6 +233,20 @@ SELECT category, sum(quantity * unit_price::DECIMAL(18,2))::DOUBLE AS category_r
 WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND category IS NOT NULL GROUP BY category
 """
 
+CATEGORY_REVENUE_DAILY_SQL = f"""
+WITH lines AS (
+  SELECT order_id, line_no, first(order_time) AS order_time, first(product_id) AS product_id,
+         first(quantity) AS quantity, first(unit_price) AS unit_price
+  FROM order_lines GROUP BY order_id, line_no),
+catalogue AS (
+  SELECT product_id, nullif(trim(category, {_WS}), '') AS category FROM products)
+SELECT c.category, CAST(timezone('UTC', l.order_time) AS DATE) AS order_date,
+       sum(l.quantity * l.unit_price::DECIMAL(18,2))::DOUBLE AS category_revenue
+FROM lines l JOIN catalogue c USING (product_id)
+WHERE l.quantity IS NOT NULL AND l.unit_price IS NOT NULL AND c.category IS NOT NULL
+GROUP BY 1, 2
+"""
+
 TOP_PRODUCTS_SQL = _LINES + """
 SELECT product, sum(quantity)::BIGINT AS total_quantity FROM counted WHERE quantity IS NOT NULL
 GROUP BY product ORDER BY total_quantity DESC, product LIMIT 10
@@ -315,6 +329,7 @@ ORACLE_SQL = {
     "publish_top_products": TOP_PRODUCTS_SQL,
     "top_products_by_revenue": TOP_PRODUCTS_BY_REVENUE_SQL,
     "quantity_per_category": QUANTITY_PER_CATEGORY_SQL,
+    "category_revenue_daily": CATEGORY_REVENUE_DAILY_SQL,
     "orphan_order_lines": ORPHAN_ORDER_LINES_SQL,
     "category_value_totals": CATEGORY_VALUE_TOTALS_SQL,
     "ingest_trip_stream": CLEAN_TRIPS_SQL,
