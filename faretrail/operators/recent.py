@@ -42,13 +42,20 @@ def _only_trips(feed: DataFrame, ids: DataFrame, n: int) -> DataFrame:
 def recent_trips_with_arrival(feed: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
     """The ``n`` most recently arrived valid trips, with ``arrival``.
 
-    Two passes keep the wide trip fields out of the big shuffle: the first
-    shuffles only (trip_id, ingest_time, validity) to find the ``n`` ids;
-    the second reads just the rows of those ids, through a semi join against
-    the id list (at most ``n`` rows, so small enough to broadcast).
+    Two passes keep the wide trip fields out of the big shuffle. The first
+    shuffles only (trip_id, ingest_time, validity) to find the ``n`` ids and
+    their arrivals, and checkpoints those ``n`` rows to the shared checkpoint
+    folder, so the second pass reuses them instead of recomputing them. The
+    second reads just the rows of those ids, through a semi join against the
+    id list (at most ``n`` rows, so small enough to broadcast). Every
+    delivery of a chosen trip came at or after the earliest chosen arrival,
+    so the second pass also filters on that cutoff; Spark pushes it into the
+    Parquet scan, which skips every row group of older deliveries.
     """
-    ids = latest(trip_arrivals(feed), n).select("trip_id")
-    return latest(clean_trips_with_arrival(_only_trips(feed, ids, n)), n)
+    chosen = latest(trip_arrivals(feed), n).checkpoint()
+    cutoff = chosen.select(F.min("arrival")).scalar()
+    tail = feed.where(F.col("ingest_time") >= cutoff)
+    return latest(clean_trips_with_arrival(_only_trips(tail, chosen.select("trip_id"), n)), n)
 
 
 def recent_trips(feed: DataFrame, n: int = RECENT_ROWS) -> DataFrame:

@@ -1,10 +1,19 @@
 """One refresh of the live trip dashboard from a single snapshot of the feed.
 
-The feed is cleaned once and the result is checkpointed to the shared
-checkpoint folder, which fixes the snapshot: every panel reads the same
-trips even while new files land, and later panels never recompute the
-cleaning shuffle. The recent subset (1,000 rows) is checkpointed as well,
-since five panels read it.
+A refresh reads the feed through one DataFrame, whose file listing is fixed
+when it is created, so every panel sees the same files even while new ones
+land in the serving folder. The work is split so that nothing trip-sized is
+ever written:
+
+- The whole-table panels (headline, alerts, traffic) come from one
+  grouping-sets aggregation over the cleaned trips: (location, hour of day)
+  and (minute). Its result is bounded by locations x 24 plus the minutes
+  covered, and is checkpointed to the shared checkpoint folder.
+- The recent-subset panels (breakdowns, trend, anomalies, live rows) come
+  from the 1,000 most recently arrived trips, found with a narrow shuffle of
+  trip ids and ingest times, and checkpointed as well.
+
+Every panel then reads one of these two small, fixed tables.
 """
 
 from __future__ import annotations
@@ -14,16 +23,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.operators.alerts import trip_alerts
+from faretrail.functions import bucket_start, hour_of_day
+from faretrail.operators.alerts import alerts_from_stats, rollup_stats
 from faretrail.operators.anomalies import FARE_THRESHOLD, fare_anomalies
-from faretrail.operators.metrics import kpi_summary, revenue_labels, vehicle_distribution
-from faretrail.operators.recent import ANOMALY_ROWS, LIVE_ROWS, RECENT_ROWS, latest
-from faretrail.operators.timeseries import mobility_trend, traffic_per_window
-from faretrail.operators.trips import clean_trips_with_arrival
+from faretrail.operators.metrics import kpi_from_rollup, revenue_labels, vehicle_distribution
+from faretrail.operators.recent import ANOMALY_ROWS, LIVE_ROWS, RECENT_ROWS, latest, recent_trips_with_arrival
+from faretrail.operators.timeseries import TRAFFIC_SECONDS, fill_gaps, mobility_trend
+from faretrail.operators.trips import clean_trips
 from faretrail.schemas import TRIP_COLUMNS
 
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 
+# grouping_id of the two breakdowns over (location, hour, window_start).
+_BY_LOCATION_HOUR = 1
+_BY_MINUTE = 6
+
 
 @dataclass
 class DashboardSnapshot:
@@ -39,6 +53,26 @@ class DashboardSnapshot:
     live: DataFrame
 
 
+def whole_table_figures(trips: DataFrame, seconds: int = TRAFFIC_SECONDS) -> DataFrame:
+    """Trips, fare sum and fare maximum per (location, hour of day) and trips per bucket, in one pass.
+
+    Rows carry ``breakdown`` (the grouping id) to tell the two apart. Each
+    map task aggregates both breakdowns before the shuffle, so a location or
+    minute holding a large share of all trips costs one partial row per task.
+    """
+    return trips.groupingSets(
+        [["location", "hour"], ["window_start"]],
+        F.col("location"),
+        hour_of_day("timestamp").alias("hour"),
+        bucket_start("timestamp", seconds).alias("window_start"),
+    ).agg(
+        F.count("*").alias("trips"),
+        F.coalesce(F.sum("fare"), F.lit(0)).cast("long").alias("total_fare"),
+        F.max("fare").alias("max_fare"),
+        F.grouping_id().alias("breakdown"),
+    )
+
+
 def dashboard_refresh(
     feed: DataFrame,
     recent_rows: int = RECENT_ROWS,
@@ -46,18 +80,23 @@ def dashboard_refresh(
     anomaly_rows: int = ANOMALY_ROWS,
     threshold: int = FARE_THRESHOLD,
 ) -> DashboardSnapshot:
-    """Clean and snapshot the feed, then build all panels from that snapshot.
+    """Compute the two small snapshot tables, then build all panels from them.
 
-    Headline, alerts and traffic read all trips; the breakdowns, the trend,
-    the anomaly table and the live table read the recent subset.
+    Headline, alerts and traffic read all trips through the figures table;
+    the breakdowns, the trend, the anomaly table and the live table read the
+    recent subset.
     """
-    trips = clean_trips_with_arrival(feed).checkpoint()
-    recent = latest(trips, recent_rows).checkpoint()
+    figures = whole_table_figures(clean_trips(feed)).checkpoint()
+    rollup = figures.where(F.col("breakdown") == _BY_LOCATION_HOUR).select(
+        "location", "hour", "trips", "total_fare", "max_fare"
+    )
+    minutes = figures.where(F.col("breakdown") == _BY_MINUTE).select("window_start", "trips")
+    recent = recent_trips_with_arrival(feed, recent_rows).checkpoint()
     six = recent.select(*TRIP_COLUMNS)
     return DashboardSnapshot(
-        kpis=kpi_summary(trips),
-        alerts=trip_alerts(trips),
-        traffic=traffic_per_window(trips),
+        kpis=kpi_from_rollup(rollup),
+        alerts=alerts_from_stats(rollup_stats(rollup)),
+        traffic=fill_gaps(minutes, TRAFFIC_SECONDS),
         revenue_by_location=revenue_labels(six),
         vehicles=vehicle_distribution(six),
         mobility_trend=mobility_trend(six),
