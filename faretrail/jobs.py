@@ -283,7 +283,7 @@ def ingest_trip_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda path, ckpt: streaming.ingest_trip_stream(_feed_stream(spark, data_dir), path, ckpt,
                                                         available_now=True),
     )
-    return load_table(spark, out, TRIPS)
+    return streaming.read_trip_table(spark, out)
 
 
 def stream_to_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +300,7 @@ def stream_fare_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda path, ckpt: streaming.stream_fare_anomalies(_feed_stream(spark, data_dir), path, ckpt,
                                                            available_now=True),
     )
-    return load_table(spark, out, TRIPS)
+    return streaming.read_trip_table(spark, out)
 
 
 def stream_traffic_per_window_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Structured Streaming jobs: ingestion into serving tables and live dashboard state."""
 
 from faretrail.streaming.ingest import (
-    clean_trip_stream,
     ingest_trip_stream,
+    newly_valid_trips,
+    read_trip_table,
     stream_fare_anomalies,
     stream_to_parquet,
+    trip_state_stream,
 )
 from faretrail.streaming.live import (
     stream_headline,
@@ -12,7 +14,6 @@ from faretrail.streaming.live import (
     stream_recent_trips,
     stream_traffic_per_window,
     stream_trip_panels,
-    trip_state_stream,
 )
 from faretrail.streaming.state import VersionedTables
 from faretrail.streaming.watermark import read_emitted, stream_traffic_watermarked, watermark_step

@@ -1,9 +1,17 @@
 """Stream ingestion into Parquet serving tables.
 
-Both sinks are Spark's file sink: each micro-batch is committed to the
+The raw copy uses Spark's file sink: each micro-batch is committed to the
 sink's own log together with the query checkpoint, so a restart from the
 checkpoint neither loses nor repeats rows, and batch readers of the folder
 see only committed files.
+
+The clean trip table and the anomaly table must hold each trip's earliest
+valid delivery even when redeliveries differ. They are fed by a per-trip
+streaming aggregation (``trip_state_stream``), whose state in the state
+store keeps, for every trip id, the fields of its earliest valid delivery
+so far. Each micro-batch appends the trips that became valid in it, as one
+folder ``epoch=N`` per micro-batch; a replayed micro-batch rewrites its own
+folder from the same state, so replays neither lose nor repeat rows.
 """
 
 from __future__ import annotations
@@ -12,23 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faretrail.operators.trips import parse_feed
-from faretrail.schemas import TRIP_COLUMNS
+from faretrail.operators.trips import FIELDS, parse_feed
+from faretrail.schemas import TRIP_COLUMNS, TRIPS
+from faretrail.sources.feed import load_table
 
 RAW_TRIGGER = "5 seconds"
 
 
-def clean_trip_stream(feed_stream: DataFrame) -> DataFrame:
-    """Valid trips from a feed stream, each trip id once across the whole stream.
-
-    Rows without a valid event time are dropped before deduplication; the
-    dedup state keeps one entry per trip id in the state store, partitioned
-    by trip id across the cluster.
-    """
-    valid = parse_feed(feed_stream).where(F.col("timestamp").isNotNull())
-    return valid.dropDuplicates(["trip_id"]).select(*TRIP_COLUMNS)
-
-
 def _trigger(writer, trigger: str | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -37,6 +35,54 @@ def _trigger(writer, trigger: str | None, available_now: bool):
     return writer
 
 
+def trip_state_stream(feed_stream: DataFrame) -> DataFrame:
+    """Per trip id: fields of its earliest valid delivery, earliest arrival, and when it was seen.
+
+    ``current_timestamp()`` is the micro-batch time (fixed per batch and
+    restored on replay). ``seen_at`` is the latest batch that touched the
+    trip, ``valid_since`` the first batch in which it had a valid delivery;
+    the two are equal exactly when the trip became valid in this batch.
+    """
+    parsed = parse_feed(feed_stream).withColumn("batch_time", F.current_timestamp())
+    valid = F.col("timestamp").isNotNull()
+    valid_at = F.when(valid, F.col("ingest_time"))
+    batch_time = F.col("batch_time")
+    return parsed.groupBy("trip_id").agg(
+        *[F.min_by(c, valid_at).alias(c) for c in FIELDS],
+        F.min("ingest_time").alias("arrival"),
+        F.min(F.when(valid, batch_time)).alias("valid_since"),
+        F.max(batch_time).alias("seen_at"),
+    )
+
+
+def newly_valid_trips(touched: DataFrame) -> DataFrame:
+    """Trips of one micro-batch of ``trip_state_stream`` that became valid in that batch.
+
+    Feed batches arrive in delivery order, so a trip's earliest valid
+    delivery is in the first micro-batch that holds a valid delivery of it;
+    later deliveries leave its fields unchanged and it is not appended again.
+    """
+    first_valid = F.col("timestamp").isNotNull() & (F.col("valid_since") == F.col("seen_at"))
+    return touched.where(first_valid).select(*TRIP_COLUMNS)
+
+
+def _append_per_epoch(table_path: str, keep):
+    def sink(touched: DataFrame, epoch: int) -> None:
+        keep(newly_valid_trips(touched)).write.mode("overwrite").parquet(f"{table_path}/epoch={epoch}")
+
+    return sink
+
+
+def _start_trip_sink(feed_stream, sink, checkpoint, trigger, available_now) -> StreamingQuery:
+    writer = (
+        trip_state_stream(feed_stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, trigger, available_now).start()
+
+
 def ingest_trip_stream(
     feed_stream: DataFrame,
     table_path: str,
@@ -44,15 +90,13 @@ def ingest_trip_stream(
     trigger: str | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start appending cleaned, deduplicated trips to the Parquet table at ``table_path``."""
-    writer = (
-        clean_trip_stream(feed_stream)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table_path)
-    )
-    return _trigger(writer, trigger, available_now).start()
+    """Start appending each valid trip, once, with its earliest valid delivery, to ``table_path``.
+
+    The table has one ``epoch=N`` folder per micro-batch; read it with
+    ``read_trip_table`` for the six trip columns.
+    """
+    sink = _append_per_epoch(table_path, lambda trips: trips)
+    return _start_trip_sink(feed_stream, sink, checkpoint, trigger, available_now)
 
 
 def stream_to_parquet(
@@ -80,18 +124,15 @@ def stream_fare_anomalies(
     trigger: str | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start appending each high-fare trip, once, to an append-only Parquet anomaly table.
+    """Start appending each high-fare trip, once, to an append-only anomaly table.
 
-    The fare filter runs before deduplication, so the dedup state holds only
-    the ids of high-fare trips.
+    A trip is judged by the fare of its earliest valid delivery, as in the
+    batch cleaning, so the fare filter applies to the newly valid trips.
     """
-    valid = parse_feed(feed_stream).where(F.col("timestamp").isNotNull() & (F.col("fare") > threshold))
-    writer = (
-        valid.dropDuplicates(["trip_id"])
-        .select(*TRIP_COLUMNS)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table_path)
-    )
-    return _trigger(writer, trigger, available_now).start()
+    sink = _append_per_epoch(table_path, lambda trips: trips.where(F.col("fare") > threshold))
+    return _start_trip_sink(feed_stream, sink, checkpoint, trigger, available_now)
+
+
+def read_trip_table(spark, table_path: str) -> DataFrame:
+    """The six trip columns of a table written by ``ingest_trip_stream`` or ``stream_fare_anomalies``."""
+    return load_table(spark, table_path, TRIPS).select(*TRIP_COLUMNS)

@@ -1,19 +1,19 @@
 """Live panels kept current from the trip stream.
 
-Two kinds of streaming state are used:
-
-- Spark's own streaming aggregation for the per-minute counts and the
-  rollups. The state store merges each micro-batch into the running totals,
-  so a refresh never rescans earlier batches, and it restores itself from
-  the checkpoint after a restart or a lost executor.
-- A per-trip streaming aggregation (earliest arrival and the fields of the
-  earliest valid delivery) in update mode, for the panels that need the
-  most recently arrived trips. Its ``foreachBatch`` sink merges the trips
-  touched by a batch into small versioned tables (see ``state``), so a
-  replayed batch id rewrites the same version.
-
-Each sink writes its tables as one version per micro-batch; readers take the
-newest complete version.
+Every panel starts from the per-trip streaming aggregation
+(``trip_state_stream``: earliest arrival and the fields of the earliest
+valid delivery, kept in the state store and restored from the checkpoint
+after a restart or a lost executor). Its ``foreachBatch`` sinks see only
+the trips a micro-batch touched:
+
+- totals (per minute, per location and hour) add the trips that became
+  valid in the batch to the previous totals, so a refresh never rescans
+  earlier batches and each trip counts once, with its earliest valid fields;
+- the recent subset merges the touched trips into the previous 1,000 rows.
+
+Each sink writes its tables as one version per micro-batch (see ``state``);
+a replayed batch id rewrites the same version from the same inputs, and
+readers take the newest complete version.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ from faretrail.operators.recent import ANOMALY_ROWS, LIVE_ROWS, RECENT_ROWS, lat
 from faretrail.operators.timeseries import TRAFFIC_SECONDS, fill_gaps, mobility_trend
 from faretrail.operators.trips import FIELDS, parse_feed
 from faretrail.schemas import TRIP_COLUMNS, TRIPS
-from faretrail.streaming.ingest import clean_trip_stream
+from faretrail.streaming.ingest import newly_valid_trips, trip_state_stream
+from faretrail.streaming.schemas import ROLLUP_SCHEMA
 from faretrail.streaming.state import VersionedTables
 
 RECENT_SCHEMA = T.StructType(TRIPS.fields + [T.StructField("arrival", T.TimestampType())])
@@ -74,7 +75,37 @@ def _rollup_aggs() -> list:
     ]
 
 
-# Spark-state aggregations
+# Totals merged per micro-batch from the per-trip state
+
+
+def _merge_totals(
+    feed_stream: DataFrame, root: str, checkpoint: str, name: str, schema: T.StructType,
+    keys: list, trigger: str | None, available_now: bool,
+    derive: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
+) -> StreamingQuery:
+    """Keep table ``name`` of per-key totals over trips, adding each trip once, when it becomes valid.
+
+    ``keys`` are (name, column) pairs over the trip columns. Each micro-batch
+    aggregates its newly valid trips by the keys (partially, before its
+    shuffle) and adds them to the previous version of the table, which holds
+    one row per key and so stays small. ``derive`` builds further tables of
+    the same version from the merged totals.
+    """
+    tables = VersionedTables(feed_stream.sparkSession, root)
+    names = [k for k, _ in keys]
+    with_fare = "total_fare" in schema.names
+
+    def sink(touched: DataFrame, epoch: int) -> None:
+        new = newly_valid_trips(touched)
+        aggs = _rollup_aggs() if with_fare else [F.count("*").alias("trips")]
+        delta = new.groupBy(*[c.alias(k) for k, c in keys]).agg(*aggs)
+        merged = _merge_sums(tables.read(tables.latest(before=epoch), name, schema), delta, names)
+        path = tables.path(epoch, name)
+        merged.write.mode("overwrite").parquet(path)
+        staged = tables.spark.read.schema(schema).parquet(path)
+        tables.write(epoch, derive(staged) if derive else {})
+
+    return _start(trip_state_stream(feed_stream), "update", sink, checkpoint, trigger, available_now)
 
 
 def stream_traffic_per_window(
@@ -82,12 +113,8 @@ def stream_traffic_per_window(
     trigger: str | None = None, available_now: bool = False,
 ) -> StreamingQuery:
     """Per-bucket trip counts over deduplicated trips, late trips included, as table ``traffic``."""
-    counts = clean_trip_stream(feed_stream).groupBy(
-        bucket_start("timestamp", seconds).alias("window_start")
-    ).agg(F.count("*").alias("trips"))
-    tables = VersionedTables(feed_stream.sparkSession, root)
-    return _start(counts, "complete", lambda df, epoch: tables.write(epoch, {"traffic": df}),
-                  checkpoint, trigger, available_now)
+    keys = [("window_start", bucket_start("timestamp", seconds))]
+    return _merge_totals(feed_stream, root, checkpoint, "traffic", TRAFFIC_SCHEMA, keys, trigger, available_now)
 
 
 def stream_location_hour_rollup(
@@ -95,12 +122,8 @@ def stream_location_hour_rollup(
     trigger: str | None = None, available_now: bool = False,
 ) -> StreamingQuery:
     """Trips, fare sum and maximum per (location, clock hour), as table ``rollup``."""
-    rollup = clean_trip_stream(feed_stream).groupBy(
-        "location", bucket_start("timestamp", HOUR_SECONDS).alias("hour_start")
-    ).agg(*_rollup_aggs())
-    tables = VersionedTables(feed_stream.sparkSession, root)
-    return _start(rollup, "complete", lambda df, epoch: tables.write(epoch, {"rollup": df}),
-                  checkpoint, trigger, available_now)
+    keys = [("location", F.col("location")), ("hour_start", bucket_start("timestamp", HOUR_SECONDS))]
+    return _merge_totals(feed_stream, root, checkpoint, "rollup", ROLLUP_SCHEMA, keys, trigger, available_now)
 
 
 def stream_headline(
@@ -109,45 +132,22 @@ def stream_headline(
 ) -> StreamingQuery:
     """The headline record (table ``kpis``) and the firing alert rules (table ``alerts``).
 
-    Both derive from a rollup by (location, hour of day), whose size is
-    bounded by locations x 24 whatever the length of the stream.
+    Both derive from the rollup by (location, hour of day) kept as table
+    ``hourly``, whose size is bounded by locations x 24 whatever the length
+    of the stream.
     """
-    rollup = clean_trip_stream(feed_stream).groupBy(
-        "location", hour_of_day("timestamp").alias("hour")
-    ).agg(*_rollup_aggs())
-    tables = VersionedTables(feed_stream.sparkSession, root)
+    keys = [("location", F.col("location")), ("hour", hour_of_day("timestamp"))]
 
-    def sink(df: DataFrame, epoch: int) -> None:
-        df = df.persist()
-        tables.write(epoch, {"kpis": kpi_from_rollup(df), "alerts": alerts_from_stats(rollup_stats(df))})
-        df.unpersist()
+    def derive(hourly: DataFrame) -> dict[str, DataFrame]:
+        return {"kpis": kpi_from_rollup(hourly), "alerts": alerts_from_stats(rollup_stats(hourly))}
 
-    return _start(rollup, "complete", sink, checkpoint, trigger, available_now)
+    return _merge_totals(feed_stream, root, checkpoint, "hourly", HOURLY_ROLLUP_SCHEMA, keys, trigger,
+                         available_now, derive)
 
 
 # Per-trip state for the recent subset
 
 
-def trip_state_stream(feed_stream: DataFrame) -> DataFrame:
-    """Per trip id: fields of its earliest valid delivery, earliest arrival, and when it was seen.
-
-    ``current_timestamp()`` is the micro-batch time (fixed per batch and
-    restored on replay). ``seen_at`` is the latest batch that touched the
-    trip, ``valid_since`` the first batch in which it had a valid delivery;
-    the two are equal exactly when the trip became valid in this batch.
-    """
-    parsed = parse_feed(feed_stream).withColumn("batch_time", F.current_timestamp())
-    valid = F.col("timestamp").isNotNull()
-    valid_at = F.when(valid, F.col("ingest_time"))
-    batch_time = F.col("batch_time")
-    return parsed.groupBy("trip_id").agg(
-        *[F.min_by(c, valid_at).alias(c) for c in FIELDS],
-        F.min("ingest_time").alias("arrival"),
-        F.min(F.when(valid, batch_time)).alias("valid_since"),
-        F.max(batch_time).alias("seen_at"),
-    )
-
-
 def merge_recent(previous: DataFrame, touched: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
     """The ``n`` latest arrivals among the previous recent table and the touched trips.
 

@@ -41,3 +41,14 @@ def test_odd_tables_batch(spark, data_root):
         got = job(name)(spark, folder).collect()
         expected = con.execute(ORACLE_SQL[name]).fetchall()
         assert same_rows(got, expected), (name, diff(got, expected))
+
+
+@pytest.mark.parametrize("name", sorted(SLOW_STREAMS))
+def test_odd_tables_stream(spark, data_root, name):
+    """Streams over the dirty tables, whose redeliveries of one trip may disagree, equal the batch rules."""
+    from tests.conftest import duck_over
+
+    con = duck_over(f"{data_root}/odd")
+    got = job(name)(spark, f"{data_root}/odd").collect()
+    expected = con.execute(ORACLE_SQL[name]).fetchall()
+    assert same_rows(got, expected), (name, diff(got, expected))

@@ -15,7 +15,7 @@ import pytest
 
 from faretrail import operators as ops
 from faretrail import streaming
-from faretrail.schemas import TRIP_FEED, TRIPS
+from faretrail.schemas import TRIP_FEED
 from faretrail.sources.feed import load_table, read_feed_stream
 from faretrail.sources.rows import from_rows
 from tests.helpers import diff, same_rows
@@ -88,7 +88,7 @@ def test_ingest_survives_restarts_without_loss_or_repeats(spark, folders):
             write_feed_file(feed, f"part-{i}", part)
             seen += part
         run_to_end(streaming.ingest_trip_stream(read_feed_stream(spark, feed), out, ckpt, available_now=True))
-        got = load_table(spark, out, TRIPS).collect()
+        got = streaming.read_trip_table(spark, out).collect()
         expected = ops.clean_trips(from_rows(spark, seen, TRIP_FEED)).collect()
         assert same_rows(got, expected), (i, diff(got, expected))
         assert len({r.trip_id for r in got}) == len(got)
@@ -100,7 +100,7 @@ def test_anomaly_stream_appends_each_trip_once(spark, folders):
     for i, part in enumerate((FIRST, SECOND, THIRD)):
         write_feed_file(feed, f"part-{i}", part)
         run_to_end(streaming.stream_fare_anomalies(read_feed_stream(spark, feed), out, ckpt, available_now=True))
-    got = sorted((r.trip_id, r.fare) for r in load_table(spark, out, TRIPS).collect())
+    got = sorted((r.trip_id, r.fare) for r in streaming.read_trip_table(spark, out).collect())
     assert got == [("a1", 90000), ("b1", 85000), ("b3", 81000)]
 
 
@@ -110,11 +110,49 @@ def test_one_file_per_micro_batch_gives_the_same_table(spark, folders):
         write_feed_file(feed, f"part-{i}", part)
     stream = read_feed_stream(spark, feed, max_files_per_trigger=1)
     run_to_end(streaming.ingest_trip_stream(stream, out, ckpt, available_now=True))
-    got = load_table(spark, out, TRIPS).collect()
+    got = streaming.read_trip_table(spark, out).collect()
     expected = ops.clean_trips(from_rows(spark, FIRST + SECOND + THIRD, TRIP_FEED)).collect()
     assert same_rows(got, expected), diff(got, expected)
 
 
+# Redeliveries that disagree: within one file the later-written row is the
+# earlier delivery; d2 is first delivered with an unreadable time; d1 and d3
+# are redelivered with other fields in a later file.
+CONFLICTING_FIRST = [
+    row("d1", "300", "2025-03-01T08:02:00", 20, 4, location="Late Copy"),
+    row("d1", "100", "2025-03-01T08:02:00", 10, 4, location="Quay"),
+    row("d2", "200", "garbled", 11, 4, location="Dock"),
+    row("d3", "90500", "2025-03-01T08:03:00", 12, 4, vehicle="Bike"),
+]
+CONFLICTING_SECOND = [
+    row("d1", "999", "2025-03-01T08:02:00", 30, 5, location="Elsewhere"),
+    row("d2", "250", "2025-03-01T08:02:30", 31, 5, location="Dock"),
+    row("d3", "10", "2025-03-01T08:03:00", 32, 5, vehicle="Car"),
+]
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_conflicting_redeliveries_keep_the_earliest_valid_one(spark, folders, files_per_batch):
+    feed, out, ckpt = folders
+    write_feed_file(feed, "part-0", CONFLICTING_FIRST)
+    write_feed_file(feed, "part-1", CONFLICTING_SECOND)
+    stream = read_feed_stream(spark, feed, max_files_per_trigger=files_per_batch)
+    run_to_end(streaming.ingest_trip_stream(stream, out, ckpt, available_now=True))
+    got = streaming.read_trip_table(spark, out).collect()
+    expected = ops.clean_trips(from_rows(spark, CONFLICTING_FIRST + CONFLICTING_SECOND, TRIP_FEED)).collect()
+    assert same_rows(got, expected), diff(got, expected)
+    rows = {r.trip_id: (r.location, r.fare, r.vehicle_type) for r in got}
+    assert rows == {"d1": ("Quay", 100, "Taxi"), "d2": ("Dock", 250, "Taxi"), "d3": ("Harbour", 90500, "Bike")}
+
+
+def test_anomaly_stream_judges_the_earliest_valid_delivery(spark, folders):
+    feed, out, ckpt = folders
+    write_feed_file(feed, "part-0", CONFLICTING_FIRST)
+    write_feed_file(feed, "part-1", CONFLICTING_SECOND)
+    run_to_end(streaming.stream_fare_anomalies(read_feed_stream(spark, feed), out, ckpt, available_now=True))
+    assert [(r.trip_id, r.fare) for r in streaming.read_trip_table(spark, out).collect()] == [("d3", 90500)]
+
+
 @pytest.mark.parametrize("fmt", ["json", "csv"])
 def test_text_feed_formats_match_parquet(spark, tmp_path, fmt):
     rows = FIRST + SECOND + THIRD
@@ -127,7 +165,7 @@ def test_text_feed_formats_match_parquet(spark, tmp_path, fmt):
         writer.json(feed)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     run_to_end(streaming.ingest_trip_stream(read_feed_stream(spark, feed, fmt=fmt), out, ckpt, available_now=True))
-    got = load_table(spark, out, TRIPS).collect()
+    got = streaming.read_trip_table(spark, out).collect()
     expected = ops.clean_trips(frame).collect()
     assert same_rows(got, expected), diff(got, expected)
 
