@@ -6,7 +6,8 @@ broadcast conversion from measured sizes), UTC session time and no web UI.
 
 Jobs that write intermediate tables, serving folders or streaming
 checkpoints put them under the folder named by ``spark.checkpoint.dir``, the
-shared location the cluster provides for reliable checkpoints.
+shared location the cluster provides for reliable checkpoints. Where it is unset,
+they use a folder in the warehouse, which executors share as well.
 """
 
 from __future__ import annotations
@@ -39,13 +40,9 @@ def build_session(master: str | None = None, app_name: str = "faretrail", **conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for the session."""
+    """The shared folder for intermediate data: ``spark.checkpoint.dir``, else one in the warehouse."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work").rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
