@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faretrail.llm import quality
+from faretrail.llm.decontamination import benchmark_overlap
+from faretrail.llm.near_duplicates import near_duplicates
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,3 +18,17 @@ def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition and tokenizer measures of every document, and whether the quality rules keep it."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     return quality.judged(quality.measured(docs).drop("text")).drop("lang")
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the near-duplicate component it is in, and whether it stands for it."""
+    return near_duplicates(table(spark, data_dir, "documents"))
+
+
+def benchmark_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages, and from which items they are."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return benchmark_overlap(docs, table(spark, data_dir, "benchmark")).select(
+        "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"))

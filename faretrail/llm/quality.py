@@ -22,7 +22,7 @@ SYMBOLS = byte_class(b"#*$%&|<>")
 NOT_NEWLINE = byte_class(b"\n", complement=True)
 REPEAT_WORDS = 8
 
-#: The accepted bands, against the median of texts of the same language or script and like length.
+#: The accepted bands, against the medians of texts of the same language.
 LEAST_CHARS_PER_TOKEN = 0.88
 MOST_CHARS_PER_TOKEN = 1.6
 MOST_EXTRA_BYTE_SHARE = 0.1
@@ -107,8 +107,9 @@ def judged(measures: DataFrame, language: str = "lang") -> DataFrame:
     """Adds ``base_failed``, ``in_band`` and ``kept`` to measured documents.
 
     ``base_failed``: under 20 words, or over 30% of the words in repeated windows. ``in_band``: the
-    tokenizer measures lie in the bands around the median of all texts of that language whose length in
-    tokens has the same power of two. Few tokens measure less exactly, so the lower bands widen for them.
+    tokenizer measures lie in the bands around the median of all texts of that language; entropy grows
+    with length, so its median is that of texts whose number of tokens has the same power of two. Few
+    tokens measure less exactly, so the least characters per token are lower for them.
     Rows without a language form a group of their own.
     """
     table = saved(
@@ -119,10 +120,10 @@ def judged(measures: DataFrame, language: str = "lang") -> DataFrame:
         }),
         "quality",
     )
+    prose = table.where(~F.col("base_failed"))
     middle = lambda name: F.percentile_approx(name, 0.5, 1000).alias(f"_{name}")
-    medians = table.where(~F.col("base_failed")).groupBy("_group", "_length").agg(
-        *map(middle, ("chars_per_token", "byte_share", "token_entropy"))
-    )
+    rates = prose.groupBy("_group").agg(middle("chars_per_token"), middle("byte_share"))
+    entropy = prose.groupBy("_group", "_length").agg(middle("token_entropy"))
     slack = 0.5 / F.sqrt(F.greatest("n_tokens", F.lit(1)))
     in_band = (
         (F.col("chars_per_token") >= F.col("_chars_per_token") * (LEAST_CHARS_PER_TOKEN - slack))
@@ -131,7 +132,8 @@ def judged(measures: DataFrame, language: str = "lang") -> DataFrame:
         & (F.col("token_entropy") >= F.col("_token_entropy") - MOST_LACKING_ENTROPY)
     )
     return (
-        table.join(medians, ["_group", "_length"], "left")
+        table.join(rates, "_group", "left")
+        .join(entropy, ["_group", "_length"], "left")
         .withColumn("in_band", F.coalesce(in_band, F.lit(False)))
         .withColumn("kept", ~F.col("base_failed") & F.col("in_band"))
         .select(*measures.columns, "base_failed", "in_band", "kept")
