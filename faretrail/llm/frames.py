@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +35,37 @@ def with_measures(df: DataFrame, column: str, ddl: str, measure: Callable[[pa.Ar
     return kept.mapInArrow(run, schema)
 
 
+def strings(texts: pa.Array, at_once: int = 256) -> Iterator[str]:
+    """The texts one after the other, of which only a few are Python strings at a time; null as empty."""
+    for first in range(0, len(texts), at_once):
+        for text in texts.slice(first, at_once).to_pylist():
+            yield text or ""
+
+
 def joined(parts: list[Columns]) -> Columns:
     """The columns of consecutive slices, put together."""
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
+def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """The consecutive rows with the same whole-number keys, from batches sorted by them."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(key).to_numpy() for key in keys])
+        cuts = [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+        for low, high in zip(cuts, cuts[1:]):
+            if held and tuple(values[:, low]) != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(low, high - low))
+            last = tuple(values[:, low])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back, so that later steps don't redo it."""
     path = run_folder(df.sparkSession, name)

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from faretrail.llm import quality
 from faretrail.llm.decontamination import benchmark_overlap
+from faretrail.llm.html_text import with_main_text
 from faretrail.llm.near_duplicates import near_duplicates
+from faretrail.llm.pieces import decoded, encoded
+from faretrail.llm.secrets import KINDS, secret_spans, span_list
+from faretrail.llm.sharding import in_shards
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +36,42 @@ def benchmark_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"))
+
+
+def secret_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document; a document's source is their owner, its sources by language the repositories."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    found = secret_spans(docs, F.col("source"), F.concat_ws("/", "source", "lang"), keep_text=False)
+    base = F.filter("secrets", lambda s: s["kind"] < 3)
+    count = lambda keep: F.size(F.filter("secrets", keep)).cast("long")
+    counts = [count(lambda s, k=k: s["kind"] == k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    return found.select(
+        "doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"),
+        count(lambda s: s["live"]).alias("n_live"))
+
+
+SHARDS = 24
+
+
+def shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of equal bytes; equal texts lie side by side."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("key"))
+    return in_shards(docs, SHARDS, F.col("key"), F.col("doc_id"), F.col("size")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return with_main_text(table(spark, data_dir, "pages")).drop("html")
+
+
+def piece_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as pieces, its next best segmentations, and whether decoding gives its text again."""
+    docs = encoded(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return decoded(docs).select(
+        "doc_id", F.size("ids").cast("long").alias("n_ids"), "cost", "ids", "alternatives",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.llm.components import connected_components
-from faretrail.llm.frames import Columns, joined, saved, with_measures
+from faretrail.llm.frames import Columns, groups, joined, saved, with_measures
 from faretrail.llm.sketch import band_keys, sketches
 from faretrail.llm.text import FOLDED, SPACED_WORD, RangeHash, TextSlice, mixed, text_slices, windows, words
 
@@ -95,28 +95,11 @@ def similar(rows: np.ndarray, keys: np.ndarray, n_rows: int, percent: int) -> np
         label = least
 
 
-def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The consecutive rows of each cell, from batches sorted by cell."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        cells = batch.column("cell").to_numpy()
-        cuts = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist(), len(cells)]
-        for low, high in zip(cuts, cuts[1:]):
-            if low == high:
-                continue
-            if held and held[-1].column("cell")[0].as_py() != cells[low]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(low, high - low))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def confirmed_links(members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join the similar texts of each cell; members has cell, id and text."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
+        for group in groups(batches, "cell"):
             ids = group.column("id").to_numpy()
             order = np.argsort(ids, kind="stable")
             place = np.empty(len(ids), np.int64)
@@ -149,14 +132,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id: str = "doc_id", text
     banded = classes.select("first", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("first").alias("a"), F.max("first").alias("last")).where("a < last")
     candidates = banded.join(shared.select("band", "a"), "band").select("a", F.col("first").alias("b"))
-    groups = connected_components(candidates)
+    alike = connected_components(candidates)
 
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = alike.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    members = groups.join(blocks, "component").withColumn("block", block).select(
+    members = alike.join(blocks, "component").withColumn("block", block).select(
         "id", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64(
             "component", F.least("block", other), F.greatest("block", other)))).alias("cell"))
-    links = confirmed_links(docs.join(members, "id"), percent)
+    links = confirmed_links(docs.join(members.hint("merge"), "id"), percent)
     found = connected_components(links).withColumnRenamed("id", "first")
 
     reached = classes.drop("bands").join(found, "first", "left")
