@@ -12,6 +12,7 @@ from faretrail.llm.near_duplicates import near_duplicates
 from faretrail.llm.pieces import decoded, encoded
 from faretrail.llm.secrets import KINDS, secret_spans, span_list
 from faretrail.llm.sharding import in_shards
+from faretrail.llm.toxicity import fitted, scored
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +76,12 @@ def piece_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded(docs).select(
         "doc_id", F.size("ids").cast("long").alias("n_ids"), "cost", "ids", "alternatives",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document. A fifth of the ids, by a checksum, is held out from learning."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fitted(docs.where(~held_out), table(spark, data_dir, "labels").where(~held_out))
+    return scored(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
