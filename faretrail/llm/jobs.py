@@ -10,6 +10,7 @@ from faretrail.llm.decontamination import benchmark_overlap
 from faretrail.llm.html_text import with_main_text
 from faretrail.llm.near_duplicates import near_duplicates
 from faretrail.llm.pieces import decoded, encoded
+from faretrail.llm.repeats import without_repeats
 from faretrail.llm.secrets import KINDS, secret_spans, span_list
 from faretrail.llm.sharding import in_shards
 from faretrail.llm.toxicity import fitted, scored
@@ -85,3 +86,8 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fitted(docs.where(~held_out), table(spark, data_dir, "labels").where(~held_out))
     return scored(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occurred before."""
+    return without_repeats(table(spark, data_dir, "documents")).drop("kept")
