@@ -58,7 +58,9 @@ def fare_value(c: Column | str) -> Column:
 
 def epoch_micros_ntz(c: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zoneless timestamp, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_NTZ_EPOCH), _col(c))
+    c = _col(c)
+    seconds = F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("long") * 86_400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
 
 
 def utc_instant(c: Column | str) -> Column:

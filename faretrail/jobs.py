@@ -27,7 +27,7 @@ from faretrail.sources import (
 from faretrail.schemas import TRIP_FEED, TRIPS
 from faretrail.sources.feed import load_table, read_feed_stream
 from faretrail.sources.serving import EXPORT_SCHEMA
-from faretrail.streaming.live import PANEL_TABLES, RECENT_SCHEMA, TRAFFIC_SCHEMA
+from faretrail.streaming.live import RECENT_SCHEMA, TRAFFIC_SCHEMA, read_panels
 from faretrail.streaming.state import VersionedTables
 from faretrail.streaming.schemas import ALERT_SCHEMA, KPI_SCHEMA, ROLLUP_SCHEMA
 
@@ -257,10 +257,13 @@ def category_value_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # available files are processed, then returns the table the stream maintains.
 
 FEED_FILE = "trip_feed.parquet"
+FILES_PER_TRIGGER = 256
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed_stream(spark, data_dir, file_glob=FEED_FILE)
+    # The pattern makes a single file and a folder of part files one stream source alike.
+    path = f"{data_dir.rstrip('/')}/{FEED_FILE[:-1]}[{FEED_FILE[-1]}]"
+    return read_feed_stream(spark, path, max_files_per_trigger=FILES_PER_TRIGGER)
 
 
 def _run_stream(spark: SparkSession, job: str, start) -> str:
@@ -361,9 +364,4 @@ def stream_trip_panels_job(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda path, ckpt: streaming.stream_trip_panels(_feed_stream(spark, data_dir), path, ckpt,
                                                         available_now=True),
     )
-    tables = VersionedTables(spark, out)
-    version = tables.latest()
-    snap = dash.DashboardSnapshot(
-        **{name: spark.read.parquet(tables.path(version, name)) for name in PANEL_TABLES}
-    )
-    return dash.dashboard_panels(snap)
+    return dash.dashboard_panels(dash.DashboardSnapshot(**read_panels(VersionedTables(spark, out))))

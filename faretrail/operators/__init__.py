@@ -50,7 +50,6 @@ from faretrail.operators.trips import (
     late_arrivals,
     parse_feed,
     quarantine_bad_trips,
-    trip_arrivals,
 )
 
 __all__ = [name for name in dir() if not name.startswith("_")]

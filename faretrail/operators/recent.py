@@ -14,18 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.functions import event_time
-from faretrail.operators.trips import clean_trips, clean_trips_with_arrival, trip_arrivals
+from faretrail.operators.trips import clean_trips, clean_trips_with_arrival
 from faretrail.schemas import TRIP_COLUMNS
+from faretrail.session import saved
 
 RECENT_ROWS = 1000
 LIVE_ROWS = 50
 ANOMALY_ROWS = 20
 PREVIEW_ROWS = 20
 
-# Largest id list that is broadcast to every task when narrowing a scan to
-# chosen trips; longer lists are joined with a shuffle instead.
-MAX_BROADCAST_IDS = 1_000_000
-
+# How many of the latest rows are looked at first, for each trip wanted.
+ROWS_PER_TRIP = 2
 
 
 def latest(trips: DataFrame, n: int) -> DataFrame:
@@ -33,29 +32,25 @@ def latest(trips: DataFrame, n: int) -> DataFrame:
     return trips.orderBy(F.col("arrival").desc(), F.col("trip_id").desc()).limit(n)
 
 
-def _only_trips(feed: DataFrame, ids: DataFrame, n: int) -> DataFrame:
-    """Rows of ``feed`` whose trip id is in ``ids``, which holds at most ``n`` rows."""
-    ids = F.broadcast(ids) if n <= MAX_BROADCAST_IDS else ids
-    return feed.join(ids, "trip_id", "left_semi")
-
-
 def recent_trips_with_arrival(feed: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
     """The ``n`` most recently arrived valid trips, with ``arrival``.
 
-    Two passes keep the wide trip fields out of the big shuffle. The first
-    shuffles only (trip_id, ingest_time, validity) to find the ``n`` ids and
-    their arrivals, and checkpoints those ``n`` rows to the shared checkpoint
-    folder, so the second pass reuses them instead of recomputing them. The
-    second reads just the rows of those ids, through a semi join against the
-    id list (at most ``n`` rows, so small enough to broadcast). Every
-    delivery of a chosen trip came at or after the earliest chosen arrival,
-    so the second pass also filters on that cutoff; Spark pushes it into the
-    Parquet scan, which skips every row group of older deliveries.
+    No pass shuffles the history. The latest K rows of the feed name the
+    candidates, and only the deliveries of those trips are cleaned. Trips that
+    arrived after the oldest of the K rows are all among the candidates, so
+    once ``n`` of them are valid they are the answer; otherwise K doubles until
+    it covers the feed. The result, at most ``n`` rows, is held by the driver.
     """
-    chosen = latest(trip_arrivals(feed), n).checkpoint()
-    cutoff = chosen.select(F.min("arrival")).scalar()
-    tail = feed.where(F.col("ingest_time") >= cutoff)
-    return latest(clean_trips_with_arrival(_only_trips(tail, chosen.select("trip_id"), n)), n)
+    rows = ROWS_PER_TRIP * n
+    while True:
+        tail = feed.select("trip_id", "ingest_time").orderBy(F.col("ingest_time").desc()).limit(rows)
+        tail = saved(tail, "recent_trips")
+        whole, oldest = tail.count() < rows, tail.agg(F.min("ingest_time")).scalar()
+        trips = clean_trips_with_arrival(feed.join(tail.select("trip_id").distinct(), "trip_id", "left_semi"))
+        found = latest(trips if whole else trips.where(F.col("arrival") > oldest), n).toArrow()
+        if whole or found.num_rows == n:
+            return feed.sparkSession.createDataFrame(found, trips.schema)
+        rows *= 2
 
 
 def recent_trips(feed: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
@@ -82,26 +77,15 @@ def latest_anomalies(
 def preview(feed: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """The ``n`` clean trips with the smallest trip id, as a console preview shows them.
 
-    Like the recent subset, the ids are chosen first from a narrow shuffle of
-    trip ids alone, and only their rows are then cleaned.
+    The valid rows with the smallest ids are found without a shuffle; only
+    the deliveries of those trips are then cleaned. Where repeated deliveries
+    leave fewer than ``n`` trips, twice as many rows are looked at.
     """
-    valid_ids = feed.where(event_time("timestamp").isNotNull()).select("trip_id").distinct()
-    ids = valid_ids.orderBy("trip_id").limit(n)
-    return clean_trips(_only_trips(feed, ids, n)).orderBy("trip_id").limit(n)
-
-
-def recent_from_trips(trips: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
-    """The recent subset of an already cleaned table that carries ``arrival``."""
-    return latest(trips, n)
-
-
-__all__ = [
-    "latest",
-    "recent_trips",
-    "recent_trips_with_arrival",
-    "live_trips",
-    "latest_anomalies",
-    "preview",
-    "recent_from_trips",
-    "clean_trips_with_arrival",
-]
+    valid, rows = feed.where(event_time("timestamp").isNotNull()).select("trip_id"), ROWS_PER_TRIP * n
+    while True:
+        head = valid.orderBy("trip_id").limit(rows).toArrow().column("trip_id").to_pylist()
+        if len(head) < rows or len(set(head)) >= n:
+            break
+        rows *= 2
+    ids = sorted(set(head))[:n]
+    return clean_trips(feed.where(F.col("trip_id").isin(ids))).orderBy("trip_id").limit(n)

@@ -149,13 +149,11 @@ def top_products_by_revenue(lines: DataFrame, products: DataFrame, k: int = TOP_
 def orphan_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct order lines whose product id is null or absent from the catalogue.
 
-    A left anti join keeps lines without a match, null ids included.
+    A left anti join keeps lines without a match, null ids included. Only those
+    few lines are then shuffled to drop repeats.
     """
-    return (
-        order_lines_once(lines)
-        .join(products.select("product_id"), "product_id", "left_anti")
-        .select("order_id", "line_no", "product_id")
-    )
+    orphans = lines.join(products.select("product_id"), "product_id", "left_anti")
+    return order_lines_once(orphans).select("order_id", "line_no", "product_id")
 
 
 def group_sum(df: DataFrame, key: str, value: str, name: str = "total") -> DataFrame:

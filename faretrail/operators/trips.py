@@ -66,17 +66,6 @@ def clean_trips_with_arrival(feed: DataFrame) -> DataFrame:
     return trips.where(F.col("timestamp").isNotNull())
 
 
-def trip_arrivals(feed: DataFrame) -> DataFrame:
-    """(trip_id, arrival) of every valid trip, shuffling only those two columns and a flag."""
-    valid = event_time("timestamp").isNotNull()
-    return (
-        feed.groupBy("trip_id")
-        .agg(F.min("ingest_time").alias("arrival"), F.max(valid).alias("valid"))
-        .where("valid")
-        .drop("valid")
-    )
-
-
 def quarantine_bad_trips(feed: DataFrame) -> DataFrame:
     """Trips no delivery of which has a valid event time, with the raw text and a reason.
 

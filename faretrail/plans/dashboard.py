@@ -8,10 +8,9 @@ ever written:
 - The whole-table panels (headline, alerts, traffic) come from one
   grouping-sets aggregation over the cleaned trips: (location, hour of day)
   and (minute). Its result is bounded by locations x 24 plus the minutes
-  covered, and is checkpointed to the shared checkpoint folder.
+  covered, and is written to the shared work folder until the process ends.
 - The recent-subset panels (breakdowns, trend, anomalies, live rows) come
-  from the 1,000 most recently arrived trips, found with a narrow shuffle of
-  trip ids and ingest times, and checkpointed as well.
+  from the 1,000 most recently arrived trips, found from the feed's latest rows.
 
 Every panel then reads one of these two small, fixed tables.
 """
@@ -31,8 +30,7 @@ from faretrail.operators.recent import ANOMALY_ROWS, LIVE_ROWS, RECENT_ROWS, lat
 from faretrail.operators.timeseries import TRAFFIC_SECONDS, fill_gaps, mobility_trend
 from faretrail.operators.trips import clean_trips
 from faretrail.schemas import TRIP_COLUMNS
-
-ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
+from faretrail.session import saved
 
 # grouping_id of the two breakdowns over (location, hour, window_start).
 _BY_LOCATION_HOUR = 1
@@ -86,12 +84,12 @@ def dashboard_refresh(
     the breakdowns, the trend, the anomaly table and the live table read the
     recent subset.
     """
-    figures = whole_table_figures(clean_trips(feed)).checkpoint()
+    figures = saved(whole_table_figures(clean_trips(feed)), "dashboard")
     rollup = figures.where(F.col("breakdown") == _BY_LOCATION_HOUR).select(
         "location", "hour", "trips", "total_fare", "max_fare"
     )
     minutes = figures.where(F.col("breakdown") == _BY_MINUTE).select("window_start", "trips")
-    recent = recent_trips_with_arrival(feed, recent_rows).checkpoint()
+    recent = recent_trips_with_arrival(feed, recent_rows)
     six = recent.select(*TRIP_COLUMNS)
     return DashboardSnapshot(
         kpis=kpi_from_rollup(rollup),
@@ -105,6 +103,11 @@ def dashboard_refresh(
     )
 
 
+def _iso_seconds(name: str) -> Column:
+    """A zoneless bucket start as text; casting it, unlike formatting, ignores the session's time zone."""
+    return F.translate(F.substring(F.col(name).cast("string"), 1, 19), " ", "T")
+
+
 def _rows(panel: str, df: DataFrame, key: Column, value: Column, label: Column) -> DataFrame:
     return df.select(
         F.lit(panel).alias("panel"),
@@ -139,10 +142,10 @@ def dashboard_panels(snap: DashboardSnapshot) -> DataFrame:
     parts = [
         _rows("headline", headline, F.col("key"), F.col("value"), F.col("label")),
         _rows("alerts", snap.alerts, F.col("rule"), F.lit(None), F.col("message")),
-        _rows("traffic", snap.traffic, F.date_format("window_start", ISO_SECONDS), F.col("trips"), F.lit(None)),
+        _rows("traffic", snap.traffic, _iso_seconds("window_start"), F.col("trips"), F.lit(None)),
         _rows("revenue_by_location", snap.revenue_by_location, F.col("location"), F.col("total_fare"), F.col("label")),
         _rows("vehicles", snap.vehicles, F.col("vehicle_type"), F.col("trips"), F.lit(None)),
-        _rows("mobility_trend", snap.mobility_trend, F.date_format("window_start", ISO_SECONDS),
+        _rows("mobility_trend", snap.mobility_trend, _iso_seconds("window_start"),
               F.col("avg_fare"), F.lit(None)),
         _rows("anomalies", snap.anomalies, F.col("trip_id"), F.col("fare"), trip_json),
         _rows("live", snap.live, F.col("trip_id"), F.col("fare"), trip_json),

@@ -12,9 +12,11 @@ they use a folder in the warehouse, which executors share as well.
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JError, Py4JNetworkError
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -48,3 +50,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/faretrail/{job}/{uuid.uuid4().hex}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process wrote, in whatever file system it is."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    try:
+        if spark.sparkContext._jsc is not None:
+            remove_folder(spark, path)
+    except (Py4JError, Py4JNetworkError, ConnectionError):
+        pass  # the session ended first; the shared folder is then the cluster's to clear
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back, so later steps don't compute it again.
+
+    It survives the loss of executors, and is removed when the process ends.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    atexit.register(_remove_at_exit, spark, path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from faretrail.schemas import TRIP_FEED
+from faretrail.sources.serving import CSV_OPTIONS
 
 # File formats a feed producer may write.
 FEED_FORMATS = ("parquet", "json", "csv")
@@ -51,7 +52,7 @@ def read_feed_stream(
         raise ValueError(f"unsupported feed format {fmt!r}; expected one of {FEED_FORMATS}")
     reader = spark.readStream.schema(TRIP_FEED).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.options(**CSV_OPTIONS).option("multiLine", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

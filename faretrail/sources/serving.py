@@ -22,7 +22,7 @@ MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 # Options that make text read back exactly as written: RFC 4180 quote
 # doubling, no trimming, null as an empty unquoted field and an empty
 # string as a quoted one.
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -52,25 +52,22 @@ def write_serving_csv(df: DataFrame, path: str, order: list[Column]) -> None:
         df.coalesce(1)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
-        .options(**_CSV_OPTIONS)
+        .options(**CSV_OPTIONS)
         .csv(path)
     )
 
 
 def read_serving_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV serving folder with an explicit schema."""
-    return spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
 
 
 def export_trips_csv(trips: DataFrame, path: str) -> None:
     """Write trips to a headed CSV folder, timestamps as zoneless millisecond text.
 
     Columns are written in the fixed order trip_id, vehicle_type, location,
-    distance, fare, timestamp, with no index column. The timestamp is
-    formatted explicitly, so the text does not depend on writer defaults.
+    distance, fare, timestamp, with no index column. The timestamp's text does
+    not depend on writer defaults or on the session's time zone.
     """
-    out = trips.select(
-        *[c for c in TRIP_COLUMNS if c != "timestamp"],
-        F.date_format("timestamp", MILLIS_FORMAT).alias("timestamp"),
-    )
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out = trips.select(*[c for c in TRIP_COLUMNS if c != "timestamp"], "timestamp")
+    out.write.mode("overwrite").options(**CSV_OPTIONS).option("timestampNTZFormat", MILLIS_FORMAT).csv(path)

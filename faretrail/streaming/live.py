@@ -9,7 +9,8 @@ the trips a micro-batch touched:
 - totals (per minute, per location and hour) add the trips that became
   valid in the batch to the previous totals, so a refresh never rescans
   earlier batches and each trip counts once, with its earliest valid fields;
-- the recent subset merges the touched trips into the previous 1,000 rows.
+- the recent subset merges the touched trips into the previous 1,000 rows,
+  and looks into the history only when a late file moves a trip's arrival.
 
 Each sink writes its tables as one version per micro-batch (see ``state``);
 a replayed batch id rewrites the same version from the same inputs, and
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -162,6 +163,27 @@ def merge_recent(previous: DataFrame, touched: DataFrame, n: int = RECENT_ROWS)
     return latest(once, n)
 
 
+def next_recent(tables: VersionedTables, touched: DataFrame, epoch: int, n: int = RECENT_ROWS) -> DataFrame:
+    """The recent table after a batch of touched trips.
+
+    The touched trips are added to a history, one folder per micro-batch. A late
+    file can show that a trip of the recent table arrived earlier than was
+    known; it may then have to leave, and the trip that takes its place was left
+    out before. Only in that case is the history read to find it.
+    """
+    spark, history = tables.spark, f"{tables.root}/history"
+    touched.select(*RECENT_SCHEMA.names).write.mode("overwrite").parquet(f"{history}/epoch={epoch:012d}")
+    previous = tables.read(tables.latest(before=epoch), "recent", RECENT_SCHEMA)
+    now = spark.read.schema(RECENT_SCHEMA).parquet(f"{history}/epoch={epoch:012d}")
+    earlier = previous.select("trip_id", F.col("arrival").alias("known")).join(now, "trip_id").where("arrival < known")
+    if earlier.isEmpty():
+        return merge_recent(previous, now, n)
+    schema = T.StructType(RECENT_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
+    seen = spark.read.schema(schema).parquet(history).where(F.col("epoch") <= epoch)
+    newest = seen.groupBy("trip_id").agg(*(F.max_by(c, "epoch").alias(c) for c in RECENT_SCHEMA.names if c != "trip_id"))
+    return latest(newest.select(*RECENT_SCHEMA.names), n)
+
+
 def stream_recent_trips(
     feed_stream: DataFrame, root: str, checkpoint: str, n: int = RECENT_ROWS,
     trigger: str | None = None, available_now: bool = False,
@@ -170,9 +192,7 @@ def stream_recent_trips(
     tables = VersionedTables(feed_stream.sparkSession, root)
 
     def sink(df: DataFrame, epoch: int) -> None:
-        previous = tables.read(tables.latest(before=epoch), "recent", RECENT_SCHEMA)
-        touched = df.where(F.col("timestamp").isNotNull())
-        tables.write(epoch, {"recent": merge_recent(previous, touched, n)})
+        tables.write(epoch, {"recent": next_recent(tables, df.where(F.col("timestamp").isNotNull()), epoch, n)})
 
     return _start(trip_state_stream(feed_stream), "update", sink, checkpoint, trigger, available_now)
 
@@ -188,72 +208,62 @@ def _merge_sums(previous: DataFrame, delta: DataFrame, keys: list[str]) -> DataF
     return both.groupBy(*keys).agg(*aggs)
 
 
-def panels_step(
-    spark: SparkSession, tables: VersionedTables, batch: DataFrame, epoch: int,
-    recent_rows: int = RECENT_ROWS, live_rows: int = LIVE_ROWS, anomaly_rows: int = ANOMALY_ROWS,
-    threshold: int = FARE_THRESHOLD,
-) -> None:
+def panels_step(tables: VersionedTables, batch: DataFrame, epoch: int, recent_rows: int = RECENT_ROWS) -> None:
     """Merge one batch of touched trips into the panel state and write version ``epoch``.
 
     State tables: ``hourly`` (trips, fare sum and maximum by location and
     hour of day), ``minutes`` (trips per minute) and ``recent``. Trips that
     became valid in this batch are added to the counts once; the recent
-    table takes every touched trip. All panels of the version are built from
-    this state, never from the history of the stream.
+    table takes every touched trip.
     """
     before = tables.latest(before=epoch)
     batch = batch.where(F.col("timestamp").isNotNull()).persist()
     new = batch.where(F.col("valid_since") == F.col("seen_at"))
-
-    hourly_delta = new.groupBy("location", hour_of_day("timestamp").alias("hour")).agg(*_rollup_aggs())
-    hourly = _merge_sums(tables.read(before, "hourly", HOURLY_ROLLUP_SCHEMA), hourly_delta, ["location", "hour"])
-    minute_delta = new.groupBy(bucket_start("timestamp", TRAFFIC_SECONDS).alias("window_start")).agg(
+    hourly = new.groupBy("location", hour_of_day("timestamp").alias("hour")).agg(*_rollup_aggs())
+    minutes = new.groupBy(bucket_start("timestamp", TRAFFIC_SECONDS).alias("window_start")).agg(
         F.count("*").alias("trips")
     )
-    minutes = _merge_sums(tables.read(before, "minutes", TRAFFIC_SCHEMA), minute_delta, ["window_start"])
-    recent = merge_recent(tables.read(before, "recent", RECENT_SCHEMA), batch, recent_rows)
-
-    # State first, so the panels below read the small written tables.
-    state_version = {"hourly": hourly, "minutes": minutes, "recent": recent}
-    staged = {}
-    for name, df in state_version.items():
-        path = tables.path(epoch, name)
-        df.write.mode("overwrite").parquet(path)
-        staged[name] = spark.read.parquet(path)
+    tables.write(epoch, {
+        "hourly": _merge_sums(tables.read(before, "hourly", HOURLY_ROLLUP_SCHEMA), hourly, ["location", "hour"]),
+        "minutes": _merge_sums(tables.read(before, "minutes", TRAFFIC_SCHEMA), minutes, ["window_start"]),
+        "recent": next_recent(tables, batch, epoch, recent_rows),
+    })
     batch.unpersist()
 
-    recent_now = staged["recent"]
-    six = recent_now.select(*TRIP_COLUMNS)
-    panels = {
-        "kpis": kpi_from_rollup(staged["hourly"]),
-        "alerts": alerts_from_stats(rollup_stats(staged["hourly"])),
-        "traffic": fill_gaps(staged["minutes"], TRAFFIC_SECONDS),
+
+def read_panels(
+    tables: VersionedTables, live_rows: int = LIVE_ROWS, anomaly_rows: int = ANOMALY_ROWS,
+    threshold: int = FARE_THRESHOLD,
+) -> dict[str, DataFrame]:
+    """Every panel from the newest version of the three state tables; typed and empty before the first one."""
+    version = tables.latest()
+    hourly = tables.read(version, "hourly", HOURLY_ROLLUP_SCHEMA)
+    recent = tables.read(version, "recent", RECENT_SCHEMA)
+    six = recent.select(*TRIP_COLUMNS)
+    return {
+        "kpis": kpi_from_rollup(hourly),
+        "alerts": alerts_from_stats(rollup_stats(hourly)),
+        "traffic": fill_gaps(tables.read(version, "minutes", TRAFFIC_SCHEMA), TRAFFIC_SECONDS),
         "revenue_by_location": revenue_labels(six),
         "vehicles": vehicle_distribution(six),
         "mobility_trend": mobility_trend(six),
-        "anomalies": latest(fare_anomalies(recent_now, threshold), anomaly_rows).select(*TRIP_COLUMNS),
-        "live": latest(recent_now, live_rows).select(*TRIP_COLUMNS),
+        "anomalies": latest(fare_anomalies(recent, threshold), anomaly_rows).select(*TRIP_COLUMNS),
+        "live": latest(recent, live_rows).select(*TRIP_COLUMNS),
     }
-    tables.write(epoch, panels)
 
 
 def stream_trip_panels(
     feed_stream: DataFrame, root: str, checkpoint: str,
     trigger: str | None = None, available_now: bool = False,
 ) -> StreamingQuery:
-    """Keep every dashboard panel current; each version holds all panels of one micro-batch."""
-    spark = feed_stream.sparkSession
-    tables = VersionedTables(spark, root)
+    """Keep the state behind every dashboard panel current; ``read_panels`` derives the panels from it."""
+    tables = VersionedTables(feed_stream.sparkSession, root)
     return _start(
         trip_state_stream(feed_stream),
         "update",
-        lambda df, epoch: panels_step(spark, tables, df, epoch),
+        lambda df, epoch: panels_step(tables, df, epoch),
         checkpoint,
         trigger,
         available_now,
     )
 
-
-PANEL_TABLES = (
-    "kpis", "alerts", "traffic", "revenue_by_location", "vehicles", "mobility_trend", "anomalies", "live",
-)

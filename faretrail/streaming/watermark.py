@@ -57,25 +57,23 @@ def _to_ntz(micros: str) -> F.Column:
     return F.timestamp_add("MICROSECOND", F.col(micros), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
 
 
+def event_rows(batch: DataFrame) -> DataFrame:
+    """The valid deliveries of a micro-batch, with event times as microseconds of UTC."""
+    valid = parse_feed(batch).where(F.col("timestamp").isNotNull())
+    return valid.select("trip_id", "batch_id", epoch_micros_ntz("timestamp").alias("event_us"))
+
+
 def watermark_step(
-    batch: DataFrame,
+    rows: DataFrame,
     clock: DataFrame,
     open_counts: DataFrame,
     seen: DataFrame,
     delay_seconds: int = DELAY_SECONDS,
     window_seconds: int = WINDOW_SECONDS,
 ) -> dict[str, DataFrame]:
-    """Apply one micro-batch of raw feed rows; returns ``emitted`` and the new state tables.
-
-    All times are microseconds of the event time read as UTC.
-    """
+    """Apply one micro-batch of ``event_rows``; returns ``emitted`` and the new state tables."""
     delay = delay_seconds * 1_000_000
     width = window_seconds * 1_000_000
-    rows = (
-        parse_feed(batch)
-        .where(F.col("timestamp").isNotNull())
-        .select("trip_id", "batch_id", epoch_micros_ntz("timestamp").alias("event_us"))
-    )
     # Watermarks are scalar subqueries: one value, computed once per plan, no join.
     w0 = clock.agg(F.max("watermark")).scalar()
 
@@ -129,8 +127,9 @@ def stream_traffic_watermarked(
 
     def sink(batch: DataFrame, epoch: int) -> None:
         before = state.latest(before=epoch)
+        rows = event_rows(batch).persist()
         out = watermark_step(
-            batch.persist(),
+            rows,
             state.read(before, "clock", CLOCK_SCHEMA),
             state.read(before, "open", OPEN_SCHEMA),
             state.read(before, "seen", SEEN_SCHEMA),
@@ -138,7 +137,7 @@ def stream_traffic_watermarked(
         )
         out["emitted"].write.mode("overwrite").parquet(f"{root}/emitted/epoch={epoch:012d}")
         state.write(epoch, {k: v for k, v in out.items() if k != "emitted"})
-        batch.unpersist()
+        rows.unpersist()
 
     writer = feed_stream.writeStream.outputMode("append").foreachBatch(sink).option(
         "checkpointLocation", checkpoint
