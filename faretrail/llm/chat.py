@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faretrail.llm.frames import Columns, groups, saved, strings, with_measures
+from faretrail.llm.frames import Columns, groups, strings, with_measures
 from faretrail.llm.vocabulary import BYTE_RANKS, load_vocabulary, vocabulary_file
+from faretrail.session import saved
 
 OPEN, CLOSE = "<turn>", "</turn>\n"
 BUDGET, HISTORY = 2048, 256

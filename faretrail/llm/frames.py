@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from faretrail.session import run_folder
-
 Columns = dict[str, "np.ndarray | pa.Array"]
 
 
@@ -64,10 +62,3 @@ def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
             last = tuple(values[:, low])
     if held:
         yield pa.Table.from_batches(held)
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back, so that later steps don't redo it."""
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.llm.components import connected_components
-from faretrail.llm.frames import Columns, groups, joined, saved, with_measures
+from faretrail.llm.frames import Columns, groups, joined, with_measures
 from faretrail.llm.sketch import band_keys, sketches
 from faretrail.llm.text import FOLDED, SPACED_WORD, RangeHash, TextSlice, mixed, text_slices, windows, words
+from faretrail.session import saved
 
 SHINGLE_WORDS = 5
 #: 36 bands of 8 coordinates miss a pair of similarity 0.85 with a probability of 0.00001.

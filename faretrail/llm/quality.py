@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.llm.frames import Columns, joined, saved, with_measures
+from faretrail.llm.frames import Columns, joined, with_measures
 from faretrail.llm.text import (
     EXACT, RangeHash, TextSlice, Words, byte_class, covered, repeated, spans, text_slices, windows, words,
 )
 from faretrail.llm.vocabulary import BYTE_RANKS, PIECES, load_vocabulary, vocabulary_file
+from faretrail.session import saved
 
 SYMBOLS = byte_class(b"#*$%&|<>")
 NOT_NEWLINE = byte_class(b"\n", complement=True)

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.llm.frames import groups, saved
+from faretrail.llm.frames import groups
 from faretrail.llm.suffixes import suffix_array
 from faretrail.llm.text import EXACT, RangeHash, covered, text_slices
+from faretrail.session import saved
 
 LENGTH, ANCHOR = 100, 32
 #: Bytes of stretches whose suffixes are sorted together.
