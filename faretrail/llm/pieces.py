@@ -216,7 +216,7 @@ def segmented(texts: pa.Array, path: str, n: int) -> Columns:
     large = lambda s: pa.scalar(s, pa.large_string())
     spaced = pc.binary_join_element_wise(large(""), pc.fill_null(texts.cast(pa.large_string()), ""), large(" "))
     all_ids, lengths, all_costs, others = [], [], [], []
-    for part in text_slices(spaced, 4 << 20):
+    for part in text_slices(spaced, 1 << 20):
         space = part.data == 0x20
         begins = space & np.concatenate([[True], ~space[:-1]])
         begins[part.bounds[:-1]] = True

@@ -8,14 +8,16 @@ one document where that is longer.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -104,10 +106,24 @@ class TextSlice(NamedTuple):
         return sums[self.bounds[1:]] - sums[self.bounds[:-1]]
 
 
+@lru_cache(maxsize=1)
+def _keep_freed_memory() -> None:
+    """Lets this process use the memory of one slice again for the next, where the C library can.
+
+    By default it returns large blocks to the system at once, and fresh pages for every array cost far more
+    than the work on them.
+    """
+    option = getattr(ctypes.CDLL(None), "mallopt", None)
+    if option:
+        for threshold in (-3, -1):  # from where on blocks are mapped singly, and unused memory is returned
+            option(threshold, 1 << 30)
+
+
 def text_slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """The texts in slices of at most ``limit`` bytes or one text; a null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
+    _keep_freed_memory()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return
