@@ -1,7 +1,8 @@
 """Named jobs: each takes a session and the folder holding the input tables.
 
 The folder holds ``trip_feed.parquet``, ``order_lines.parquet``,
-``products.parquet`` and ``category_values.parquet``. Every job reads whole
+``products.parquet``, ``category_values.parquet``, ``trip_vehicles.parquet`` and
+``vehicle_shifts.parquet``. Every job reads whole
 tables and returns a lazy DataFrame, except that jobs which publish or
 stream write their output under the shared checkpoint folder first and
 return the written table read back.
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faretrail import operators as ops
 from faretrail import streaming
+from faretrail.operators.fleet import vehicle_utilisation
+from faretrail.operators.labels import label_dictionary
+from faretrail.operators.sales import bought_together
 from faretrail.plans import dashboard as dash
 from faretrail.plans import publish
 from faretrail.session import run_folder
@@ -24,7 +28,7 @@ from faretrail.sources import (
     load_trip_feed,
     read_serving_csv,
 )
-from faretrail.schemas import TRIP_FEED, TRIPS
+from faretrail.schemas import TRIP_FEED, TRIP_VEHICLES, TRIPS, VEHICLE_SHIFTS
 from faretrail.sources.feed import load_table, read_feed_stream
 from faretrail.sources.serving import EXPORT_SCHEMA
 from faretrail.streaming.live import RECENT_SCHEMA, TRAFFIC_SCHEMA, read_panels
@@ -253,6 +257,27 @@ def category_value_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bought_together(*_shop(spark, data_dir))
+
+
+def ingest_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = run_folder(spark, "ingest_sales")
+    publish.ingest_sales(*_shop(spark, data_dir), f"{run}/sales", f"{run}/quarantine")
+    return publish.read_sales(spark, f"{run}/sales")
+
+
+def label_dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return label_dictionary(_trips(spark, data_dir), _shop(spark, data_dir)[1])
+
+
+def vehicle_utilisation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = data_dir.rstrip("/")
+    driven = spark.read.schema(TRIP_VEHICLES).parquet(f"{root}/trip_vehicles.parquet")
+    shifts = spark.read.schema(VEHICLE_SHIFTS).parquet(f"{root}/vehicle_shifts.parquet")
+    return vehicle_utilisation(_trips(spark, data_dir), driven, shifts)
+
+
 # Streaming: each job runs the stream over the whole feed folder until all
 # available files are processed, then returns the table the stream maintains.
 

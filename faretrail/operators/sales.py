@@ -12,12 +12,13 @@ order in which partial sums are combined; results are returned as DOUBLE.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.functions import strip_text
 
 TOP_PRODUCTS = 10
+COMPANIONS = 5
 
 # Exact money type: unit prices carry two decimals.
 MONEY = "decimal(18,2)"
@@ -170,3 +171,41 @@ def category_value_totals(values: DataFrame) -> DataFrame:
         F.col("category").isNotNull() & F.col("value").isNotNull()
     )
     return group_sum(labelled, "category", "value")
+
+
+def bought_together(lines: DataFrame, products: DataFrame, k: int = COMPANIONS) -> DataFrame:
+    """Per product the ``k`` products that most orders contain together with it, and the share of its orders.
+
+    Each pair is counted once and then listed for both products, so an order
+    adds half the pairs; what remains is at most one row per pair of products.
+    """
+    known = products.select("product_id").distinct()
+    baskets = lines.where("quantity > 0").select("order_id", "product_id").distinct().join(known, "product_id")
+    other = baskets.select("order_id", F.col("product_id").alias("companion_id"))
+    pairs = baskets.join(other, "order_id").where("product_id < companion_id")
+    pairs = pairs.groupBy("product_id", "companion_id").agg(F.count("*").alias("orders_together"))
+    both = pairs.unionByName(pairs.select(
+        F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id"), "orders_together"
+    ))
+    order = Window.partitionBy("product_id").orderBy(F.col("orders_together").desc(), "companion_id")
+    orders = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
+    return (
+        both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).join(orders, "product_id")
+        .select("product_id", "rank", "companion_id", "orders_together",
+                (F.col("orders_together") / F.col("orders")).alias("share"))
+    )
+
+
+def dated_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Every order line once, with its product, its UTC date and amount, and ``reason`` where it must be rejected."""
+    catalogue = products.select("product_id", "product_name", strip_text("category").alias("category"), F.lit(True).alias("known"))
+    reason = (
+        F.when(F.col("known").isNull(), "unknown_product")
+        .when(F.col("quantity").isNull(), "missing_quantity")
+        .when(F.col("unit_price").isNull(), "missing_price")
+    )
+    return lines.distinct().join(catalogue, "product_id", "left").select(
+        "order_id", "line_no", utc_day("order_time").alias("order_date"), "order_time", "channel", "product_id",
+        "product_name", "category", "quantity", "unit_price", (F.col("quantity") * F.col("unit_price")).alias("amount"),
+        reason.alias("reason"),
+    )

@@ -290,6 +290,30 @@ WHERE w + 60000000 <= (SELECT max(us) - 120000000 FROM rows)
 GROUP BY w
 """
 
+BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (SELECT DISTINCT order_id, product_id FROM order_lines
+                 WHERE quantity > 0 AND product_id IN (SELECT product_id FROM products)),
+     orders AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY 1),
+     pairs AS (SELECT a.product_id, b.product_id AS companion_id, count(*) AS together
+               FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY together DESC, companion_id) AS rank FROM pairs)
+SELECT product_id, rank, companion_id, together, together / n FROM ranked JOIN orders USING (product_id) WHERE rank <= 5
+"""
+
+INGEST_SALES_SQL = f"""
+SELECT order_id, line_no, CAST(order_time AT TIME ZONE 'UTC' AS DATE) AS order_date, order_time, channel, product_id,
+       product_name, nullif(trim(category, {_WS}), '') AS category, quantity, unit_price, quantity * unit_price AS amount
+FROM (SELECT DISTINCT * FROM order_lines) lines JOIN products USING (product_id)
+WHERE quantity IS NOT NULL AND unit_price IS NOT NULL
+"""
+
+LABEL_DICTIONARY_SQL = _WITH + f"""
+, labels AS (SELECT 'location' AS field, location AS label FROM clean UNION ALL SELECT 'vehicle_type', vehicle_type FROM clean
+             UNION ALL SELECT 'category', nullif(trim(category, {_WS}), '') FROM products),
+  used AS (SELECT field, label, count(*) AS uses FROM labels WHERE label IS NOT NULL GROUP BY 1, 2)
+SELECT field, label, first(label) OVER (PARTITION BY field, lower(label) ORDER BY uses DESC, label), uses FROM used
+"""
+
 ORACLE_SQL = {
     "load_trip_feed": LOAD_TRIP_FEED_SQL,
     "clean_trips": CLEAN_TRIPS_SQL,
@@ -332,6 +356,9 @@ ORACLE_SQL = {
     "category_revenue_daily": CATEGORY_REVENUE_DAILY_SQL,
     "orphan_order_lines": ORPHAN_ORDER_LINES_SQL,
     "category_value_totals": CATEGORY_VALUE_TOTALS_SQL,
+    "bought_together": BOUGHT_TOGETHER_SQL,
+    "ingest_sales": INGEST_SALES_SQL,
+    "label_dictionary": LABEL_DICTIONARY_SQL,
     "ingest_trip_stream": CLEAN_TRIPS_SQL,
     "stream_to_parquet": LOAD_TRIP_FEED_SQL,
     "stream_fare_anomalies": FARE_ANOMALIES_ALL_SQL,

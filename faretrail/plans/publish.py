@@ -1,4 +1,4 @@
-"""Publish the sales summaries as headed CSV serving tables for reporting tools."""
+"""Publish the sales tables: summaries as headed CSV for reporting tools, and the dated sales behind them."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faretrail.operators.sales import TOP_PRODUCTS, category_revenue, top_products
+from faretrail.operators.sales import TOP_PRODUCTS, category_revenue, dated_sales, top_products
+from faretrail.sources.feed import load_table
 from faretrail.sources.serving import read_serving_csv, write_serving_csv
 
 CATEGORY_REVENUE_SCHEMA = T.StructType(
@@ -16,6 +17,13 @@ TOP_PRODUCTS_SCHEMA = T.StructType(
     [T.StructField("product", T.StringType()), T.StructField("total_quantity", T.LongType())]
 )
 
+SALES_COLUMNS = (
+    "order_id", "line_no", "order_date", "order_time", "channel", "product_id", "product_name", "category",
+    "quantity", "unit_price", "amount",
+)
+# Tasks, and so files, that the rows of one order date are spread over.
+FILES_PER_DATE = 4
+
 
 def publish_category_revenue(lines: DataFrame, products: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with revenue per category, highest first, ties by category."""
@@ -41,3 +49,29 @@ def read_category_revenue(spark: SparkSession, path: str) -> DataFrame:
 
 def read_top_products(spark: SparkSession, path: str) -> DataFrame:
     return read_serving_csv(spark, path, TOP_PRODUCTS_SCHEMA)
+
+
+def ingest_sales(lines: DataFrame, products: DataFrame, sales_path: str, quarantine_path: str) -> None:
+    """Add exported order lines to the sales table, one folder per order date, and the rejected ones to the quarantine.
+
+    Lines that either table already has are left out, so the same export can
+    be run again, also after a run that broke off between the two tables.
+    """
+    spark, key = lines.sparkSession, ["order_id", "line_no"]
+    judged = dated_sales(lines, products)
+    tables = (
+        (judged.where("reason IS NULL").drop("reason"), sales_path, ["order_date"]),
+        (judged.where("reason IS NOT NULL").select(*lines.columns, "reason"), quarantine_path, []),
+    )
+    for rows, path, parts in tables:
+        known = load_table(spark, path, rows.schema).select(*key)
+        new = rows.join(known, key, "left_anti").select(rows.columns)
+        if parts:
+            new = new.repartition(*parts, F.pmod("order_id", F.lit(FILES_PER_DATE)))
+        new.write.mode("append").partitionBy(*parts).parquet(path)
+
+
+def read_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The sales table in the order of its columns."""
+    sales = spark.read.parquet(path)
+    return sales.select(*SALES_COLUMNS)

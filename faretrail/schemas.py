@@ -60,3 +60,19 @@ CATEGORY_VALUES = T.StructType(
         T.StructField("value", T.LongType()),
     ]
 )
+
+TRIP_VEHICLES = T.StructType(
+    [
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("vehicle_id", T.LongType()),
+        T.StructField("duration_s", T.IntegerType()),
+    ]
+)
+
+VEHICLE_SHIFTS = T.StructType(
+    [
+        T.StructField("vehicle_id", T.LongType()),
+        T.StructField("shift_start", T.TimestampType()),
+        T.StructField("shift_end", T.TimestampType()),
+    ]
+)
