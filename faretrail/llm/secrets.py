@@ -89,8 +89,11 @@ def secret_spans(docs: DataFrame, owner: Column, repository: Column, text: str =
         .where("span.live OR span.kind < 3")
         .groupBy("_row").agg(F.array_sort(F.collect_list("span")).alias("secrets"))
     )
-    nothing = F.array().cast(decided.schema["secrets"].dataType)
-    return scanned.drop("secrets").join(decided, "_row", "left").select(*columns, F.coalesce("secrets", nothing).alias("secrets"))
+    # Most texts have no candidate; they need no join, so they are not shuffled.
+    none = F.array().cast(decided.schema["secrets"].dataType)
+    clean = scanned.where(F.size("secrets") == 0).select(*columns, none.alias("secrets"))
+    suspect = scanned.where(F.size("secrets") > 0).drop("secrets").join(decided, "_row", "left")
+    return clean.unionAll(suspect.select(*columns, F.coalesce("secrets", none).alias("secrets")))
 
 
 def span_list(spans: Column) -> Column:
