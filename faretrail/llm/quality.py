@@ -29,6 +29,8 @@ MOST_CHARS_PER_TOKEN = 1.6
 MOST_EXTRA_BYTE_SHARE = 0.1
 MOST_LACKING_ENTROPY = 0.65
 
+MOST_SENT_ROWS = 100_000
+
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 MEASURES = f"{COUNTS}, n_tokens long, chars_per_token double, byte_share double, token_entropy double"
 
@@ -104,6 +106,15 @@ def measured(docs: DataFrame, text: str = "text", vocabularies: str | None = Non
     return with_measures(docs, text, MEASURES, measure)
 
 
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """A table to join documents with: one of at most ``MOST_SENT_ROWS`` rows goes to every task as it is.
+
+    There are few languages, and without this all documents of one would meet in one task.
+    """
+    table = saved(table, "medians")
+    return F.broadcast(table) if table.count() <= MOST_SENT_ROWS else table
+
+
 def judged(measures: DataFrame, language: str = "lang") -> DataFrame:
     """Adds ``base_failed``, ``in_band`` and ``kept`` to measured documents.
 
@@ -123,8 +134,8 @@ def judged(measures: DataFrame, language: str = "lang") -> DataFrame:
     )
     prose = table.where(~F.col("base_failed"))
     middle = lambda name: F.percentile_approx(name, 0.5, 1000).alias(f"_{name}")
-    rates = prose.groupBy("_group").agg(middle("chars_per_token"), middle("byte_share"))
-    entropy = prose.groupBy("_group", "_length").agg(middle("token_entropy"))
+    rates = sent_if_small(prose.groupBy("_group").agg(middle("chars_per_token"), middle("byte_share")))
+    entropy = sent_if_small(prose.groupBy("_group", "_length").agg(middle("token_entropy")))
     slack = 0.5 / F.sqrt(F.greatest("n_tokens", F.lit(1)))
     in_band = (
         (F.col("chars_per_token") >= F.col("_chars_per_token") * (LEAST_CHARS_PER_TOKEN - slack))
