@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from faretrail.llm.frames import Columns, with_measures
 from faretrail.llm.text import FOLDED, LETTER_WORD, RangeHash, TextSlice, mixed, spans, text_slices
 
-SAMPLE = 20_000
+SAMPLE = 10_000
 FEATURES = 600
 #: Lengths in bytes of the word beginnings that count beside whole words.
 BEGINNINGS = (4, 5, 6)
