@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+#: Rows measured together; what is derived from a text can take several times its memory.
+ROWS_AT_ONCE = 2000
+
 Columns = dict[str, "np.ndarray | pa.Array"]
 
 
@@ -24,7 +27,7 @@ def with_measures(df: DataFrame, column: str, ddl: str, measure: Callable[[pa.Ar
     arrow = to_arrow_schema(new)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, b.num_rows, ROWS_AT_ONCE)):
             found = measure(batch.column(column))
             added = [pa.array(found[f.name], f.type) if not isinstance(found[f.name], pa.Array) else found[f.name]
                      for f in arrow]
