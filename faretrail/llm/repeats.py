@@ -4,7 +4,8 @@ Every string of 100 bytes has an anchor: the place in it whose next 32 bytes has
 equal anchors, so strings part by anchor into groups that share nothing, and the strings with one anchor in
 one place lie in one short stretch of text. A stretch that equals an earlier one is a repeat as a whole. Only
 where stretches with the same anchor differ, at the edges of copied passages, do their suffixes have to be
-sorted: by difference cover, group by group, after which equal strings are neighbours.
+sorted: by difference cover, group by group, after which equal strings are neighbours. Where a passage is in so
+many documents that its edges are too many to sort in one task, their strings part further, by their own hashes.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.llm.frames import groups
 from faretrail.llm.suffixes import suffix_array
 from faretrail.llm.text import EXACT, RangeHash, covered, text_slices
 from faretrail.session import saved
@@ -25,9 +26,14 @@ from faretrail.session import saved
 LENGTH, ANCHOR = 100, 32
 #: Bytes of stretches whose suffixes are sorted together.
 SORTED_AT_ONCE = 1 << 19
+#: Different stretches of one anchor, each under 170 bytes, that are still sorted together.
+SORTED_KINDS = 2000
 
 STRETCH = "anchor long, stretch long, doc long, low int, high int, repeat boolean"
 _NAMES = ["anchor", "stretch", "doc", "low", "high", "repeat"]
+EDGE = "anchor long, string long, doc long, low int, high int, repeat boolean, bytes binary"
+_EDGE_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary())
+_EDGE_NAMES = ["anchor", "string", "doc", "low", "high", "repeat", "bytes"]
 
 
 def _anchors(ranges: RangeHash, n: int) -> np.ndarray:
@@ -127,31 +133,90 @@ def repeated_strings(pieces: list[tuple[int, int, bytes]]) -> Iterator[tuple[int
     yield from zip(doc[later[cut]].tolist(), start[later[cut]].tolist(), (start[later[ends]] + LENGTH).tolist())
 
 
-def _sorted_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def result() -> pa.RecordBatch:
-        found = list(zip(*repeated_strings(held))) or [[], [], []]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(found, (pa.int64(), pa.int32(), pa.int32()))], names=["doc", "low", "high"])
+def _edge_rows(*columns: object) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _EDGE_TYPES)], names=_EDGE_NAMES)
 
-    held, size = [], 0
-    for group in groups(batches, "anchor"):
-        held += zip(*(group.column(c).to_pylist() for c in ("doc", "low", "bytes")))
-        size += sum(map(len, group.column("bytes").to_pylist()))
-        if size >= SORTED_AT_ONCE:
-            yield result()
-            held, size = [], 0
-    if held:
-        yield result()
+
+def single_strings(pieces: list[tuple[int, int, int, bytes]]) -> Iterator[pa.RecordBatch]:
+    """The strings of (anchor, document, offset, bytes) pieces by their hashes.
+
+    Those that equal an earlier one of these pieces are settled at once, as runs that are dealt by document.
+    """
+    sizes = np.array([len(p[3]) for p in pieces])
+    counts = sizes - LENGTH + 1
+    piece = np.repeat(np.arange(len(pieces)), counts)
+    inside = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = (np.cumsum(sizes) - sizes)[piece] + inside
+    string = RangeHash(EXACT[np.frombuffer(b"".join(p[3] for p in pieces), np.uint8)])(at, at + LENGTH).view(np.int64)
+    anchor, doc, low = (np.array([p[k] for p in pieces], np.int64)[piece] for k in range(3))
+    low += inside
+    order = np.lexsort((low, doc, string, anchor))
+    again = np.zeros(len(order), bool)
+    again[order[1:]] = (string[order[1:]] == string[order[:-1]]) & (anchor[order[1:]] == anchor[order[:-1]])
+    new = np.flatnonzero(~again)
+    yield _edge_rows(anchor[new], string[new], doc[new], low[new], low[new] + LENGTH, np.zeros(len(new), bool), pa.nulls(len(new)))
+    on = again[1:] & again[:-1] & (piece[1:] == piece[:-1])  # the run goes on
+    first, last = np.flatnonzero(again & ~np.append(False, on)), np.flatnonzero(again & ~np.append(on, False))
+    yield _edge_rows(doc[first], low[first], doc[first], low[first], low[last] + LENGTH, np.ones(len(first), bool), pa.nulls(len(first)))
 
 
-def _stretch_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches of each text with their bytes; of anchors with too many kinds to sort, the single strings."""
+    held, size = [], 0
     for batch in batches:
         for k in range(0, batch.num_rows, 256):
             out = []
             for row in batch.slice(k, 256).to_pylist():
                 raw = row["text"].encode()
-                out += [(s["anchor"], row["doc"], s["low"], raw[s["low"] : s["high"]]) for s in row["parts"]]
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=["anchor", "doc", "low", "bytes"])
+                for s in row["parts"]:
+                    part = raw[s["low"] : s["high"]]
+                    if s["many"]:
+                        held.append((s["anchor"], row["doc"], s["low"], part))
+                        size += len(part)
+                    else:
+                        out.append((s["anchor"], None, row["doc"], s["low"], s["high"], False, part))
+                if size >= SORTED_AT_ONCE:
+                    yield from single_strings(held)
+                    held, size = [], 0
+            if out:
+                yield _edge_rows(*zip(*out))
+    if held:
+        yield from single_strings(held)
+
+
+def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The repeats among the rows of ``edges``, which come sorted by anchor, string and place.
+
+    Of single strings only the last has to be remembered; stretches are held until there are enough to sort.
+    """
+    names, kinds = ["doc", "low", "high"], (pa.int64(), pa.int32(), pa.int32())
+
+    def result() -> pa.RecordBatch:
+        found = list(zip(*repeated_strings(held))) or [[], [], []]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(found, kinds)], names=names)
+
+    held, size, last = [], 0, None
+    before = np.zeros((2, 0), np.int64)
+    for batch in batches:
+        single = batch.filter(pc.is_null(batch.column("bytes")))
+        if single.num_rows:
+            keys = np.stack([single.column(k).to_numpy() for k in ("anchor", "string")])
+            known = np.concatenate([before, keys], axis=1)
+            same = (known[:, 1:] == known[:, :-1]).all(axis=0)
+            again = np.concatenate([np.zeros(len(keys[0]) - len(same), bool), same])
+            again |= single.column("repeat").to_numpy(zero_copy_only=False)
+            yield single.select(names).filter(pa.array(again))
+            before = keys[:, -1:]
+        whole = batch.filter(pc.is_valid(batch.column("bytes")))
+        for anchor, doc, low, part in zip(*(whole.column(k).to_pylist() for k in ("anchor", "doc", "low", "bytes"))):
+            if size >= SORTED_AT_ONCE and anchor != last:
+                yield result()
+                held, size = [], 0
+            held.append((doc, low, part))
+            size += len(part)
+            last = anchor
+    if held:
+        yield result()
 
 
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,13 +225,14 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(0, batch.num_rows, 256):
             out = []
-            for row in batch.slice(k, 256).to_pylist():
-                raw = np.frombuffer((row["text"] or "").encode(), np.uint8)
-                parts = row["parts"] or []
-                gone = covered(len(raw), np.array([p["low"] for p in parts], int), np.array([p["high"] for p in parts], int))
+            some = batch.slice(k, 256)
+            for doc, text, parts in zip(some.column("doc").to_pylist(), some.column("text").to_pylist(), some.column("parts")):
+                raw = np.frombuffer((text or "").encode(), np.uint8)
+                low, high = (parts.values.field(c).to_numpy() if parts.is_valid else np.zeros(0, int) for c in (0, 1))
+                gone = covered(len(raw), low, high)
                 runs = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(len(gone) > 0 and gone[0])
                 kept = raw[~gone].tobytes()
-                out.append((row["doc"], len(raw), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept))
+                out.append((doc, len(raw), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=names)
 
@@ -183,10 +249,13 @@ def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     found = docs.where("doc IS NOT NULL").mapInArrow(stretches, STRETCH)
     found = saved(found.repartition("anchor").sortWithinPartitions("anchor", "stretch", "doc", "low").mapInArrow(settled, STRETCH), "stretches")
 
-    mixed = found.where("NOT repeat").groupBy("doc").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("parts"))
-    edges = docs.join(mixed.hint("merge"), "doc").select("doc", "text", "parts").mapInArrow(
-        _stretch_bytes, "anchor long, doc long, low int, bytes binary")
-    more = edges.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_groups, "doc long, low int, high int")
+    mixed = found.where("NOT repeat").select("anchor", "doc", "low", "high")
+    many = mixed.groupBy("anchor").count().where(F.col("count") > SORTED_KINDS).select("anchor", F.lit(True).alias("many"))
+    parts = mixed.join(F.broadcast(many), "anchor", "left").groupBy("doc").agg(
+        F.collect_list(F.struct("anchor", "low", "high", "many")).alias("parts"))
+    left = docs.join(parts.hint("merge"), "doc").select("doc", "text", "parts").mapInArrow(edges, EDGE)
+    more = left.repartition("anchor", "string").sortWithinPartitions("anchor", "string", "doc", "low").mapInArrow(
+        compared, "doc long, low int, high int")
 
     spans = found.where("repeat").select("doc", "low", "high").unionAll(more)
     gone = spans.groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("parts"))

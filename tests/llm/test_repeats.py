@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark import cloudpickle
 
 import faretrail.llm.repeats as repeats
 from faretrail.llm.suffixes import suffix_array
@@ -50,5 +51,27 @@ def test_removed_bytes_equal_a_full_search(documents):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got.collect()} == brute(rows)
 
 
+def test_a_phrase_of_many_documents_is_not_sorted_in_one_task(documents, monkeypatch):
+    phrase, sort = " ".join(made_words(3, 20)), repeats.repeated_strings
+
+    def few(pieces):
+        assert sum(len(p[2]) for p in pieces) < 2 * repeats.SORTED_AT_ONCE
+        return sort(pieces)
+
+    monkeypatch.setattr(repeats, "repeated_strings", few)
+    rows = [(k, f"{' '.join(made_words(k, 8))} {phrase} {' '.join(made_words(-k - 1, 8))}") for k in range(9000)]
+    cloudpickle.register_pickle_by_value(repeats)  # so that workers use the function above
+    try:
+        got = repeats.without_repeats(documents(rows)).collect()
+    finally:
+        cloudpickle.unregister_pickle_by_value(repeats)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == brute(rows)
+
+
+def test_single_strings_equal_a_full_search(documents, monkeypatch):
+    monkeypatch.setattr(repeats, "SORTED_KINDS", 1)
+    test_removed_bytes_equal_a_full_search(documents)
+
+
 def test_empty_table(documents):
     assert repeats.without_repeats(documents([])).count() == 0
