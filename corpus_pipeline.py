@@ -23,8 +23,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
+    """Keeps one document of each group that a similarity of 0.8 or more links."""
+    kept = near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct()
     return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 

@@ -9,6 +9,7 @@ task, so neither links nor candidates are ever listed pair by pair.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from faretrail.llm.text import FOLDED, SPACED_WORD, RangeHash, TextSlice, mixed,
 from faretrail.session import saved
 
 SHINGLE_WORDS = 5
-#: 36 bands of 8 coordinates miss a pair of similarity 0.85 with a probability of 0.00001.
-BANDS, BINS = 36, 288
+#: Coordinates of a sketch, and the greatest probability that its bands miss a pair that is just similar enough.
+BINS, MISSED = 288, 2e-5
 #: Texts of a block; two blocks are compared at a time.
 BLOCK = 1000
 
@@ -49,7 +50,15 @@ def shingle_sets(part: TextSlice, size: int = SHINGLE_WORDS) -> tuple[np.ndarray
     return rows[new], keys[new]
 
 
-def set_measures(texts: pa.Array) -> Columns:
+def bands_for(percent: int) -> int:
+    """The fewest bands that find pairs of this similarity: 36 of 8 coordinates for 85, 48 of 6 for 80."""
+    for width in range(BINS, 1, -1):
+        if (1 - (percent / 100) ** width) ** (BINS // width) <= MISSED:
+            return BINS // width
+    return BINS
+
+
+def set_measures(texts: pa.Array, n_bands: int) -> Columns:
     """Each text's set size, a 128-bit key of its set, and the band keys of its sketch."""
     parts = []
     for part in text_slices(texts):
@@ -60,11 +69,11 @@ def set_measures(texts: pa.Array) -> Columns:
             "n_shingles": np.diff(first),
             "set_a": total(mixed(keys, 21)).view(np.int64),
             "set_b": total(mixed(keys, 22)).view(np.int64),
-            "bands": band_keys(sketches(rows, keys, part.rows, BINS), BANDS).view(np.int64),
+            "bands": band_keys(sketches(rows, keys, part.rows, BINS), n_bands).view(np.int64),
         })
     found = joined(parts)
     bands = found["bands"]
-    offsets = np.arange(len(bands) + 1, dtype=np.int32) * BANDS
+    offsets = np.arange(len(bands) + 1, dtype=np.int32) * n_bands
     return found | {"bands": pa.ListArray.from_arrays(offsets, bands.ravel())}
 
 
@@ -125,7 +134,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id: str = "doc_id", text
     """
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     sets = saved(with_measures(docs, "text", "n_shingles long, set_a long, set_b long, bands array<long>",
-                               set_measures).drop("text"), "sketches")
+                               partial(set_measures, n_bands=bands_for(percent))).drop("text"), "sketches")
     key = ["n_shingles", "set_a", "set_b"]
     classes = saved(sets.where("n_shingles > 0").groupBy(*key).agg(
         F.min("id").alias("first"), F.min_by("bands", "id").alias("bands")).where("first IS NOT NULL"), "classes")

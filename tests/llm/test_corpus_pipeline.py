@@ -24,3 +24,12 @@ def test_stages_return_the_columns_of_documents(spark, documents, tmp_path):
     docs = documents([])
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path)).schema.simpleString() == docs.schema.simpleString(), name
+
+
+def test_documents_of_similarity_above_80_percent_are_near_duplicates(spark, documents):
+    words = made_words(7, 200)
+    near = [*words[:180], *made_words(8, 20)]  # 176 of 216 shingles: 0.815
+    far = [*words[:170], *made_words(9, 30)]  # 166 of 226 with the first: 0.735
+    for other, kept in ((near, [0]), (far, [0, 1])):
+        docs = documents([" ".join(words), " ".join(other)])
+        assert sorted(r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == kept

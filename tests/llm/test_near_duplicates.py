@@ -50,6 +50,10 @@ def test_components_equal_all_pairs(documents, monkeypatch):
     assert result(nd.near_duplicates(documents(rows, id="x", component="y"))) == brute(rows)
 
 
+def test_bands():
+    assert [nd.bands_for(percent) for percent in (85, 80)] == [36, 48]
+
+
 def test_empty_table_and_null_ids(documents):
     assert result(nd.near_duplicates(documents([]))) == {}
     rows = documents([(None, "a b c"), (3, "a b c"), (None, "d"), (4, None)])
