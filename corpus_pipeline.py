@@ -23,9 +23,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group that a similarity of 0.8 or more links."""
-    kept = near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(docs.columns)
+    """Keeps one row of each group that a similarity of 0.8 or more links: the one with the least id.
+
+    Rows are told apart by a number of their own, as ids may be null or repeated.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    found = near_duplicates(rows, percent=80, id="_row").select("_row", "component_id")
+    ids = rows.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("place"))
+    kept = found.join(ids.hint("merge"), "_row").groupBy("component_id").agg(F.min("place").alias("place")).select("place._row")
+    return rows.join(kept.hint("merge"), "_row", "left_semi").select(docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,3 +33,10 @@ def test_documents_of_similarity_above_80_percent_are_near_duplicates(spark, doc
     for other, kept in ((near, [0]), (far, [0, 1])):
         docs = documents([" ".join(words), " ".join(other)])
         assert sorted(r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == kept
+
+
+def test_near_duplicates_with_null_and_repeated_ids(spark, documents):
+    a, b, c, d = (" ".join(made_words(k, 40)) for k in range(4))
+    docs = documents([(None, a), (5, b), (5, b), (None, c), (7, c), (3, c), (5, d)])
+    got = corpus_pipeline.one_of_each(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted((r.text, r.doc_id) for r in got) == sorted([(a, None), (b, 5), (c, 3), (d, 5)])
