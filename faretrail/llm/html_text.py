@@ -28,8 +28,11 @@ BLOCKS = PARAGRAPHS | frozenset(
     fieldset hr hgroup""".split()
 )
 WHOLE = frozenset(("article", "main"))
+#: Elements that end an open paragraph although they are skipped, and those whose content has no tags of the page.
+ENDS_P = BLOCKS | frozenset("aside dialog footer form header menu nav".split())
+CLOSED_OFF = frozenset("title textarea iframe noscript template".split())
 #: An element that opens ends these where they are still open, up to the nearest element that may hold both.
-ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr"), "td": ("td", "th"),
         "th": ("td", "th"), "option": ("option",)}
 LIMITS = frozenset("ul ol dl table tr article main section div body".split())
 
@@ -71,16 +74,20 @@ class PageTree(HTMLParser):
         self.pieces: list[str | None] = []  # None parts blocks
         self.owners: list[int] = []
         self.open = [0]
-        self.skipping: list[str] = []
+        self.skipped = 0  # the depth of the open element that is skipped, if any
         self.in_link: list[bool] = []
 
     def _piece(self, piece: str | None) -> None:
+        if self.skipped:
+            return
         self.pieces.append(piece)
         self.owners.append(self.open[-1])
         self.in_link.append(any(self.tags[k] == "a" for k in self.open[-6:]))
 
     def _close(self, depth: int) -> None:
         """Ends all elements from this depth on."""
+        if depth <= self.skipped:
+            self.skipped = 0
         if any(self.tags[k] in BLOCKS for k in self.open[depth:]):
             self._piece(None)
         for k in self.open[depth:]:
@@ -95,22 +102,24 @@ class PageTree(HTMLParser):
             if tag in limits:
                 return None
 
+    def _closed_off(self, tag: str) -> bool:
+        """Whether a tag means nothing, as it is in a skipped element that only its own end tag ends."""
+        around = self.tags[self.open[self.skipped]] if self.skipped else ""
+        return around in CLOSED_OFF and tag != around
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipping:
-            if tag not in VOID and tag == self.skipping[0]:
-                self.skipping.append(tag)
+        if self._closed_off(tag):
             return
         if tag in VOID:
             self._piece(None if tag == "hr" else " ")
             return
-        if tag in BLOCKS:
+        if tag in ENDS_P:
             self._close_last(("p",), LIMITS)
-        if tag in ENDS:
-            self._close_last(ENDS[tag], LIMITS - set(ENDS[tag]))
-        if _is_aside(tag, attrs):
+        for ended in ENDS.get(tag, ()):
+            self._close_last((ended,), LIMITS - set(ENDS[tag]))
+        if not self.skipped and _is_aside(tag, attrs):
             self._piece(None if tag in BLOCKS or tag in SKIPPED else " ")
-            self.skipping = [tag]
-            return
+            self.skipped = len(self.open)
         if tag in BLOCKS:
             self._piece(None)
         self.tags.append(tag)
@@ -124,15 +133,13 @@ class PageTree(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipping:
-            if tag == self.skipping[0]:
-                self.skipping.pop()
+        if self._closed_off(tag):
             return
-        self._close_last((tag,), frozenset() if tag in BLOCKS else LIMITS)
+        inside = self.skipped and any(self.tags[k] == tag for k in self.open[self.skipped :])
+        self._close_last((tag,), frozenset() if inside or tag in BLOCKS or tag in SKIPPED else LIMITS)
 
     def handle_data(self, data: str) -> None:
-        if not self.skipping:
-            self._piece(data)
+        self._piece(data)
 
     def finish(self) -> None:
         """Ends the page. A comment that never ends hides the rest, as in a browser."""

@@ -25,6 +25,18 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article><p class=notice>A<p>Text</article>", "Text"),
+    ("<article><ul><li class=related>A<li>B</ul><p>C</article>", "B\nC"),
+    ("<article><table><tr class=ad><td>A<tr><td class=ad>B<td>C</table><p>D</article>", "C\nD"),
+    ("<article><div><span class=ad>A</div><p>B</article>", "B"),
+    ("<article><div><textarea>A</div>B</textarea>C</div></article>", "C"),
+    ("<article><form><div>A</form><p>B</article>", "B"),
+])
+def test_skipped_elements_without_end_tags(html, text):
+    assert main_text(html) == text
+
+
 def test_long_page_stays_whole():
     lines = [f"Paragraph {k}, of many." for k in range(20_000)]
     assert main_text("<main>" + "".join(f"<p>{line}</p>" for line in lines) + "</main>") == "\n".join(lines)
