@@ -2,8 +2,8 @@
 
 What can't be article text (menus, headers, footers, forms, adverts, notices, reader comments) is skipped
 while parsing. Each paragraph then passes points for its length and its commas to the elements around it,
-fewer the further out; links count against an element. The best one, with the article that it is part of
-and with siblings that score nearly as well, is the text.
+fewer the further out; links count against an element. The best one, with the article that it is part of,
+with siblings that score nearly as well and with headings and paragraphs beside it, is the text.
 """
 
 from __future__ import annotations
@@ -47,6 +47,9 @@ ASIDE_NAMES = frozenset("header site-header page-header top-bar skip-link".split
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar".split())
 WHOLE_BONUS = 25.0
 SIBLING_SHARE = 0.3
+#: Siblings that hold text themselves: kept if few of their characters are links, and none where they are short.
+OWN_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+LONG_TEXT, LINKED_SHARE = 80, 0.25
 
 
 def _is_aside(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
@@ -198,7 +201,13 @@ def main_text(html: str) -> str:
         if tree.tags[top] in WHOLE:
             best = top
         top = tree.parents[top]
-    kept = [k for k in range(1, count) if tree.parents[k] == tree.parents[best] and score[k] >= SIBLING_SHARE * score[best]] if best else []
+
+    def belongs(k: int) -> bool:
+        if tree.tags[k] in OWN_TEXT and tree.tags[best] not in WHOLE:
+            return chars[k] > 0 and links[k] <= LINKED_SHARE * chars[k] * (chars[k] >= LONG_TEXT)
+        return score[k] >= SIBLING_SHARE * score[best]
+
+    kept = [k for k in range(1, count) if tree.parents[k] == tree.parents[best] and belongs(k)] if best else []
     return "\n".join(text for k in sorted({best, *kept}) for text, _, _ in _blocks(tree, tree.begins[k], tree.ends[k]))
 
 

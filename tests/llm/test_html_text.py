@@ -37,6 +37,12 @@ def test_skipped_elements_without_end_tags(html, text):
     assert main_text(html) == text
 
 
+def test_headings_and_paragraphs_beside_the_best_element():
+    long = "Long text, with commas, that goes on. " * 5
+    page = f"<div><h1>Title</h1><p>Lead</p><p><a href=x>Other page</a></p><div><p>{long}</p><p>{long}</p></div></div>"
+    assert main_text(page) == "\n".join(["Title", "Lead", long.strip(), long.strip()])
+
+
 def test_long_page_stays_whole():
     lines = [f"Paragraph {k}, of many." for k in range(20_000)]
     assert main_text("<main>" + "".join(f"<p>{line}</p>" for line in lines) + "</main>") == "\n".join(lines)
