@@ -1,7 +1,7 @@
 """The main text of web pages, found by scoring the page's tree.
 
 What can't be article text (menus, headers, footers, forms, adverts, notices, reader comments) is skipped
-while parsing. Each paragraph then passes points for its length and its commas to the elements around it,
+while parsing; where only part of a name says so, it is cut unless it holds the article or most text. Each paragraph then passes points for its length and its commas to the elements around it,
 fewer the further out; links count against an element. The best one, with the article that it is part of,
 with siblings that score nearly as well and with headings and paragraphs beside it, is the text.
 """
@@ -9,6 +9,7 @@ with siblings that score nearly as well and with headings and paragraphs beside
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from html.parser import HTMLParser
 
 import numpy as np
@@ -50,6 +51,8 @@ SIBLING_SHARE = 0.3
 #: Siblings that hold text themselves: kept if few of their characters are links, and none where they are short.
 OWN_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 LONG_TEXT, LINKED_SHARE = 80, 0.25
+#: An element with a listed word in part of a name stays if it has this share of the page's text, at a lower score.
+LARGE_SHARE, DOUBTFUL = 0.6, 0.75
 
 
 def _is_aside(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
@@ -61,13 +64,19 @@ def _is_aside(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
             return True
         if name in ("class", "id") and tag not in ("html", "body", "main"):
             names = value.split()
-            if ASIDE_NAMES & set(names) or any(ASIDE_WORDS & set(re.split(r"[^a-z0-9]+", n)) for n in names):
+            if (ASIDE_NAMES | ASIDE_WORDS) & set(names):
                 return True
         if name == "style" and re.search(r"display\s*:\s*none", value):
             return True
     return False
 
 
+def _is_doubtful(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+    """Whether part of a class or id is a listed word, as in ``cookie-notice`` but also in ``no-sidebar``."""
+    return tag not in ("html", "body", "main") and any(
+        ASIDE_WORDS & set(re.split(r"[^a-z0-9]+", (value or "").lower())) for name, value in attributes if name in ("class", "id"))
+
+
 class PageTree(HTMLParser):
     """The kept elements of a page, and its text in page order with the element that each piece is in."""
 
@@ -79,6 +88,7 @@ class PageTree(HTMLParser):
         self.open = [0]
         self.skipped = 0  # the depth of the open element that is skipped, if any
         self.in_link: list[bool] = []
+        self.doubtful: list[int] = []
 
     def _piece(self, piece: str | None) -> None:
         if self.skipped:
@@ -130,6 +140,8 @@ class PageTree(HTMLParser):
         self.begins.append(len(self.pieces))
         self.ends.append(None)
         self.open.append(len(self.tags) - 1)
+        if not self.skipped and _is_doubtful(tag, attrs):
+            self.doubtful.append(len(self.tags) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag not in SKIPPED:
@@ -150,6 +162,27 @@ class PageTree(HTMLParser):
             self.rawdata = ""
         self.close()
         self._close(0)
+        if self.doubtful:
+            self._cut_doubtful()
+
+    def _cut_doubtful(self) -> None:
+        """Cuts doubtful elements, but not those with the page's only article or a large share of its text."""
+        sizes = [len(piece.strip()) * (not linked) if piece else 0 for piece, linked in zip(self.pieces, self.in_link)]
+        upto = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        size = lambda k: upto[self.ends[k]] - upto[self.begins[k]]
+        whole = [k for k, tag in enumerate(self.tags) if tag in WHOLE and size(k)]
+        # An article that is around the element says nothing about it.
+        begins, ends = sorted(self.begins[k] for k in whole), sorted(self.ends[k] for k in whole)
+        kept = []
+        for k in self.doubtful:
+            low, high = self.begins[k], self.ends[k]
+            before, after = bisect_right(ends, low), len(begins) - bisect_left(begins, high)
+            holds = bisect_left(begins, high) - bisect_left(begins, low) > 0
+            if size(k) >= LARGE_SHARE * upto[-1] or holds and not before and not after:
+                kept.append(k)
+            else:
+                self.pieces[low:high] = [None if self.tags[k] in BLOCKS else " "] * (high - low)
+        self.doubtful = kept
 
 
 def _blocks(tree: PageTree, begin: int, end: int) -> list[tuple[str, int, int]]:
@@ -194,6 +227,7 @@ def main_text(html: str) -> str:
         links[tree.parents[k]] += links[k]
     score += [WHOLE_BONUS * (tag in WHOLE) for tag in tree.tags]
     score *= 1 - links / np.maximum(chars, 1)
+    score[tree.doubtful] *= DOUBTFUL
     score[chars == 0] = 0
     best = int(score.argmax())
     top = best
@@ -203,6 +237,8 @@ def main_text(html: str) -> str:
         top = tree.parents[top]
 
     def belongs(k: int) -> bool:
+        if k in tree.doubtful:
+            return k == best
         if tree.tags[k] in OWN_TEXT and tree.tags[best] not in WHOLE:
             return chars[k] > 0 and links[k] <= LINKED_SHARE * chars[k] * (chars[k] >= LONG_TEXT)
         return score[k] >= SIBLING_SHARE * score[best]

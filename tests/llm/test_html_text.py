@@ -37,6 +37,17 @@ def test_skipped_elements_without_end_tags(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("html", [
+    f"<div class='content-sidebar-wrap'>{ARTICLE}<div class='sidebar-primary'><p>Other</div></div>",
+    f"<div class='no-sidebar'>{ARTICLE}</div><div class='related-posts'><article>Other</article></div>",
+    ARTICLE.replace("<article>", "<article class='post comments-open'>"),
+    ARTICLE.replace("article>", "div>").replace("<div>", "<div id=has-banner>", 1) + "<p class='share-bar'>Share</p>",
+    f"<main><div class='menu-open'>{ARTICLE}</div></main><div class='cookie-notice'><p>Cookies</div>",
+])
+def test_wrappers_named_after_what_is_beside_the_article(html):
+    assert main_text(html) == "A & B\nOne, two three four\nFive"
+
+
 def test_headings_and_paragraphs_beside_the_best_element():
     long = "Long text, with commas, that goes on. " * 5
     page = f"<div><h1>Title</h1><p>Lead</p><p><a href=x>Other page</a></p><div><p>{long}</p><p>{long}</p></div></div>"
