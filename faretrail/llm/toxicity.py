@@ -181,15 +181,15 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
 
     presence = Presence(voting)
     count = lambda column: {"votes": np.concatenate([_patterns(has, voter) for has in presence(column)])}
-    votes = with_measures(docs.select("text"), "text", "votes long", count).groupBy("votes").count()
-    unknown = {row.votes: row["count"] for row in votes.toLocalIterator()}
-    mine = np.concatenate([_patterns(has, voter) for has in presence(texts)]) if len(texts) else np.zeros(0, np.int64)
-    patterns = np.array(sorted({*unknown, *mine.tolist()}), np.int64)
+    votes = with_measures(docs.select("doc_id", "text"), "text", "votes long", count).select("doc_id", "votes")
+    label = labels.groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
+    found = votes.join(label, "doc_id", "left").groupBy("votes", F.coalesce(F.col("toxic") + 1, F.lit(0)).alias("label")).count()
+    each = np.array([tuple(row) for row in found.toLocalIterator()], np.int64).reshape(-1, 3)
+    patterns, at = np.unique(each[:, 0], return_inverse=True)
     counts = np.zeros((len(patterns), 3))
-    counts[:, 0] = [unknown.get(p, 0) for p in patterns.tolist()]
+    counts[at, each[:, 1]] = each[:, 2]
+    mine = np.concatenate([_patterns(has, voter) for has in presence(texts)]) if len(texts) else np.zeros(0, np.int64)
     place = np.searchsorted(patterns, mine)
-    np.add.at(counts, (place, 1 + toxic), 1)
-    counts[:, 0] = np.maximum(counts[:, 0] - counts[:, 1:].sum(axis=1), 0)
     bits = (patterns[:, None] >> np.arange(len(LEXICONS) + MINED_VOTERS)) & 1
     target = label_model(bits, counts)[place, 1 + toxic] if len(patterns) else np.zeros(0)
 

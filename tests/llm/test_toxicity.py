@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+import faretrail.llm.toxicity as toxicity
 from faretrail.llm.toxicity import fitted, label_model, scored
 from tests.llm.conftest import made_words
 
@@ -31,6 +32,15 @@ def test_held_out_accuracy_and_odd_rows(spark, documents):
     assert got[900] == got[901] < 0.5
 
 
+def test_all_labels_count_in_the_label_model(spark, documents, monkeypatch):
+    rows, seen = made(300, 2), []
+    monkeypatch.setattr(toxicity, "label_model", lambda votes, counts: seen.append(counts) or label_model(votes, counts))
+    labels = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows[:200])], "doc_id long, toxic int")
+    fitted(documents([text for text, _ in rows]), labels, sample=50)
+    toxic = sum(t for _, t in rows[:200])
+    assert seen[0].sum(axis=0).tolist() == [100, 200 - toxic, toxic]
+
+
 def test_no_documents_or_labels(spark, documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert scored(documents(["a b", None]), fitted(documents([]), none)).count() == 2
