@@ -328,7 +328,7 @@ def stream_fare_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda path, ckpt: streaming.stream_fare_anomalies(_feed_stream(spark, data_dir), path, ckpt,
                                                            available_now=True),
     )
-    return streaming.read_trip_table(spark, out)
+    return streaming.read_fare_anomalies(spark, out)
 
 
 def stream_traffic_per_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +337,7 @@ def stream_traffic_per_window_job(spark: SparkSession, data_dir: str) -> DataFra
         lambda path, ckpt: streaming.stream_traffic_per_window(_feed_stream(spark, data_dir), path, ckpt,
                                                                available_now=True),
     )
-    return _newest(spark, out, "traffic", TRAFFIC_SCHEMA)
+    return _newest(spark, out, "minutes", TRAFFIC_SCHEMA)
 
 
 def stream_location_hour_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -276,14 +276,14 @@ GROUP BY 1
 """
 
 STREAM_TRAFFIC_WATERMARKED_SQL = _WITH + """,
-rows AS (SELECT trip_id, batch_id, epoch_us(ts) AS us FROM parsed WHERE ts IS NOT NULL),
+rows AS (SELECT trip_id, arg_min(batch_id, ingest_time) AS batch_id, arg_min(epoch_us(ts), ingest_time) AS us
+         FROM parsed WHERE ts IS NOT NULL GROUP BY trip_id),
 batches AS (SELECT batch_id, max(us) AS batch_max FROM rows GROUP BY batch_id),
 marks AS (SELECT batch_id,
                  max(batch_max) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                    - 120000000 AS mark
           FROM batches),
-firsts AS (SELECT trip_id, min(batch_id) AS batch_id, arg_min(us, batch_id) AS us FROM rows GROUP BY trip_id),
-kept AS (SELECT f.trip_id, f.us - f.us % 60000000 AS w FROM firsts f JOIN marks m USING (batch_id)
+kept AS (SELECT f.trip_id, f.us - f.us % 60000000 AS w FROM rows f JOIN marks m USING (batch_id)
          WHERE m.mark IS NULL OR f.us - f.us % 60000000 + 60000000 > m.mark)
 SELECT make_timestamp(w) AS window_start, count(*)::BIGINT AS trips FROM kept
 WHERE w + 60000000 <= (SELECT max(us) - 120000000 FROM rows)

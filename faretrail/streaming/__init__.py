@@ -2,12 +2,13 @@
 
 from faretrail.streaming.ingest import (
     ingest_trip_stream,
-    newly_valid_trips,
+    read_fare_anomalies,
     read_trip_table,
     stream_fare_anomalies,
     stream_to_parquet,
     trip_state_stream,
 )
+from faretrail.streaming.ledger import TripLedger
 from faretrail.streaming.live import (
     stream_headline,
     stream_location_hour_rollup,

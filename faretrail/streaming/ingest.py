@@ -6,23 +6,21 @@ checkpoint neither loses nor repeats rows, and batch readers of the folder
 see only committed files.
 
 The clean trip table and the anomaly table must hold each trip's earliest
-valid delivery even when redeliveries differ. They are fed by a per-trip
-streaming aggregation (``trip_state_stream``), whose state in the state
-store keeps, for every trip id, the fields of its earliest valid delivery
-so far. Each micro-batch appends the trips that became valid in it, as one
-folder ``epoch=N`` per micro-batch; a replayed micro-batch rewrites its own
-folder from the same state, so replays neither lose nor repeat rows.
+valid delivery, in whatever order the deliveries come. They are fed by a
+per-trip streaming aggregation (``trip_state_stream``), whose state in the
+state store keeps the fields of that delivery. Each micro-batch appends the
+trips that it made valid and those that it corrects; see ``ledger``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faretrail.operators.trips import FIELDS, parse_feed
-from faretrail.schemas import TRIP_COLUMNS, TRIPS
-from faretrail.sources.feed import load_table
+from faretrail.schemas import TRIP_COLUMNS
+from faretrail.streaming.ledger import TripLedger
 
 RAW_TRIGGER = "5 seconds"
 
@@ -36,44 +34,46 @@ def _trigger(writer, trigger: str | None, available_now: bool):
 
 
 def trip_state_stream(feed_stream: DataFrame) -> DataFrame:
-    """Per trip id: fields of its earliest valid delivery, earliest arrival, and when it was seen.
+    """The trips that a micro-batch adds or alters, with their fields as of that batch.
 
-    ``current_timestamp()`` is the micro-batch time (fixed per batch and
-    restored on replay). ``seen_at`` is the latest batch that touched the
-    trip, ``valid_since`` the first batch in which it had a valid delivery;
-    the two are equal exactly when the trip became valid in this batch.
+    A trip has the fields of its earliest valid delivery, the ``batch_id`` of that delivery, its ``arrival``,
+    and ``first_time`` and ``last_time``, the least and greatest event time that any delivery named. ``change``
+    is ``new`` when all valid deliveries came in this micro-batch, and ``corrected`` when an earlier delivery
+    than the known ones came in it. Other repeats are left out.
+
+    ``current_timestamp()`` is the time of the micro-batch, fixed within it and restored on replay. It serves as
+    the batch's name and is only compared for equality, so a clock that steps back does no harm.
     """
     parsed = parse_feed(feed_stream).withColumn("batch_time", F.current_timestamp())
     valid = F.col("timestamp").isNotNull()
-    valid_at = F.when(valid, F.col("ingest_time"))
-    batch_time = F.col("batch_time")
-    return parsed.groupBy("trip_id").agg(
-        *[F.min_by(c, valid_at).alias(c) for c in FIELDS],
+    valid_at, valid_in = F.when(valid, F.col("ingest_time")), F.when(valid, F.col("batch_time"))
+    trips = parsed.groupBy("trip_id").agg(
+        *[F.min_by(c, valid_at).alias(c) for c in [*FIELDS, "batch_id"]],
         F.min("ingest_time").alias("arrival"),
-        F.min(F.when(valid, batch_time)).alias("valid_since"),
-        F.max(batch_time).alias("seen_at"),
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+        F.min(valid_in).alias("valid_first"),
+        F.max(valid_in).alias("valid_last"),
+        F.min_by("batch_time", valid_at).alias("fields_from"),
+        F.min_by("batch_time", "ingest_time").alias("arrival_from"),
+    )
+    now = F.current_timestamp()
+    change = (
+        F.when((F.col("valid_first") == now) & (F.col("valid_last") == now), "new")
+        .when((F.col("fields_from") == now) | (F.col("arrival_from") == now), "corrected")
+    )
+    return (
+        trips.withColumn("change", change).where(valid & F.col("change").isNotNull())
+        .select("trip_id", *FIELDS, "batch_id", "arrival", "first_time", "last_time", "change")
     )
 
 
-def newly_valid_trips(touched: DataFrame) -> DataFrame:
-    """Trips of one micro-batch of ``trip_state_stream`` that became valid in that batch.
-
-    Feed batches arrive in delivery order, so a trip's earliest valid
-    delivery is in the first micro-batch that holds a valid delivery of it;
-    later deliveries leave its fields unchanged and it is not appended again.
-    """
-    first_valid = F.col("timestamp").isNotNull() & (F.col("valid_since") == F.col("seen_at"))
-    return touched.where(first_valid).select(*TRIP_COLUMNS)
-
-
-def _append_per_epoch(table_path: str, keep):
-    def sink(touched: DataFrame, epoch: int) -> None:
-        keep(newly_valid_trips(touched)).write.mode("overwrite").parquet(f"{table_path}/epoch={epoch}")
-
-    return sink
+def _start_trip_sink(feed_stream, table_path, keep, checkpoint, trigger, available_now) -> StreamingQuery:
+    table = TripLedger(feed_stream.sparkSession, table_path)
 
+    def sink(changed: DataFrame, epoch: int) -> None:
+        table.add(changed.where(keep), epoch)
 
-def _start_trip_sink(feed_stream, sink, checkpoint, trigger, available_now) -> StreamingQuery:
     writer = (
         trip_state_stream(feed_stream)
         .writeStream.outputMode("update")
@@ -90,13 +90,11 @@ def ingest_trip_stream(
     trigger: str | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start appending each valid trip, once, with its earliest valid delivery, to ``table_path``.
+    """Start appending each valid trip, with its earliest valid delivery, to ``table_path``.
 
-    The table has one ``epoch=N`` folder per micro-batch; read it with
-    ``read_trip_table`` for the six trip columns.
+    Read the table with ``read_trip_table``, which gives every trip once.
     """
-    sink = _append_per_epoch(table_path, lambda trips: trips)
-    return _start_trip_sink(feed_stream, sink, checkpoint, trigger, available_now)
+    return _start_trip_sink(feed_stream, table_path, F.lit(True), checkpoint, trigger, available_now)
 
 
 def stream_to_parquet(
@@ -124,15 +122,20 @@ def stream_fare_anomalies(
     trigger: str | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start appending each high-fare trip, once, to an append-only anomaly table.
+    """Start appending each high-fare trip to an append-only anomaly table.
 
-    A trip is judged by the fare of its earliest valid delivery, as in the
-    batch cleaning, so the fare filter applies to the newly valid trips.
+    A trip is judged by the fare of its earliest valid delivery, as in the batch cleaning. Corrected trips are
+    appended whatever their fare, as they may replace a high one; ``read_fare_anomalies`` settles that.
     """
-    sink = _append_per_epoch(table_path, lambda trips: trips.where(F.col("fare") > threshold))
-    return _start_trip_sink(feed_stream, sink, checkpoint, trigger, available_now)
+    keep = (F.col("fare") > threshold) | (F.col("change") == "corrected")
+    return _start_trip_sink(feed_stream, table_path, keep, checkpoint, trigger, available_now)
+
+
+def read_trip_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The six trip columns of a table written by ``ingest_trip_stream``, one row per trip."""
+    return TripLedger(spark, table_path).trips().select(*TRIP_COLUMNS)
 
 
-def read_trip_table(spark, table_path: str) -> DataFrame:
-    """The six trip columns of a table written by ``ingest_trip_stream`` or ``stream_fare_anomalies``."""
-    return load_table(spark, table_path, TRIPS).select(*TRIP_COLUMNS)
+def read_fare_anomalies(spark: SparkSession, table_path: str, threshold: int = 80000) -> DataFrame:
+    """The trips above ``threshold`` of a table written by ``stream_fare_anomalies``, one row per trip."""
+    return read_trip_table(spark, table_path).where(F.col("fare") > threshold)

@@ -1,25 +1,23 @@
-"""Live panels kept current from the trip stream.
-
-Every panel starts from the per-trip streaming aggregation
-(``trip_state_stream``: earliest arrival and the fields of the earliest
-valid delivery, kept in the state store and restored from the checkpoint
-after a restart or a lost executor). Its ``foreachBatch`` sinks see only
-the trips a micro-batch touched:
-
-- totals (per minute, per location and hour) add the trips that became
-  valid in the batch to the previous totals, so a refresh never rescans
-  earlier batches and each trip counts once, with its earliest valid fields;
-- the recent subset merges the touched trips into the previous 1,000 rows,
-  and looks into the history only when a late file moves a trip's arrival.
-
-Each sink writes its tables as one version per micro-batch (see ``state``);
-a replayed batch id rewrites the same version from the same inputs, and
-readers take the newest complete version.
+"""Live panels kept current from the trip stream, late corrections included.
+
+Every panel starts from the per-trip streaming aggregation (``trip_state_stream``), whose ``foreachBatch`` sinks
+see only the trips that a micro-batch adds or corrects:
+
+- totals per minute, and per location and clock hour, add the new trips to the previous totals. Where a late file
+  corrects trips, the buckets between their old and new times are counted again from the trip table;
+- the recent subset merges the changed trips into the previous rows, and reads the newest days of the trip table
+  only when a late file shows that one of its trips arrived earlier.
+
+The trip table (``ledger``) lies beside the panels. Each sink writes its tables as one version per micro-batch (see
+``state``); a replayed batch id rewrites the same version from the same inputs, and readers take the newest complete
+version.
 """
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +34,11 @@ from faretrail.operators.metrics import (
     vehicle_distribution,
 )
 from faretrail.operators.recent import ANOMALY_ROWS, LIVE_ROWS, RECENT_ROWS, latest
+from faretrail.operators.sales import utc_day
 from faretrail.operators.timeseries import TRAFFIC_SECONDS, fill_gaps, mobility_trend
-from faretrail.operators.trips import FIELDS, parse_feed
 from faretrail.schemas import TRIP_COLUMNS, TRIPS
-from faretrail.streaming.ingest import newly_valid_trips, trip_state_stream
+from faretrail.streaming.ingest import trip_state_stream
+from faretrail.streaming.ledger import TripLedger
 from faretrail.streaming.schemas import ROLLUP_SCHEMA
 from faretrail.streaming.state import VersionedTables
 
@@ -47,15 +46,8 @@ RECENT_SCHEMA = T.StructType(TRIPS.fields + [T.StructField("arrival", T.Timestam
 TRAFFIC_SCHEMA = T.StructType(
     [T.StructField("window_start", T.TimestampNTZType()), T.StructField("trips", T.LongType())]
 )
-HOURLY_ROLLUP_SCHEMA = T.StructType(
-    [
-        T.StructField("location", T.StringType()),
-        T.StructField("hour", T.IntegerType()),
-        T.StructField("trips", T.LongType()),
-        T.StructField("total_fare", T.LongType()),
-        T.StructField("max_fare", T.LongType()),
-    ]
-)
+#: Days of arrival read to fill the recent subset again, before all are.
+DAYS_BACK = (1, 7, 49)
 
 
 def _start(df: DataFrame, mode: str, sink: Callable, checkpoint: str, trigger: str | None,
@@ -76,35 +68,59 @@ def _rollup_aggs() -> list:
     ]
 
 
-# Totals merged per micro-batch from the per-trip state
+# Totals per time bucket
+
+
+@dataclass(frozen=True)
+class Totals:
+    """A table of totals per time bucket of ``seconds``, named ``start``, and per further ``keys``."""
+
+    name: str
+    schema: T.StructType
+    start: str
+    seconds: int
+    keys: tuple[str, ...] = ()
+
+    def count(self, trips: DataFrame) -> DataFrame:
+        aggs = _rollup_aggs() if "total_fare" in self.schema.names else [F.count("*").alias("trips")]
+        start = bucket_start("timestamp", self.seconds).alias(self.start)
+        return trips.groupBy(*self.keys, start).agg(*aggs).select(*self.schema.names)
+
+    def next(self, tables: VersionedTables, ledger: TripLedger, changed: DataFrame, epoch: int) -> DataFrame:
+        """The totals after a micro-batch, whose changes are in the ledger already."""
+        previous = tables.read(tables.latest(before=epoch), self.name, self.schema)
+        merged = _merge_sums(previous, self.count(changed.where("change = 'new'")), [*self.keys, self.start])
+        low, high = changed.where("change = 'corrected'").agg(
+            F.min(bucket_start("first_time", self.seconds)), F.max(bucket_start("last_time", self.seconds))).first()
+        if low is None:
+            return merged
+        end = high + datetime.timedelta(seconds=self.seconds)
+        again = ledger.trips(upto=epoch).where((F.col("timestamp") >= F.lit(low)) & (F.col("timestamp") < F.lit(end)))
+        return merged.where(~F.col(self.start).between(F.lit(low), F.lit(high))).unionByName(self.count(again))
+
+
+MINUTES = Totals("minutes", TRAFFIC_SCHEMA, "window_start", TRAFFIC_SECONDS)
+ROLLUP = Totals("rollup", ROLLUP_SCHEMA, "hour_start", HOUR_SECONDS, ("location",))
 
 
-def _merge_totals(
-    feed_stream: DataFrame, root: str, checkpoint: str, name: str, schema: T.StructType,
-    keys: list, trigger: str | None, available_now: bool,
+def by_hour_of_day(rollup: DataFrame) -> DataFrame:
+    """The rollup with the ``hour`` of day of each clock hour, from which the headline is folded."""
+    return rollup.withColumn("hour", hour_of_day("hour_start"))
+
+
+def _keep_totals(
+    feed_stream: DataFrame, root: str, checkpoint: str, totals: Totals, trigger: str | None, available_now: bool,
     derive: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
 ) -> StreamingQuery:
-    """Keep table ``name`` of per-key totals over trips, adding each trip once, when it becomes valid.
+    """Keep one table of totals; ``derive`` builds further tables of the same version from it."""
+    spark = feed_stream.sparkSession
+    tables, ledger = VersionedTables(spark, root), TripLedger(spark, f"{root}/trips")
 
-    ``keys`` are (name, column) pairs over the trip columns. Each micro-batch
-    aggregates its newly valid trips by the keys (partially, before its
-    shuffle) and adds them to the previous version of the table, which holds
-    one row per key and so stays small. ``derive`` builds further tables of
-    the same version from the merged totals.
-    """
-    tables = VersionedTables(feed_stream.sparkSession, root)
-    names = [k for k, _ in keys]
-    with_fare = "total_fare" in schema.names
-
-    def sink(touched: DataFrame, epoch: int) -> None:
-        new = newly_valid_trips(touched)
-        aggs = _rollup_aggs() if with_fare else [F.count("*").alias("trips")]
-        delta = new.groupBy(*[c.alias(k) for k, c in keys]).agg(*aggs)
-        merged = _merge_sums(tables.read(tables.latest(before=epoch), name, schema), delta, names)
-        path = tables.path(epoch, name)
-        merged.write.mode("overwrite").parquet(path)
-        staged = tables.spark.read.schema(schema).parquet(path)
-        tables.write(epoch, derive(staged) if derive else {})
+    def sink(changed: DataFrame, epoch: int) -> None:
+        changed = ledger.add(changed, epoch)
+        path = tables.path(epoch, totals.name)
+        totals.next(tables, ledger, changed, epoch).write.mode("overwrite").parquet(path)
+        tables.write(epoch, derive(spark.read.schema(totals.schema).parquet(path)) if derive else {})
 
     return _start(trip_state_stream(feed_stream), "update", sink, checkpoint, trigger, available_now)
 
@@ -113,9 +129,9 @@ def stream_traffic_per_window(
     feed_stream: DataFrame, root: str, checkpoint: str, seconds: int = TRAFFIC_SECONDS,
     trigger: str | None = None, available_now: bool = False,
 ) -> StreamingQuery:
-    """Per-bucket trip counts over deduplicated trips, late trips included, as table ``traffic``."""
-    keys = [("window_start", bucket_start("timestamp", seconds))]
-    return _merge_totals(feed_stream, root, checkpoint, "traffic", TRAFFIC_SCHEMA, keys, trigger, available_now)
+    """Per-bucket trip counts over deduplicated trips, late trips included, as table ``minutes``."""
+    totals = replace(MINUTES, seconds=seconds)
+    return _keep_totals(feed_stream, root, checkpoint, totals, trigger, available_now)
 
 
 def stream_location_hour_rollup(
@@ -123,65 +139,44 @@ def stream_location_hour_rollup(
     trigger: str | None = None, available_now: bool = False,
 ) -> StreamingQuery:
     """Trips, fare sum and maximum per (location, clock hour), as table ``rollup``."""
-    keys = [("location", F.col("location")), ("hour_start", bucket_start("timestamp", HOUR_SECONDS))]
-    return _merge_totals(feed_stream, root, checkpoint, "rollup", ROLLUP_SCHEMA, keys, trigger, available_now)
+    return _keep_totals(feed_stream, root, checkpoint, ROLLUP, trigger, available_now)
 
 
 def stream_headline(
     feed_stream: DataFrame, root: str, checkpoint: str,
     trigger: str | None = None, available_now: bool = False,
 ) -> StreamingQuery:
-    """The headline record (table ``kpis``) and the firing alert rules (table ``alerts``).
-
-    Both derive from the rollup by (location, hour of day) kept as table
-    ``hourly``, whose size is bounded by locations x 24 whatever the length
-    of the stream.
-    """
-    keys = [("location", F.col("location")), ("hour", hour_of_day("timestamp"))]
-
-    def derive(hourly: DataFrame) -> dict[str, DataFrame]:
-        return {"kpis": kpi_from_rollup(hourly), "alerts": alerts_from_stats(rollup_stats(hourly))}
+    """The headline record (table ``kpis``) and the firing alert rules (table ``alerts``), from the rollup."""
 
-    return _merge_totals(feed_stream, root, checkpoint, "hourly", HOURLY_ROLLUP_SCHEMA, keys, trigger,
-                         available_now, derive)
+    def derive(rollup: DataFrame) -> dict[str, DataFrame]:
+        return {"kpis": kpi_from_rollup(by_hour_of_day(rollup)), "alerts": alerts_from_stats(rollup_stats(rollup))}
 
+    return _keep_totals(feed_stream, root, checkpoint, ROLLUP, trigger, available_now, derive)
 
-# Per-trip state for the recent subset
 
+# The recent subset
 
-def merge_recent(previous: DataFrame, touched: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
-    """The ``n`` latest arrivals among the previous recent table and the touched trips.
-
-    Only the touched trips' own top ``n`` can enter, so the merge handles at
-    most 2n rows whatever the batch size.
-    """
-    candidates = previous.unionByName(latest(touched.select(*RECENT_SCHEMA.names), n))
-    once = candidates.groupBy("trip_id").agg(
-        *[F.min_by(c, "arrival").alias(c) for c in FIELDS],
-        F.min("arrival").alias("arrival"),
-    )
-    return latest(once, n)
 
+def next_recent(
+    tables: VersionedTables, ledger: TripLedger, changed: DataFrame, epoch: int, n: int = RECENT_ROWS
+) -> DataFrame:
+    """The ``n`` latest arrivals after a micro-batch, whose changes are in the ledger already.
 
-def next_recent(tables: VersionedTables, touched: DataFrame, epoch: int, n: int = RECENT_ROWS) -> DataFrame:
-    """The recent table after a batch of touched trips.
-
-    The touched trips are added to a history, one folder per micro-batch. A late
-    file can show that a trip of the recent table arrived earlier than was
-    known; it may then have to leave, and the trip that takes its place was left
-    out before. Only in that case is the history read to find it.
+    Only the changed trips' own top ``n`` can enter, so the merge handles at most 2n rows whatever the batch size.
+    A late file can show that a trip of the table arrived earlier than was known. It may then have to leave for a
+    trip that was left out before; to find that one, the newest days of arrival are read from the ledger.
     """
-    spark, history = tables.spark, f"{tables.root}/history"
-    touched.select(*RECENT_SCHEMA.names).write.mode("overwrite").parquet(f"{history}/epoch={epoch:012d}")
     previous = tables.read(tables.latest(before=epoch), "recent", RECENT_SCHEMA)
-    now = spark.read.schema(RECENT_SCHEMA).parquet(f"{history}/epoch={epoch:012d}")
-    earlier = previous.select("trip_id", F.col("arrival").alias("known")).join(now, "trip_id").where("arrival < known")
-    if earlier.isEmpty():
-        return merge_recent(previous, now, n)
-    schema = T.StructType(RECENT_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
-    seen = spark.read.schema(schema).parquet(history).where(F.col("epoch") <= epoch)
-    newest = seen.groupBy("trip_id").agg(*(F.max_by(c, "epoch").alias(c) for c in RECENT_SCHEMA.names if c != "trip_id"))
-    return latest(newest.select(*RECENT_SCHEMA.names), n)
+    now = changed.select(*RECENT_SCHEMA.names)
+    moved = previous.select("trip_id", F.col("arrival").alias("known")).join(now, "trip_id").where("arrival < known")
+    if moved.isEmpty():
+        return latest(previous.join(now.select("trip_id"), "trip_id", "left_anti").unionByName(latest(now, n)), n)
+    newest = previous.unionByName(now).agg(F.max(utc_day("arrival"))).first()[0]
+    for days in DAYS_BACK:
+        found = latest(ledger.trips(newest - datetime.timedelta(days=days - 1), epoch).select(*RECENT_SCHEMA.names), n)
+        if found.count() == n:
+            return found
+    return latest(ledger.trips(upto=epoch).select(*RECENT_SCHEMA.names), n)
 
 
 def stream_recent_trips(
@@ -189,10 +184,12 @@ def stream_recent_trips(
     trigger: str | None = None, available_now: bool = False,
 ) -> StreamingQuery:
     """The ``n`` most recently arrived trips as table ``recent``, one version per micro-batch."""
-    tables = VersionedTables(feed_stream.sparkSession, root)
+    spark = feed_stream.sparkSession
+    tables, ledger = VersionedTables(spark, root), TripLedger(spark, f"{root}/trips")
 
-    def sink(df: DataFrame, epoch: int) -> None:
-        tables.write(epoch, {"recent": next_recent(tables, df.where(F.col("timestamp").isNotNull()), epoch, n)})
+    def sink(changed: DataFrame, epoch: int) -> None:
+        changed = ledger.add(changed, epoch)
+        tables.write(epoch, {"recent": next_recent(tables, ledger, changed, epoch, n)})
 
     return _start(trip_state_stream(feed_stream), "update", sink, checkpoint, trigger, available_now)
 
@@ -208,27 +205,19 @@ def _merge_sums(previous: DataFrame, delta: DataFrame, keys: list[str]) -> DataF
     return both.groupBy(*keys).agg(*aggs)
 
 
-def panels_step(tables: VersionedTables, batch: DataFrame, epoch: int, recent_rows: int = RECENT_ROWS) -> None:
-    """Merge one batch of touched trips into the panel state and write version ``epoch``.
+def panels_step(
+    tables: VersionedTables, ledger: TripLedger, changed: DataFrame, epoch: int, recent_rows: int = RECENT_ROWS
+) -> None:
+    """Merge one micro-batch of changed trips into the panel state and write version ``epoch``.
 
-    State tables: ``hourly`` (trips, fare sum and maximum by location and
-    hour of day), ``minutes`` (trips per minute) and ``recent``. Trips that
-    became valid in this batch are added to the counts once; the recent
-    table takes every touched trip.
+    State tables: ``rollup`` (trips, fare sum and maximum by location and clock hour), ``minutes`` (trips per
+    minute) and ``recent``.
     """
-    before = tables.latest(before=epoch)
-    batch = batch.where(F.col("timestamp").isNotNull()).persist()
-    new = batch.where(F.col("valid_since") == F.col("seen_at"))
-    hourly = new.groupBy("location", hour_of_day("timestamp").alias("hour")).agg(*_rollup_aggs())
-    minutes = new.groupBy(bucket_start("timestamp", TRAFFIC_SECONDS).alias("window_start")).agg(
-        F.count("*").alias("trips")
-    )
+    changed = ledger.add(changed, epoch)
     tables.write(epoch, {
-        "hourly": _merge_sums(tables.read(before, "hourly", HOURLY_ROLLUP_SCHEMA), hourly, ["location", "hour"]),
-        "minutes": _merge_sums(tables.read(before, "minutes", TRAFFIC_SCHEMA), minutes, ["window_start"]),
-        "recent": next_recent(tables, batch, epoch, recent_rows),
+        **{totals.name: totals.next(tables, ledger, changed, epoch) for totals in (ROLLUP, MINUTES)},
+        "recent": next_recent(tables, ledger, changed, epoch, recent_rows),
     })
-    batch.unpersist()
 
 
 def read_panels(
@@ -237,12 +226,12 @@ def read_panels(
 ) -> dict[str, DataFrame]:
     """Every panel from the newest version of the three state tables; typed and empty before the first one."""
     version = tables.latest()
-    hourly = tables.read(version, "hourly", HOURLY_ROLLUP_SCHEMA)
+    rollup = tables.read(version, "rollup", ROLLUP_SCHEMA)
     recent = tables.read(version, "recent", RECENT_SCHEMA)
     six = recent.select(*TRIP_COLUMNS)
     return {
-        "kpis": kpi_from_rollup(hourly),
-        "alerts": alerts_from_stats(rollup_stats(hourly)),
+        "kpis": kpi_from_rollup(by_hour_of_day(rollup)),
+        "alerts": alerts_from_stats(rollup_stats(rollup)),
         "traffic": fill_gaps(tables.read(version, "minutes", TRAFFIC_SCHEMA), TRAFFIC_SECONDS),
         "revenue_by_location": revenue_labels(six),
         "vehicles": vehicle_distribution(six),
@@ -257,13 +246,13 @@ def stream_trip_panels(
     trigger: str | None = None, available_now: bool = False,
 ) -> StreamingQuery:
     """Keep the state behind every dashboard panel current; ``read_panels`` derives the panels from it."""
-    tables = VersionedTables(feed_stream.sparkSession, root)
+    spark = feed_stream.sparkSession
+    tables, ledger = VersionedTables(spark, root), TripLedger(spark, f"{root}/trips")
     return _start(
         trip_state_stream(feed_stream),
         "update",
-        lambda df, epoch: panels_step(tables, df, epoch),
+        lambda df, epoch: panels_step(tables, ledger, df, epoch),
         checkpoint,
         trigger,
         available_now,
     )
-

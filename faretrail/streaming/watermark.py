@@ -4,8 +4,10 @@ The feed arrives in delivery batches (``batch_id``, ascending). The
 watermark starts before all data; after each delivery batch it becomes the
 greatest event time seen so far minus the delay, and it never falls. A trip
 is dropped when its minute ends at or before the watermark in force when
-its delivery batch starts; only the first valid delivery of a trip counts.
-A minute is emitted, once, as soon as it ends at or before the watermark.
+its delivery batch starts. Only the first valid delivery of a trip counts;
+the state store remembers every trip, so a repeat is ignored however late
+it comes. A minute is emitted, once, as soon as it ends at or before the
+watermark.
 
 A live feed brings one delivery batch per micro-batch, but a micro-batch
 may also hold many delivery batches (after a pause, or when a backlog is
@@ -16,12 +18,8 @@ single-task window (see ``operators.scan``). State carried between
 micro-batches, as versioned tables:
 
 - ``clock``: the watermark after the last micro-batch;
-- ``open``: counts of minutes that have not closed yet;
-- ``seen``: trips counted in open minutes, so that their repeats are ignored.
+- ``open``: counts of minutes that have not closed yet.
 
-Closed minutes leave ``open``, and trips of closed minutes leave ``seen``:
-any later delivery of them is late anyway. State is therefore bounded by
-the minutes within the delay of the newest event, not by the stream length.
 Emitted minutes are appended as one folder per micro-batch, rewritten if the
 batch id is replayed.
 """
@@ -35,7 +33,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faretrail.functions import epoch_micros_ntz
 from faretrail.operators.scan import exclusive_running_max
-from faretrail.operators.trips import parse_feed
+from faretrail.sources.feed import load_table
+from faretrail.streaming.ingest import trip_state_stream
 from faretrail.streaming.state import VersionedTables
 
 DELAY_SECONDS = 120
@@ -45,9 +44,6 @@ CLOCK_SCHEMA = T.StructType([T.StructField("watermark", T.LongType())])
 OPEN_SCHEMA = T.StructType(
     [T.StructField("window_us", T.LongType()), T.StructField("trips", T.LongType())]
 )
-SEEN_SCHEMA = T.StructType(
-    [T.StructField("trip_id", T.StringType()), T.StructField("window_us", T.LongType())]
-)
 EMITTED_SCHEMA = T.StructType(
     [T.StructField("window_start", T.TimestampNTZType()), T.StructField("trips", T.LongType())]
 )
@@ -57,17 +53,15 @@ def _to_ntz(micros: str) -> F.Column:
     return F.timestamp_add("MICROSECOND", F.col(micros), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
 
 
-def event_rows(batch: DataFrame) -> DataFrame:
-    """The valid deliveries of a micro-batch, with event times as microseconds of UTC."""
-    valid = parse_feed(batch).where(F.col("timestamp").isNotNull())
-    return valid.select("trip_id", "batch_id", epoch_micros_ntz("timestamp").alias("event_us"))
+def event_rows(changed: DataFrame) -> DataFrame:
+    """The new trips of a micro-batch, with event times as microseconds of UTC."""
+    return changed.where("change = 'new'").select("trip_id", "batch_id", epoch_micros_ntz("timestamp").alias("event_us"))
 
 
 def watermark_step(
     rows: DataFrame,
     clock: DataFrame,
     open_counts: DataFrame,
-    seen: DataFrame,
     delay_seconds: int = DELAY_SECONDS,
     window_seconds: int = WINDOW_SECONDS,
 ) -> dict[str, DataFrame]:
@@ -84,14 +78,9 @@ def watermark_step(
         .select("batch_id", F.greatest(F.col("prior_max") - delay, w0).alias("mark"))
     )
 
-    # First valid delivery of each trip not already counted, then the lateness test.
-    firsts = rows.groupBy("trip_id").agg(
-        F.min("batch_id").alias("batch_id"), F.min_by("event_us", "batch_id").alias("event_us")
-    )
-    fresh = firsts.join(seen.select("trip_id"), "trip_id", "left_anti")
     window_us = F.col("event_us") - F.pmod(F.col("event_us"), F.lit(width))
     kept = (
-        fresh.join(in_force, "batch_id")
+        rows.join(in_force, "batch_id")
         .withColumn("window_us", window_us)
         .where(F.col("mark").isNull() | (F.col("window_us") + width > F.col("mark")))
         .select("trip_id", "window_us")
@@ -109,8 +98,7 @@ def watermark_step(
     closed = F.coalesce(F.col("window_us") + width <= w1, F.lit(False))
     emitted = counts.where(closed).select(_to_ntz("window_us").alias("window_start"), "trips")
     still_open = counts.where(~closed)
-    new_seen = seen.unionByName(kept).where(~closed)
-    return {"emitted": emitted, "clock": end_row, "open": still_open, "seen": new_seen}
+    return {"emitted": emitted, "clock": end_row, "open": still_open}
 
 
 def stream_traffic_watermarked(
@@ -132,14 +120,13 @@ def stream_traffic_watermarked(
             rows,
             state.read(before, "clock", CLOCK_SCHEMA),
             state.read(before, "open", OPEN_SCHEMA),
-            state.read(before, "seen", SEEN_SCHEMA),
             delay_seconds,
         )
         out["emitted"].write.mode("overwrite").parquet(f"{root}/emitted/epoch={epoch:012d}")
         state.write(epoch, {k: v for k, v in out.items() if k != "emitted"})
         rows.unpersist()
 
-    writer = feed_stream.writeStream.outputMode("append").foreachBatch(sink).option(
+    writer = trip_state_stream(feed_stream).writeStream.outputMode("update").foreachBatch(sink).option(
         "checkpointLocation", checkpoint
     )
     if available_now:
@@ -151,6 +138,4 @@ def stream_traffic_watermarked(
 
 def read_emitted(spark, root: str) -> DataFrame:
     """All minutes emitted so far by the watermarked counter at ``root``."""
-    from faretrail.sources.feed import load_table
-
     return load_table(spark, f"{root}/emitted", EMITTED_SCHEMA).select("window_start", "trips")

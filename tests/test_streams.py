@@ -8,6 +8,8 @@ each time, as after a stop or a lost driver.
 from __future__ import annotations
 
 import datetime as dt
+import os
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,9 +17,11 @@ import pytest
 
 from faretrail import operators as ops
 from faretrail import streaming
-from faretrail.schemas import TRIP_FEED
+from faretrail.schemas import TRIP_FEED, TRIPS
 from faretrail.sources.feed import load_table, read_feed_stream
 from faretrail.sources.rows import from_rows
+from faretrail.streaming.live import RECENT_SCHEMA, TRAFFIC_SCHEMA, read_panels
+from faretrail.streaming.schemas import KPI_SCHEMA, ROLLUP_SCHEMA
 from tests.helpers import diff, same_rows
 
 UTC = dt.timezone.utc
@@ -100,7 +104,7 @@ def test_anomaly_stream_appends_each_trip_once(spark, folders):
     for i, part in enumerate((FIRST, SECOND, THIRD)):
         write_feed_file(feed, f"part-{i}", part)
         run_to_end(streaming.stream_fare_anomalies(read_feed_stream(spark, feed), out, ckpt, available_now=True))
-    got = sorted((r.trip_id, r.fare) for r in streaming.read_trip_table(spark, out).collect())
+    got = sorted((r.trip_id, r.fare) for r in streaming.read_fare_anomalies(spark, out).collect())
     assert got == [("a1", 90000), ("b1", 85000), ("b3", 81000)]
 
 
@@ -150,7 +154,7 @@ def test_anomaly_stream_judges_the_earliest_valid_delivery(spark, folders):
     write_feed_file(feed, "part-0", CONFLICTING_FIRST)
     write_feed_file(feed, "part-1", CONFLICTING_SECOND)
     run_to_end(streaming.stream_fare_anomalies(read_feed_stream(spark, feed), out, ckpt, available_now=True))
-    assert [(r.trip_id, r.fare) for r in streaming.read_trip_table(spark, out).collect()] == [("d3", 90500)]
+    assert [(r.trip_id, r.fare) for r in streaming.read_fare_anomalies(spark, out).collect()] == [("d3", 90500)]
 
 
 @pytest.mark.parametrize("fmt", ["json", "csv"])
@@ -188,3 +192,87 @@ def test_raw_copy_keeps_every_row(spark, folders):
 def test_unknown_feed_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError):
         read_feed_stream(spark, str(tmp_path), fmt="avro")
+
+
+# Files out of order: the later file holds the earlier deliveries. e1 was in fact cheap and elsewhere, e2 an hour
+# earlier, e3 had been unreadable before it was delivered again; e4 comes only once.
+LATE_FIRST = [
+    row("e1", "95000", "2025-03-01T08:10:00", 100, 6),
+    row("e2", "88000", "2025-03-01T09:10:00", 101, 6),
+    row("e3", "300", "2025-03-01T08:12:00", 102, 6),
+    row("e4", "400", "2025-03-01T08:13:00", 103, 6),
+]
+LATE_SECOND = [
+    row("e1", "50", "2025-03-01T08:11:00", 40, 5, location="Quay"),
+    row("e2", "90000", "2025-03-01T08:10:30", 41, 5),
+    row("e3", "garbled", "garbled", 42, 5),
+]
+LATE_THIRD = [row("e1", "99000", "2025-03-01T08:09:00", 10, 4, location="Dock"), row("e5", "60", "2025-03-01T08:13:30", 104, 7)]
+
+
+def totals_of(spark, root, name, schema):
+    tables = streaming.VersionedTables(spark, root)
+    return tables.read(tables.latest(), name, schema)
+
+
+LIVE = {
+    "trips": (streaming.ingest_trip_stream, streaming.read_trip_table, ops.clean_trips),
+    "anomalies": (streaming.stream_fare_anomalies, streaming.read_fare_anomalies,
+                  lambda feed: ops.fare_anomalies(ops.clean_trips(feed))),
+    "minutes": (streaming.stream_traffic_per_window, lambda s, out: totals_of(s, out, "minutes", TRAFFIC_SCHEMA),
+                lambda feed: ops.traffic_per_window(ops.clean_trips(feed), fill=False)),
+    "rollup": (streaming.stream_location_hour_rollup, lambda s, out: totals_of(s, out, "rollup", ROLLUP_SCHEMA),
+               lambda feed: ops.location_hour_rollup(ops.clean_trips(feed))),
+    "headline": (streaming.stream_headline, lambda s, out: totals_of(s, out, "kpis", KPI_SCHEMA),
+                 lambda feed: ops.kpi_summary(ops.clean_trips(feed))),
+    "recent": (partial(streaming.stream_recent_trips, n=3),
+               lambda s, out: totals_of(s, out, "recent", RECENT_SCHEMA).select(*TRIPS.names),
+               lambda feed: ops.recent_trips(feed, n=3)),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LIVE))
+def test_live_tables_take_corrections_from_late_files(spark, folders, name):
+    start, read, batch = LIVE[name]
+    feed, out, ckpt = folders
+    seen = []
+    for i, part in enumerate((LATE_FIRST, LATE_SECOND, LATE_THIRD)):
+        write_feed_file(feed, f"part-{i}", part)
+        seen += part
+        run_to_end(start(read_feed_stream(spark, feed), out, ckpt, available_now=True))
+        got, expected = read(spark, out).collect(), batch(from_rows(spark, seen, TRIP_FEED)).collect()
+        assert same_rows(got, expected), (i, diff(got, expected))
+
+
+def test_a_micro_batch_that_runs_again_changes_nothing(spark, folders):
+    """The last commit is taken from the checkpoint's log, as if the run had broken off before it."""
+    feed, out, ckpt = folders
+    for i, part in enumerate((LATE_FIRST, LATE_SECOND)):
+        write_feed_file(feed, f"part-{i}", part)
+        run_to_end(streaming.stream_trip_panels(read_feed_stream(spark, feed), out, ckpt, available_now=True))
+    before = {name: frame.collect() for name, frame in read_panels(streaming.VersionedTables(spark, out)).items()}
+    for name in ("1", ".1.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+    run_to_end(streaming.stream_trip_panels(read_feed_stream(spark, feed), out, ckpt, available_now=True))
+    for name, frame in read_panels(streaming.VersionedTables(spark, out)).items():
+        assert same_rows(frame.collect(), before[name]), name
+    trips = ops.clean_trips(from_rows(spark, LATE_FIRST + LATE_SECOND, TRIP_FEED))
+    assert same_rows(before["kpis"], ops.kpi_summary(trips).collect())
+
+
+def test_minutes_closed_by_the_watermark_ignore_repeats(spark, folders):
+    """A trip of a closed minute is delivered again with a newer time; files read singly or together agree."""
+    feed, out, ckpt = folders
+    parts = [
+        [row("w1", "10", "2025-03-01T08:00:10", 0, 1)],
+        [row("w2", "10", "2025-03-01T08:10:10", 600, 2)],
+        [row("w1", "10", "2025-03-01T08:10:20", 610, 3)],
+        [row("w3", "10", "2025-03-01T08:20:10", 1200, 4)],
+    ]
+    for i, part in enumerate(parts):
+        write_feed_file(feed, f"part-{i}", part)
+    for files in (1, 4):
+        stream = read_feed_stream(spark, feed, max_files_per_trigger=files)
+        run_to_end(streaming.stream_traffic_watermarked(stream, f"{out}{files}", f"{ckpt}{files}", available_now=True))
+        got = {r.window_start.strftime("%H:%M"): r.trips for r in streaming.read_emitted(spark, f"{out}{files}").collect()}
+        assert got == {"08:00": 1, "08:10": 1}
