@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from faretrail import operators as ops
 from faretrail import streaming
 from faretrail.operators.fleet import vehicle_utilisation
+from faretrail.operators.forecast import demand_forecast, hourly_demand, next_week
 from faretrail.operators.labels import label_dictionary
 from faretrail.operators.sales import bought_together
 from faretrail.plans import dashboard as dash
 from faretrail.plans import publish
-from faretrail.session import run_folder
+from faretrail.session import run_folder, saved
 from faretrail.sources import (
     export_trips_csv,
     load_category_values,
@@ -267,6 +268,13 @@ def ingest_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.read_sales(spark, f"{run}/sales")
 
 
+def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the forecast for the week after the data; returns that for its last week, beside what came."""
+    demand = saved(hourly_demand(_trips(spark, data_dir)), "hourly_demand")
+    next_week(demand).write.parquet(f"{run_folder(spark, 'demand_forecast')}/next_week")
+    return demand_forecast(demand)
+
+
 def label_dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_dictionary(_trips(spark, data_dir), _shop(spark, data_dir)[1])
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faretrail.operators.sales import TOP_PRODUCTS, category_revenue, dated_sales, top_products
+from faretrail.session import saved
 from faretrail.sources.feed import load_table
+from faretrail.sources.files import sized_files
 from faretrail.sources.serving import read_serving_csv, write_serving_csv
 
 CATEGORY_REVENUE_SCHEMA = T.StructType(
@@ -17,12 +19,11 @@ TOP_PRODUCTS_SCHEMA = T.StructType(
     [T.StructField("product", T.StringType()), T.StructField("total_quantity", T.LongType())]
 )
 
+LINE_KEY = ["order_id", "line_no"]
 SALES_COLUMNS = (
     "order_id", "line_no", "order_date", "order_time", "channel", "product_id", "product_name", "category",
     "quantity", "unit_price", "amount",
 )
-# Tasks, and so files, that the rows of one order date are spread over.
-FILES_PER_DATE = 4
 
 
 def publish_category_revenue(lines: DataFrame, products: DataFrame, path: str) -> None:
@@ -52,26 +53,31 @@ def read_top_products(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_sales(lines: DataFrame, products: DataFrame, sales_path: str, quarantine_path: str) -> None:
-    """Add exported order lines to the sales table, one folder per order date, and the rejected ones to the quarantine.
+    """Add exported order lines to the sales table, or the rejected ones to the quarantine; both are divided by date.
 
-    Lines that either table already has are left out, so the same export can
-    be run again, also after a run that broke off between the two tables.
+    Lines that are there already are left out, so the same export can be run again, also after a run that broke off.
+    Of both tables only the dates of the export are read. A line that was rejected and has become valid, say because
+    its product was added, goes into the sales table; from then on ``read_quarantine`` no longer gives it.
     """
-    spark, key = lines.sparkSession, ["order_id", "line_no"]
-    judged = dated_sales(lines, products)
-    tables = (
-        (judged.where("reason IS NULL").drop("reason"), sales_path, ["order_date"]),
-        (judged.where("reason IS NOT NULL").select(*lines.columns, "reason"), quarantine_path, []),
-    )
-    for rows, path, parts in tables:
-        known = load_table(spark, path, rows.schema).select(*key)
-        new = rows.join(known, key, "left_anti").select(rows.columns)
-        if parts:
-            new = new.repartition(*parts, F.pmod("order_id", F.lit(FILES_PER_DATE)))
-        new.write.mode("append").partitionBy(*parts).parquet(path)
+    judged = saved(dated_sales(lines, products), "judged_lines")
+    dates = F.col("order_date").isin([row.order_date for row in judged.select("order_date").distinct().collect()])
+    rejected = judged.where("reason IS NOT NULL").select(*lines.columns, "order_date", "reason")
+    sold = load_table(lines.sparkSession, sales_path, judged.drop("reason").schema).where(dates).select(*LINE_KEY)
+    held = load_table(lines.sparkSession, quarantine_path, rejected.schema).where(dates).select(*LINE_KEY)
+    for rows, path, known in (
+        (judged.where("reason IS NULL").drop("reason"), sales_path, sold),
+        (rejected, quarantine_path, sold.union(held)),
+    ):
+        new = saved(rows.join(known, LINE_KEY, "left_anti").select(rows.columns), "new_lines")
+        sized_files(new, ["order_date"]).write.mode("append").partitionBy("order_date").parquet(path)
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
     """The sales table in the order of its columns."""
     sales = spark.read.parquet(path)
     return sales.select(*SALES_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, path: str, sales_path: str) -> DataFrame:
+    """Rejected lines with their reasons, without those that the sales table has by now."""
+    return spark.read.parquet(path).join(read_sales(spark, sales_path).select(*LINE_KEY), LINE_KEY, "left_anti")

@@ -17,7 +17,9 @@ def sized_files(df: DataFrame, parts: list[str], rows: int = ROWS_PER_FILE) -> D
     names = [f"_part_{i}" for i in range(len(parts))]
     sizes = df.groupBy(*(F.col(part).alias(name) for part, name in zip(parts, names))).agg(
         F.ceil(F.count("*") / rows).cast("int").alias("_files"))
-    sizes = df.sparkSession.createDataFrame(sizes.toArrow(), sizes.schema)
+    found = sizes.toArrow()
+    tasks = max(sum(found.column("_files").to_pylist()), 1)
+    sizes = df.sparkSession.createDataFrame(found, sizes.schema)
     same = [F.col(part).eqNullSafe(F.col(name)) for part, name in zip(parts, names)]
     spread = F.pmod(F.xxhash64(*df.columns), F.col("_files"))
-    return df.join(sizes, same).withColumn("_file", spread).repartition(*parts, "_file").select(df.columns)
+    return df.join(sizes, same).withColumn("_file", spread).repartition(tasks, *parts, "_file").select(df.columns)

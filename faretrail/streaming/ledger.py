@@ -21,6 +21,7 @@ from faretrail.operators.sales import utc_day
 from faretrail.schemas import TRIPS
 from faretrail.sources.feed import load_table
 from faretrail.sources.files import sized_files
+from faretrail.streaming.state import file_system
 
 PARTS = ["change", "arrived", "epoch"]
 STORED = T.StructType(TRIPS.fields + [
@@ -54,8 +55,17 @@ class TripLedger:
         writer = sized_files(rows, PARTS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*PARTS).parquet(self.path)
         rows.unpersist()
+        fs, done, _ = file_system(self.spark, f"{self.path}/_complete/{epoch}")
+        fs.create(done).close()
         return self.changes().where(F.col("epoch") == epoch)
 
+    def last_complete(self) -> int | None:
+        """The newest micro-batch that is wholly written; one that is still being written is not."""
+        fs, folder, _ = file_system(self.spark, f"{self.path}/_complete")
+        if not fs.exists(folder):
+            return None
+        return max((int(name) for status in fs.listStatus(folder) if (name := status.getPath().getName()).isdigit()), default=None)
+
     def changes(self) -> DataFrame:
         """Everything appended so far."""
         return load_table(self.spark, self.path, STORED)

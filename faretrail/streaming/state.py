@@ -32,7 +32,8 @@ _COMPLETE = "_complete"
 KEPT_VERSIONS = 5
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, the path as its type, and the gateway to further ones."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
@@ -54,7 +55,7 @@ class VersionedTables:
 
     def versions(self) -> Iterator[int]:
         """Complete versions, newest first; each is checked only when it is asked for."""
-        fs, root, jvm = _fs(self.spark, self.root)
+        fs, root, jvm = file_system(self.spark, self.root)
         if not fs.exists(root):
             return
         names = (status.getPath().getName() for status in fs.listStatus(root))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from faretrail import jobs
-from faretrail.plans.publish import ingest_sales, read_sales
+from faretrail.plans.publish import ingest_sales, read_quarantine, read_sales
 from faretrail.sources import load_order_lines, load_products
 
 
@@ -24,6 +24,27 @@ def test_second_run_adds_nothing_and_every_line_is_in_one_table(spark, sf001, tm
     assert reasons == {"unknown_product", "missing_quantity", "missing_price"}
 
 
+def test_a_line_whose_product_appears_later_moves_to_the_sales_table(spark, tmp_path):
+    """The second run reads and writes only the date of its line; the file of the other date is made unreadable."""
+    line = "SELECT {0} AS order_id, 1 AS line_no, TIMESTAMP '2025-03-0{0} 10:00:00' AS order_time, 'web' AS channel, {0} AS product_id, 2 AS quantity, 1.5D AS unit_price"
+    lines = spark.sql(" UNION ALL ".join(line.format(i) for i in (1, 2)))
+    products = spark.sql("SELECT 1 AS product_id, 'Pen' AS product_name, 'Desk' AS category")
+    later = products.union(spark.sql("SELECT 2, 'Cup', 'Kitchen'"))
+    sales, quarantine = str(tmp_path / "sales"), str(tmp_path / "quarantine")
+    ingest_sales(lines, products, sales, quarantine)
+    assert [r.order_id for r in read_quarantine(spark, quarantine, sales).collect()] == [2]
+    other = next((tmp_path / "sales" / "order_date=2025-03-01").glob("*.parquet"))
+    whole = other.read_bytes()
+    other.write_bytes(b"unreadable")
+    next((tmp_path / "sales" / "order_date=2025-03-01").glob(".*.crc")).unlink()
+    ingest_sales(lines.where("order_id = 2"), later, sales, quarantine)
+    other.write_bytes(whole)
+    assert read_quarantine(spark, quarantine, sales).collect() == []
+    assert sorted(r.order_id for r in read_sales(spark, sales).collect()) == [1, 2]
+    ingest_sales(lines, products, sales, quarantine)
+    assert read_quarantine(spark, quarantine, sales).collect() == [] and read_sales(spark, sales).count() == 2
+
+
 def test_missing_shop_table_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         jobs.publish_category_revenue_job(spark, str(tmp_path))
