@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrail.llm import quality
+from faretrail.llm.centroids import clustered
 from faretrail.llm.decontamination import benchmark_overlap
 from faretrail.llm.html_text import with_main_text
+from faretrail.llm.lexical_search import ranked
 from faretrail.llm.near_duplicates import near_duplicates
 from faretrail.llm.pieces import decoded, encoded
 from faretrail.llm.repeats import without_repeats
 from faretrail.llm.secrets import KINDS, secret_spans, span_list
 from faretrail.llm.sharding import in_shards
+from faretrail.llm.simhash import simhash_components
 from faretrail.llm.toxicity import fitted, scored
 
 
@@ -91,3 +94,18 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occurred before."""
     return without_repeats(table(spark, data_dir, "documents")).drop("kept")
+
+
+def ranked_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def vector_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding with its cluster and how far it lies from its centroid."""
+    return clustered(table(spark, data_dir, "embeddings"))
+
+
+def simhash_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and the least id of those that similar fingerprints link to it."""
+    return simhash_components(table(spark, data_dir, "documents"))
