@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,16 @@ ROWS_AT_ONCE = 2000
 Columns = dict[str, "np.ndarray | pa.Array"]
 
 
+def packed(columns: list[str]) -> Column:
+    """The given columns as one, ``_others``, so that none has the name of a column that is computed beside them."""
+    return (F.struct(*(f"`{c}`" for c in columns)) if columns else F.lit(0)).alias("_others")
+
+
+def unpacked(columns: list[str], *beside: str) -> list[Column]:
+    """The given columns out of ``_others``, but for those that were left ``beside`` it."""
+    return [F.col(f"`{c}`" if c in beside else f"_others.`{c}`").alias(c) for c in columns]
+
+
 def with_measures(df: DataFrame, column: str, ddl: str, measure: Callable[[pa.Array], Columns]) -> DataFrame:
     """``df`` with the columns of ``ddl`` that ``measure`` derives from each batch of one column.
 

@@ -11,7 +11,7 @@ from faretrail.llm.decontamination import benchmark_overlap
 from faretrail.llm.html_text import with_main_text
 from faretrail.llm.lexical_search import ranked
 from faretrail.llm.near_duplicates import near_duplicates
-from faretrail.llm.pieces import decoded, encoded
+from faretrail.llm.pieces import encoded
 from faretrail.llm.repeats import without_repeats
 from faretrail.llm.secrets import KINDS, secret_spans, span_list
 from faretrail.llm.sharding import in_shards
@@ -26,7 +26,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition and tokenizer measures of every document, and whether the quality rules keep it."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return quality.judged(quality.measured(docs).drop("text")).drop("lang")
+    found = quality.judged(quality.measured(docs).drop("text"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*first, *(c for c in found.columns if c not in (*first, "lang")))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +51,10 @@ def secret_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secret_spans(docs, F.col("source"), F.concat_ws("/", "source", "lang"), keep_text=False)
     base = F.filter("secrets", lambda s: s["kind"] < 3)
     count = lambda keep: F.size(F.filter("secrets", keep)).cast("long")
-    counts = [count(lambda s, k=k: s["kind"] == k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    *counts, opaque = [count(lambda s, k=k: s["kind"] == k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.select(
         "doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"),
-        count(lambda s: s["live"]).alias("n_live"))
+        opaque, count(lambda s: s["live"]).alias("n_live"))
 
 
 SHARDS = 24
@@ -76,10 +78,8 @@ def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as pieces, its next best segmentations, and whether decoding gives its text again."""
-    docs = encoded(table(spark, data_dir, "documents").select("doc_id", "text"))
-    return decoded(docs).select(
-        "doc_id", F.size("ids").cast("long").alias("n_ids"), "cost", "ids", "alternatives",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+    docs = encoded(table(spark, data_dir, "documents").select("doc_id", "text"), verify=True)
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "cost", "ids", "alternatives", "exact")
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A text is a lattice of pieces; each piece costs the logarithm of its rank in the vocabulary, a byte of an
 unknown character a fixed price. No piece goes on after a space that follows another character, so the
-lattice falls apart where words begin, and each distinct word of a slice is segmented once: a forward
+lattice falls apart where words begin, and each distinct word is segmented once for many texts: a forward
 Viterbi pass scores all its nodes, and these scores are the exact heuristic of an A* search from its end,
 which thus yields segmentations from the best on without visiting others. The n best of a text differ from
 its best one in the few words whose second choice costs least.
@@ -25,6 +25,7 @@ from faretrail.llm.text import EXACT, RangeHash, text_slices
 from faretrail.llm.vocabulary import PIECES, load_vocabulary, vocabulary_file
 
 N_BEST = 4
+KEPT_IDS, KEPT_CHOICES = 1 << 20, 20_000
 ALTERNATIVES = "array<struct<cost: double, edits: array<struct<at: int, dropped: int, ids: array<int>>>>>"
 _EDIT = pa.struct([("at", pa.int32()), ("dropped", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _ALTERNATIVES = pa.list_(pa.struct([("cost", pa.float64()), ("edits", pa.list_(_EDIT))]))
@@ -210,101 +211,152 @@ def _spelt(words: Lattice, arcs: np.ndarray, vocabulary: Pieces) -> tuple[np.nda
     return ids, counts
 
 
+class WordStore:
+    """Segmentations of the words met so far, at most about ``KEPT_IDS`` ids and ``KEPT_CHOICES`` lists of next best ones."""
+
+    def __init__(self, vocabulary: Pieces, n: int) -> None:
+        self.vocabulary, self.n = vocabulary, n
+        self._clear()
+
+    def _clear(self) -> None:
+        self._hashes, self._place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.first = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.cost, self.gap = np.zeros(0), np.zeros(0)
+        self.choices: dict[int, list[tuple[float, list[int]]]] = {}
+
+    def places(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where the store holds each of the given words; words that it lacks are segmented and added."""
+        if len(self.ids) > KEPT_IDS:
+            self._clear()
+        if len(self.choices) > KEPT_CHOICES:
+            self.choices = {}
+        hashes, first, word = np.unique(RangeHash(EXACT[data])(starts, ends), return_index=True, return_inverse=True)
+        at = np.searchsorted(self._hashes, hashes)
+        new = np.append(self._hashes, np.uint64(0))[at] != hashes
+        new |= at == len(self._hashes)
+        if new.any():
+            words = self._lattice(data, starts[first[new]], ends[first[new]])
+            arcs, n_arcs, gap = best_paths(words)
+            ids, per_arc = _spelt(words, arcs, self.vocabulary)
+            self._hashes = np.insert(self._hashes, at[new], hashes[new])
+            self._place = np.insert(self._place, at[new], len(self.cost) + np.arange(new.sum()))
+            self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(per_arc)[np.cumsum(n_arcs) - 1]])
+            self.ids = np.concatenate([self.ids, ids])
+            self.cost = np.concatenate([self.cost, words.forward[words.first[1:] - 1]])
+            self.gap = np.concatenate([self.gap, gap])
+        return self._place[np.searchsorted(self._hashes, hashes)][word]
+
+    def _lattice(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Lattice:
+        bounds = np.concatenate([[0], np.cumsum(ends - starts)])
+        return lattice(data[np.repeat(starts - bounds[:-1], ends - starts) + np.arange(bounds[-1])], bounds, self.vocabulary)
+
+    def find_choices(self, places: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Adds to ``choices`` the n best segmentations, as (extra cost, ids), of words that the store holds."""
+        places, first = np.unique(places, return_index=True)
+        lacking = np.array([place not in self.choices for place in places.tolist()], bool)
+        if not lacking.any():
+            return
+        words = self._lattice(data, starts[first[lacking]], ends[first[lacking]])
+        arcs, n_arcs, _ = best_paths(words)
+        arc_ends = np.cumsum(n_arcs)
+        found = [n_best(words, w, self.n, arcs[end - size : end].tolist())
+                 for w, (end, size) in enumerate(zip(arc_ends.tolist(), n_arcs.tolist()))]
+        ids, counts = _spelt(words, np.array([arc for paths in found for _, path in paths for arc in path]), self.vocabulary)
+        ends = iter(np.cumsum(counts)[np.cumsum([len(path) for paths in found for _, path in paths]) - 1].tolist())
+        ids, low = ids.tolist(), 0
+        for place, paths in zip(places[lacking].tolist(), found):
+            self.choices[place] = []
+            for (extra, _), high in zip(paths, ends):
+                self.choices[place].append((extra, ids[low:high]))
+                low = high
+
+
+@lru_cache(maxsize=1)
+def word_store(path: str, n: int) -> WordStore:
+    return WordStore(load_pieces(path), n)
+
+
 def segmented(texts: pa.Array, path: str, n: int) -> Columns:
     """The ids of each text's best segmentation, its cost, and the next best ones as edits of it."""
-    vocabulary = load_pieces(path)
+    store = word_store(path, n)
     large = lambda s: pa.scalar(s, pa.large_string())
     spaced = pc.binary_join_element_wise(large(""), pc.fill_null(texts.cast(pa.large_string()), ""), large(" "))
     all_ids, lengths, all_costs, others = [], [], [], []
-    for part in text_slices(spaced, 1 << 20):
+    for part in text_slices(spaced):
         space = part.data == 0x20
         begins = space & np.concatenate([[True], ~space[:-1]])
         begins[part.bounds[:-1]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(part.data))
         rows = np.searchsorted(part.bounds, starts, "right") - 1
-        _, first, word = np.unique(RangeHash(EXACT[part.data])(starts, ends), return_index=True, return_inverse=True)
-        sizes = (ends - starts)[first]
-        bounds = np.concatenate([[0], np.cumsum(sizes)])
-        words = lattice(part.data[np.repeat(starts[first] - bounds[:-1], sizes) + np.arange(bounds[-1])], bounds, vocabulary)
-        arcs, n_arcs, gap = best_paths(words)
-        ids, per_arc = _spelt(words, arcs, vocabulary)
-        arc_ends = np.cumsum(n_arcs)
-        id_ends = np.concatenate([[0], np.cumsum(per_arc)])[arc_ends]
-        n_ids = np.diff(id_ends, prepend=0)
+        word = store.places(part.data, starts, ends)
 
-        count = n_ids[word]
+        count = np.diff(store.first)[word]
         place = np.cumsum(count) - count
-        all_ids.append(ids[np.repeat((id_ends - n_ids)[word] - place, count) + np.arange(count.sum())])
+        all_ids.append(store.ids[np.repeat(store.first[word] - place, count) + np.arange(count.sum())])
         lengths.append(np.bincount(rows, count, part.rows).astype(np.int64))
-        cost = words.forward[words.first[1:] - 1][word]
-        all_costs.append(np.bincount(rows, cost, part.rows))
-
-        paths: dict[int, list[tuple[float, list[int]]]] = {}
-
-        def choices(w: int) -> list[tuple[float, list[int]]]:
-            if w not in paths:
-                best = arcs[arc_ends[w] - n_arcs[w] : arc_ends[w]].tolist()
-                found = n_best(words, w, n, best)
-                ids, counts = _spelt(words, np.array([arc for _, p in found for arc in p]), vocabulary)
-                ends = np.cumsum(counts)[np.cumsum([len(p) for _, p in found]) - 1].tolist()
-                ids = ids.tolist()
-                paths[w] = [(extra, ids[low:high]) for (extra, _), low, high in zip(found, [0, *ends], ends)]
-            return paths[w]
-
-        row_first = np.searchsorted(rows, np.arange(part.rows + 1))
-        gaps = gap[word]
-        for row in range(part.rows):
-            low, high = int(row_first[row]), int(row_first[row + 1])
-            close = np.arange(low, high)
-            if high - low > n - 1:
-                close = low + np.argpartition(gaps[low:high], n - 2)[: n - 1] if n > 1 else close[:0]
+        costs = np.bincount(rows, store.cost[word], part.rows)
+        all_costs.append(costs)
+
+        # The n best of a text differ only in the n - 1 words whose second choice costs least.
+        gaps = store.gap[word]
+        edges = np.searchsorted(rows, np.arange(part.rows + 1)).tolist()
+        close = [np.sort(low + (np.argpartition(gaps[low:high], n - 2)[: n - 1] if high - low >= n else np.arange(high - low)))
+                 if n > 1 else np.arange(0) for low, high in zip(edges, edges[1:])]
+        chosen = np.concatenate(close)
+        store.find_choices(word[chosen], part.data, starts[chosen], ends[chosen])
+        for low, near, base in zip(edges, close, costs.tolist()):
             ranked: list[tuple[float, list[dict]]] = [(0.0, [])]
-            for k in sorted(close.tolist()):
-                w, at = int(word[k]), int(place[k] - place[low])
+            for w, at, dropped in zip(word[near].tolist(), (place[near] - place[low]).tolist(), count[near].tolist()):
                 ranked = sorted((
-                    (total + extra, edits if not c else [*edits, {"at": at, "dropped": int(n_ids[w]), "ids": new}])
-                    for total, edits in ranked for c, (extra, new) in enumerate(choices(w))), key=lambda x: x[0])[:n]
-            base = float(all_costs[-1][row])
+                    (total + extra, edits if not c else [*edits, {"at": at, "dropped": dropped, "ids": new}])
+                    for total, edits in ranked for c, (extra, new) in enumerate(store.choices[w])), key=lambda x: x[0])[:n]
             others.append([{"cost": base + extra, "edits": edits} for extra, edits in ranked if edits])
     offsets = np.concatenate([[0], np.cumsum(np.concatenate(lengths))]).astype(np.int32)
     return {"ids": pa.ListArray.from_arrays(offsets, np.concatenate(all_ids)), "cost": np.concatenate(all_costs),
             "alternatives": pa.array(others, _ALTERNATIVES)}
 
 
-def encoded(docs: DataFrame, n: int = N_BEST, text: str = "text", vocabularies: str | None = None) -> DataFrame:
+def texts_of(ids: pa.Array, vocabulary: Pieces) -> pa.Array:
+    """The texts that lists of ids spell; null or no ids make an empty one."""
+    data = np.frombuffer(b"".join(vocabulary.raw), np.uint8)
+    sizes = np.array([len(x) for x in vocabulary.raw])
+    starts = np.cumsum(sizes) - sizes
+    texts = []
+    for first in range(0, len(ids), 64):  # bounds the memory for a batch of long texts
+        some = ids.slice(first, 64)
+        tokens = some.flatten().to_numpy()
+        n = sizes[tokens]
+        letters = data[np.repeat(starts[tokens] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+        length = pc.fill_null(pc.list_value_length(some), 0).to_numpy()
+        ends = np.concatenate([[0], np.cumsum(n)])[np.cumsum(length)]
+        inside = np.ones(len(letters), bool)
+        inside[np.concatenate([[0], ends[:-1]])[length > 0]] = False  # the space before each text
+        offsets = np.concatenate([[0], np.cumsum(inside)])[np.concatenate([[0], ends])].astype(np.int32)
+        texts.append(pa.StringArray.from_buffers(len(some), pa.py_buffer(offsets), pa.py_buffer(letters[inside])))
+    return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
+
+
+def encoded(docs: DataFrame, n: int = N_BEST, text: str = "text", vocabularies: str | None = None, verify: bool = False) -> DataFrame:
     """``docs`` with ``ids``, ``cost`` and ``alternatives``.
 
     ``ids`` is the cheapest segmentation; ``alternatives`` are the ``n - 1`` next ones in order of cost, each
     as edits: at position ``at`` of ``ids``, ``dropped`` ids give way to others. A text begins with a space
-    of its own, as the vocabulary expects, so an empty or null text has the id of a single space. Columns of
-    these names are replaced.
+    of its own, as the vocabulary expects, so an empty or null text has the id of a single space. With ``verify``
+    there is also ``exact``, whether the ids decode to the text. Columns of these names are replaced.
     """
     path = vocabulary_file(vocabularies, PIECES)
-    return with_measures(docs, text, f"ids array<int>, cost double, alternatives {ALTERNATIVES}", lambda texts: segmented(texts, path, n))
+
+    def measure(texts: pa.Array) -> Columns:
+        found = segmented(texts, path, n)
+        if verify:
+            found["exact"] = pc.equal(texts_of(found["ids"], load_pieces(path)), pc.fill_null(texts, ""))
+        return found
+
+    return with_measures(docs, text, f"ids array<int>, cost double, alternatives {ALTERNATIVES}{', exact boolean' * verify}", measure)
 
 
 def decoded(rows: DataFrame, ids: str = "ids", vocabularies: str | None = None) -> DataFrame:
     """``rows`` with ``decoded``, exactly the text that ``ids`` came from; null or no ids make an empty one."""
     path = vocabulary_file(vocabularies, PIECES)
-
-    def measure(column: pa.Array) -> Columns:
-        raw = load_pieces(path).raw
-        data = np.frombuffer(b"".join(raw), np.uint8)
-        sizes = np.array([len(x) for x in raw])
-        starts = np.cumsum(sizes) - sizes
-        texts = []
-        for first in range(0, len(column), 512):  # bounds the memory for a batch of long texts
-            some = column.slice(first, 512)
-            tokens = some.flatten().to_numpy()
-            n = sizes[tokens]
-            letters = data[np.repeat(starts[tokens] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-            length = pc.fill_null(pc.list_value_length(some), 0).to_numpy()
-            ends = np.concatenate([[0], np.cumsum(n)])[np.cumsum(length)]
-            inside = np.ones(len(letters), bool)
-            inside[np.concatenate([[0], ends[:-1]])[length > 0]] = False  # the space before each text
-            offsets = np.concatenate([[0], np.cumsum(inside)])[np.concatenate([[0], ends])].astype(np.int32)
-            texts.append(pa.StringArray.from_buffers(len(some), pa.py_buffer(offsets), pa.py_buffer(letters[inside])))
-        return {"decoded": pa.concat_arrays(texts) if texts else pa.array([], pa.string())}
-
-    return with_measures(rows, ids, "decoded string", measure)
+    return with_measures(rows, ids, "decoded string", lambda column: {"decoded": texts_of(column, load_pieces(path))})

@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from faretrail.llm.frames import Columns, joined, with_measures
+from faretrail.llm.frames import Columns, joined, packed, unpacked, with_measures
 from faretrail.llm.text import (
     EXACT, RangeHash, TextSlice, Words, byte_class, covered, repeated, spans, text_slices, windows, words,
 )
@@ -116,7 +117,7 @@ def sent_if_small(table: DataFrame) -> DataFrame:
 
 
 def judged(measures: DataFrame, language: str = "lang") -> DataFrame:
-    """Adds ``base_failed``, ``in_band`` and ``kept`` to measured documents.
+    """Adds ``base_failed``, ``kept`` and ``in_band`` to measured documents, in place of columns of these names.
 
     ``base_failed``: under 20 words, or over 30% of the words in repeated windows. ``in_band``: the
     tokenizer measures lie in the bands around the median of all texts of that language; entropy grows
@@ -124,8 +125,10 @@ def judged(measures: DataFrame, language: str = "lang") -> DataFrame:
     tokens measure less exactly, so the least characters per token are lower for them.
     Rows without a language form a group of their own.
     """
+    columns = [c for c in measures.columns if c.lower() not in ("base_failed", "kept", "in_band")]
+    own = [language, *StructType.fromDDL(MEASURES).names]
     table = saved(
-        measures.withColumns({
+        measures.select(*own, packed([c for c in columns if c not in own])).withColumns({
             "base_failed": (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
             "_length": F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))),
             "_group": F.coalesce(language, F.lit("")),
@@ -148,5 +151,5 @@ def judged(measures: DataFrame, language: str = "lang") -> DataFrame:
         .join(entropy, ["_group", "_length"], "left")
         .withColumn("in_band", F.coalesce(in_band, F.lit(False)))
         .withColumn("kept", ~F.col("base_failed") & F.col("in_band"))
-        .select(*measures.columns, "base_failed", "in_band", "kept")
+        .select(*unpacked(columns, *own), "base_failed", "kept", "in_band")
     )

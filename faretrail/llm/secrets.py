@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.llm.frames import Columns, strings, with_measures
+from faretrail.llm.frames import Columns, packed, strings, unpacked, with_measures
+from faretrail.session import saved
 
 #: In the order in which spans that start at the same place are listed.
 KINDS = ("assign", "access", "hex", "opaque")
@@ -26,7 +27,6 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
 )
-from faretrail.session import saved
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+")
@@ -77,8 +77,10 @@ def secret_spans(docs: DataFrame, owner: Column, repository: Column, text: str =
         return {"secrets": pa.array([[dict(zip(names, x)) for x in candidates(t)] for t in strings(texts)], kind)}
 
     columns = [c for c in docs.columns if c.lower() != "secrets" and (keep_text or c != text)]
-    scanned = with_measures(docs.withColumns({"_owner": owner, "_repository": repository}), text, f"secrets array<{SPAN}>", measure)
-    scanned = saved(scanned.select(*columns, "_owner", "_repository", "secrets", F.monotonically_increasing_id().alias("_row")), "secrets")
+    docs = docs.select(text, owner.alias("_owner"), repository.alias("_repository"), packed([c for c in columns if c != text]))
+    scanned = with_measures(docs, text, f"secrets array<{SPAN}>", measure).withColumn("_row", F.monotonically_increasing_id())
+    scanned = saved(scanned if keep_text else scanned.drop(text), "secrets")
+    columns = unpacked(columns, text)
     each = scanned.select("_row", "_owner", "_repository", F.explode("secrets").alias("span"))
     spread = each.groupBy(F.col("span.hash").alias("hash")).agg(
         F.countDistinct("_owner").alias("owners"), F.countDistinct("_repository").alias("repositories"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faretrail.llm.frames import packed, unpacked
 from faretrail.session import saved
 
 #: Ranges that a shard is made of, at least, and the most bytes of a range on average.
@@ -58,7 +59,7 @@ def in_shards(rows: DataFrame, shards: int, key: Column, id: Column, size: Colum
     """
     columns = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
     lowest = lambda c: F.coalesce(c.cast("long"), F.lit(_LOWEST))
-    rows = rows.withColumns({"_key": lowest(key), "_id": lowest(id), "_size": F.coalesce(size.cast("long"), F.lit(0))})
+    rows = rows.select(lowest(key).alias("_key"), lowest(id).alias("_id"), F.coalesce(size.cast("long"), F.lit(0)).alias("_size"), packed(columns))
     total = rows.agg(F.sum("_size")).first()[0] or 1
     ranges = max(shards * RANGES_PER_SHARD, total // RANGE_BYTES)
     bytes_per_sample = total / (ranges * SAMPLES_PER_RANGE)
@@ -88,10 +89,10 @@ def in_shards(rows: DataFrame, shards: int, key: Column, id: Column, size: Colum
     }).join(offsets, "_range")
     whole = F.col("_group") <= WHOLE_GROUP * total / shards
     middle = F.col("_bytes") + F.when(whole, F.col("_group_end") - F.col("_group") / 2).otherwise(F.col("_end") - F.col("_size") / 2)
-    line = saved(line.select(*columns, F.least(F.floor(middle * shards / total), F.lit(shards - 1)).cast("int").alias("shard"),
+    line = saved(line.select("_others", F.least(F.floor(middle * shards / total), F.lit(shards - 1)).cast("int").alias("shard"),
                              (F.col("_n") + F.col("_place") - 1).alias("_place")), "shards")
     first = line.groupBy("shard").agg(F.min("_place").alias("_first"))
-    return line.join(F.broadcast(first), "shard").select(*columns, "shard", (F.col("_place") - F.col("_first")).alias("slot"))
+    return line.join(F.broadcast(first), "shard").select(*unpacked(columns), "shard", (F.col("_place") - F.col("_first")).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -1,8 +1,8 @@
 """Vectorised word handling over Arrow text columns, shared by the text operators.
 
-Texts stay in Arrow's UTF-8 buffer. A prefix sum of randomised byte values, each times a power of an
-odd base, gives the 64-bit hash of any byte range in constant time, so words, lines and windows of
-words are hashed without creating Python strings. Memory is bounded by ``SLICE_BYTES`` of text, or by
+Texts stay in Arrow's UTF-8 buffer. Prefix sums of randomised byte values, each times a power of a random
+base, give the hash of any byte range in constant time, so words, lines and windows of words are hashed
+without creating Python strings. Memory is bounded by ``SLICE_BYTES`` of text, or by
 one document where that is longer.
 """
 
@@ -19,8 +19,11 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 256 << 10
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+#: Hashes are polynomials over the whole numbers modulo this prime, one for each half of a value. Two unlike ranges
+#: have equal ones only by chance, which no pattern in a text can raise as it can modulo a power of two.
+_PRIME = (1 << 31) - 1
+_HALF = np.uint64(_PRIME)
+_BASES = (1_203_517_969, 851_740_213)
 
 
 def _byte_values(fold_case: bool) -> np.ndarray:
@@ -46,23 +49,27 @@ SPACED_WORD = byte_class(b" \t\n\x0b\x0c\r", complement=True)
 LETTER_WORD = byte_class(bytes(b for b in range(128) if not chr(b).isalnum()), complement=True)
 
 
+def _less(x: np.ndarray) -> np.ndarray:
+    """A smaller number with the same remainder: below 2^34 for any, below 2^31 + 2^k for one below 2^(31 + k)."""
+    return (x & _HALF) + (x >> np.uint64(31))
+
+
 class _Powers:
-    """Powers of the base and of its inverse, extended as longer ranges come."""
+    """Powers of a base and of its inverse, extended as longer ranges come."""
 
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
+    def __init__(self, base: int) -> None:
+        self._steps = [base, pow(base, -1, _PRIME)]
+        self._tables = [np.ones(1, np.uint64) for _ in self._steps]
 
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) <= n:
-            size = max(2 * n, 1 << 16)
-            self.up, self.down = (
-                np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(size, x, np.uint64))])
-                for x in (_BASE, _INVERSE)
-            )
-        return self.up, self.down
+    def upto(self, n: int) -> list[np.ndarray]:
+        while len(self._tables[0]) <= n:
+            size = len(self._tables[0])
+            self._tables = [np.concatenate([table, table * np.uint64(pow(step, size, _PRIME)) % _HALF])
+                            for step, table in zip(self._steps, self._tables)]
+        return self._tables
 
 
-_POWERS = _Powers()
+_POWERS = [_Powers(base) for base in _BASES]
 
 
 def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -80,12 +87,17 @@ class RangeHash:
     """Hashes of ranges of a sequence of 64-bit values; equal ranges have equal hashes."""
 
     def __init__(self, values: np.ndarray) -> None:
-        up, self._down = _POWERS.upto(len(values))
-        self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * up[: len(values)], out=self._sums[1:])
+        self._sums, self._down = [], []
+        for shift, powers in zip((0, 33), _POWERS):
+            up, down = powers.upto(len(values))
+            sums = np.zeros(len(values) + 1, np.uint64)
+            np.cumsum(_less((values >> np.uint64(shift) & _HALF) * up[: len(values)]), out=sums[1:])
+            self._sums.append(sums)
+            self._down.append(down)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mixed((self._sums[ends] - self._sums[starts]) * self._down[starts])
+        low, high = (_less(_less(sums[ends] - sums[starts])) * down[starts] % _HALF for sums, down in zip(self._sums, self._down))
+        return mixed(low | high << np.uint64(31))
 
 
 class TextSlice(NamedTuple):

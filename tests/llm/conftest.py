@@ -15,6 +15,14 @@ def made_words(seed: int, n: int) -> list[str]:
     return ["".join(pick.choices(SYLLABLES, k=pick.randint(1, 4))) for _ in range(n)]
 
 
+def twins() -> list[str]:
+    """Two unlike words of 1,024 letters, made up so that hashes modulo a power of two can't tell them apart."""
+    one, other = "a", "b"
+    while len(one) < 1024:
+        one, other = one + other, other + one
+    return [one, other]
+
+
 @pytest.fixture
 def documents(spark):
     def make(texts, **extra):

@@ -26,6 +26,16 @@ def test_stages_return_the_columns_of_documents(spark, documents, tmp_path):
         assert stage(spark, docs, str(tmp_path)).schema.simpleString() == docs.schema.simpleString(), name
 
 
+def test_further_columns_come_through_whatever_their_names(spark, documents, tmp_path):
+    spark.createDataFrame([(1, "a b")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    names = ["kept", "n_words", "items", "hits", "_row", "secrets", "_others", "component_id"]
+    docs = documents([" ".join(made_words(k, 150)) for k in range(5)], **{name: f"own {name}" for name in names})
+    wanted = sorted(docs.collect())
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert sorted(docs.collect()) == wanted, name
+
+
 def test_documents_of_similarity_above_80_percent_are_near_duplicates(spark, documents):
     words = made_words(7, 200)
     near = [*words[:180], *made_words(8, 20)]  # 176 of 216 shingles: 0.815

@@ -8,7 +8,7 @@ import re
 import pytest
 
 import faretrail.llm.decontamination as deco
-from tests.llm.conftest import made_words
+from tests.llm.conftest import made_words, twins
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -37,7 +37,7 @@ def brute(texts, items):
 def test_hits_equal_a_full_search(spark, documents, monkeypatch, block_bytes):
     monkeypatch.setattr(deco, "BLOCK_BYTES", block_bytes)
     items = [(k, " ".join(made_words(k, 25))) for k in range(12)]
-    items += [(12, "Só três palavras"), (13, ""), (14, None), (None, "no name here"), (15, items[3][1]), (15, items[3][1]), (16, "ka " * 30)]
+    items += [(12, "Só três palavras"), (13, ""), (14, None), (None, "no name here"), (15, items[3][1]), (15, items[3][1]), (16, "ka " * 30), (17, twins()[0])]
     pick = random.Random(5)
     texts = [None, "", "...", "ka", "SÓ-TRÊS, palavras! NO name, here", "ka " * 12]
     for k in range(40):
@@ -46,7 +46,7 @@ def test_hits_equal_a_full_search(spark, documents, monkeypatch, block_bytes):
         low = pick.randrange(16)
         words[20:20] = source[low : low + pick.randint(7, 14)]
         texts.append(" ".join(words).title())
-    texts += [" ".join(items[5][1].split()[:9]), items[5][1] + "\n" + items[6][1]]
+    texts += [" ".join(items[5][1].split()[:9]), items[5][1] + "\n" + items[6][1], *twins(), "ka " * 4_000]
     got = deco.benchmark_overlap(documents(texts, items="clash"), spark.createDataFrame(items, "item_id long, text string"))
     rows = [(r.n_words, r.hits, r["items"]) for r in got.orderBy("doc_id").collect()]
     assert rows == brute(texts, items)

@@ -6,7 +6,7 @@ import random
 import re
 
 import faretrail.llm.near_duplicates as nd
-from tests.llm.conftest import made_words
+from tests.llm.conftest import made_words, twins
 
 
 def brute(rows, percent=85):
@@ -38,7 +38,7 @@ def edited(words, seed, edits):
     return " ".join(out)
 
 
-ODD = [None, "", "  \n ", "one", "One", "two three four", "a b c d e", "A  B\tc d\ne", "é É à", "é é à"]
+ODD = [None, "", "  \n ", "one", "One", "two three four", "a b c d e", "A  B\tc d\ne", "é É à", "é é à", *twins()]
 
 
 def test_components_equal_all_pairs(documents, monkeypatch):

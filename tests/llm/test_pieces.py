@@ -8,7 +8,7 @@ import pytest
 
 from faretrail.llm.pieces import decoded, encoded, load_pieces
 from faretrail.llm.vocabulary import PIECES, vocabulary_file
-from tests.llm.conftest import made_words
+from tests.llm.conftest import made_words, twins
 
 SHORT = ["hello", "the cat", "a  b", "", "é▁x", "日本\n", " x", "thing on", "   ", "on on", "\x00\t", "🙂 ok"]
 
@@ -52,7 +52,7 @@ def test_round_trip(documents):
     pick = random.Random(1)
     letters = "ab é日🙂▁\n\t\x00 <0x41></s>"
     texts = [None, *SHORT, *("".join(pick.choices(letters, k=pick.randrange(60))) for _ in range(300))]
-    texts += [" ".join(made_words(1, 20_000)), "x" * 70_000, " " * 500]
+    texts += [" ".join(made_words(1, 20_000)), "x" * 70_000, " " * 500, " ".join(twins())]
     got = {r.doc_id: r.decoded for r in decoded(encoded(documents(texts))).collect()}
     assert got == {i: text or "" for i, text in enumerate(texts)}
 

@@ -6,7 +6,7 @@ import re
 from collections import Counter
 
 from faretrail.llm.quality import judged, measured
-from tests.llm.conftest import made_words
+from tests.llm.conftest import made_words, twins
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -25,7 +25,7 @@ def counts(text):
 
 TEXTS = [
     None, "", " \n\t", "é", "a b\n\na b\na b \n c|d", "x " * 50, "line one\r\nline one\r\n", "日本語 の 文\n日本語 の 文",
-    " ".join(made_words(1, 30) * 2), "\n".join(made_words(2, 5000)), "## ** <b> " * 9, "one word   two",
+    " ".join(made_words(1, 30) * 2), "\n".join(made_words(2, 5000)), "## ** <b> " * 9, "\n".join(twins()), "one word   two",
 ]
 
 

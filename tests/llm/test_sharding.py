@@ -15,8 +15,9 @@ import faretrail.llm.sharding as sharding
 def test_shards(spark, n, hot):
     pick = random.Random(n + hot)
     rows = [(i, 5 if i < hot else pick.randrange(n // 2), pick.randint(8, 4000)) for i in range(n)] + ([(None, None, None)] * 2 if n > 3 else [])
-    table = spark.createDataFrame(rows, "id long, key long, size long").withColumn("slot", F.lit("clash"))
+    table = spark.createDataFrame(rows, "id long, key long, size long").withColumns({"slot": F.lit("clash"), "_key": F.lit("own")})
     got = sharding.in_shards(table, 7, F.col("key"), F.col("id"), F.col("size")).collect()
+    assert {r._key for r in got} <= {"own"}
     assert Counter((r.id, r.key, r["size"]) for r in got) == Counter(rows)
     slots, sums, homes = defaultdict(list), Counter(), defaultdict(set)
     for r in got:
