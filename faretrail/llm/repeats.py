@@ -11,7 +11,7 @@ many documents that its edges are too many to sort in one task, their strings pa
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ LENGTH, ANCHOR = 100, 32
 SORTED_AT_ONCE = 1 << 19
 #: Different stretches of one anchor, each under 170 bytes, that are still sorted together.
 SORTED_KINDS = 2000
+#: Anchors taken as frequent, after a look at one document in ``LOOK``, and the parts that each of their stretches is dealt in.
+FREQUENT, LOOK, PARTS = 1000, 64, 64
 
 STRETCH = "anchor long, stretch long, doc long, low int, high int, repeat boolean"
 _NAMES = ["anchor", "stretch", "doc", "low", "high", "repeat"]
@@ -78,11 +80,16 @@ def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array((low - base).astype(np.int32)), pa.array((high - base).astype(np.int32)), pa.array(again)], names=_NAMES)
 
 
-def settled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats, and the first of each kind of stretch whose anchor has several kinds (``repeat`` is false).
+def settled(frequent: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds repeats, and the first of each kind of stretch whose anchor has several kinds (``repeat`` is false).
 
-    Rows come sorted by anchor, stretch and place, so one row has to be remembered, however many there are.
+    Rows come sorted by anchor, stretch and place, so one row has to be remembered, however many there are. An
+    anchor of ``frequent`` may have more kinds in other tasks, so the first of each of its kinds is always given.
     """
+    return lambda batches: _settled(batches, frequent)
+
+
+def _settled(batches: Iterable[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     last: pa.RecordBatch | None = None  # the first stretch of its kind, whose anchor may go on
     pending = False  # whether that anchor had another kind before
     for batch in batches:
@@ -94,7 +101,7 @@ def settled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = ~(same_anchor & np.concatenate([[False], kind[1:] == kind[:-1]]))
         firsts = np.flatnonzero(first)
         follows = anchor[firsts[1:]] == anchor[firsts[:-1]]
-        several = np.concatenate([[pending], follows]) | np.concatenate([follows, [False]])
+        several = np.concatenate([[pending], follows]) | np.concatenate([follows, [False]]) | np.isin(anchor[firsts], frequent)
         keep = ~first
         keep[firsts[:-1]] = several[:-1]
         keep |= known
@@ -237,21 +244,56 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=names)
 
 
+def _frequent_anchors(docs: DataFrame) -> list[int]:
+    """The most frequent anchors in some of the documents; all that hold a notable share of all stretches are there."""
+    some = docs.where(F.pmod(F.xxhash64("doc"), F.lit(LOOK)) == 0).mapInArrow(stretches, STRETCH)
+    counts = some.groupBy("anchor").count().where("count > 1").orderBy(F.col("count").desc(), "anchor").limit(FREQUENT)
+    return [row.anchor for row in counts.collect()]
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``place``, which tells rows with the same id apart and rises with the id; null where that is null."""
+    rows = docs.withColumn("row", F.monotonically_increasing_id()).repartitionByRange("doc", "row").sortWithinPartitions("doc", "row")
+    place = F.monotonically_increasing_id()
+    return saved(rows.withColumn("place", F.when(F.col("doc").isNotNull(), place)).drop("row"), "numbered_texts")
+
+
 def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document the bytes that stay when every repeated string of ``LENGTH`` bytes is removed.
 
     A string repeats if it also begins earlier: in a document with a smaller id, or further left in the
     same one. Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs), ``kept_sha256`` and
-    ``kept``, which may end within a character. A null text has no bytes. Ids must be distinct; rows with
-    a null id are left as they are and don't count as earlier.
+    ``kept``, which may end within a character. A null text has no bytes. Of rows with the same id one
+    counts as earlier than the next, so of equal rows one keeps its text. Rows with a null id are left as
+    they are and don't count as earlier.
     """
     docs = docs.select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text"))
+    if docs.where("doc IS NOT NULL").groupBy("doc").count().where("count > 1").isEmpty():
+        return _without_repeats(docs).withColumnRenamed("doc", id)
+    docs = _numbered(docs)
+    known = docs.where("place IS NOT NULL").select("place", F.col("doc").alias(id))
+    found = _without_repeats(docs.select(F.col("place").alias("doc"), "text")).withColumnRenamed("doc", "place")
+    return found.join(known, "place", "left").select(id, *(c for c in found.columns if c != "place"))
+
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    """The same for (doc, text), whose ids are distinct or null.
+
+    Stretches meet by anchor; those of frequent anchors first meet in parts by what they say, so that no task gets
+    all rows of an anchor or of one stretch.
+    """
+    frequent = _frequent_anchors(docs.where("doc IS NOT NULL"))
+    settle, often = settled(np.array(frequent, np.int64)), F.col("anchor").isin(frequent)
+    order = ("anchor", "stretch", "doc", "low")
+    part = F.xxhash64("anchor", "stretch", F.pmod(F.xxhash64("doc"), F.lit(PARTS)))
     found = docs.where("doc IS NOT NULL").mapInArrow(stretches, STRETCH)
-    found = saved(found.repartition("anchor").sortWithinPartitions("anchor", "stretch", "doc", "low").mapInArrow(settled, STRETCH), "stretches")
+    found = saved(found.repartition(F.when(often, part).otherwise(F.col("anchor"))).sortWithinPartitions(*order).mapInArrow(settle, STRETCH), "stretches")
+    firsts = found.where(often & ~F.col("repeat")).repartition("anchor", "stretch").sortWithinPartitions(*order)
+    found = found.where(~often | F.col("repeat")).unionAll(saved(firsts.mapInArrow(settle, STRETCH), "frequent_stretches"))
 
     mixed = found.where("NOT repeat").select("anchor", "doc", "low", "high")
     many = mixed.groupBy("anchor").count().where(F.col("count") > SORTED_KINDS).select("anchor", F.lit(True).alias("many"))
-    parts = mixed.join(F.broadcast(many), "anchor", "left").groupBy("doc").agg(
+    parts = mixed.join(saved(many, "crowded_anchors"), "anchor", "left").groupBy("doc").agg(
         F.collect_list(F.struct("anchor", "low", "high", "many")).alias("parts"))
     left = docs.join(parts.hint("merge"), "doc").select("doc", "text", "parts").mapInArrow(edges, EDGE)
     more = left.repartition("anchor", "string").sortWithinPartitions("anchor", "string", "doc", "low").mapInArrow(
@@ -259,6 +301,5 @@ def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
     spans = found.where("repeat").select("doc", "low", "high").unionAll(more)
     gone = spans.groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("parts"))
-    kept = docs.join(gone.hint("merge"), "doc", "left").mapInArrow(
+    return docs.join(gone.hint("merge"), "doc", "left").mapInArrow(
         _without, "doc long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-    return kept.withColumnRenamed("doc", id)

@@ -73,5 +73,13 @@ def test_single_strings_equal_a_full_search(documents, monkeypatch):
     test_removed_bytes_equal_a_full_search(documents)
 
 
+def test_of_equal_rows_one_keeps_its_text(documents):
+    text, other = " ".join(made_words(5, 60)), " ".join(made_words(6, 60))
+    rows = [(4, text), (4, text), (2, other), (None, text), (None, None), (9, text), (4, other)]
+    got = sorted((str(r.doc_id), r.n_removed) for r in repeats.without_repeats(documents(rows)).collect())
+    size, more = len(text), len(other)
+    assert got == sorted([("4", 0), ("4", size), ("2", 0), ("None", 0), ("None", 0), ("9", size), ("4", more)])
+
+
 def test_empty_table(documents):
     assert repeats.without_repeats(documents([])).count() == 0
