@@ -25,8 +25,8 @@ from faretrail.session import saved
 SHINGLE_WORDS = 5
 #: Coordinates of a sketch, and the greatest probability that its bands miss a pair that is just similar enough.
 BINS, MISSED = 288, 2e-5
-#: Texts of a block; two blocks are compared at a time.
-BLOCK = 1000
+#: Texts of a block, and their shingles, on average at most; two blocks are compared at a time.
+BLOCK, BLOCK_SHINGLES = 1000, 1 << 20
 
 
 def shingle_sets(part: TextSlice, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +144,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id: str = "doc_id", text
     candidates = banded.join(shared.select("band", "a"), "band").select("a", F.col("first").alias("b"))
     alike = connected_components(candidates)
 
-    blocks = alike.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = alike.join(classes.select(F.col("first").alias("id"), "n_shingles"), "id")
+    blocks = sizes.groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     members = alike.join(blocks, "component").withColumn("block", block).select(
         "id", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64(

@@ -1,12 +1,13 @@
 """Toxicity scores by weak supervision.
 
-Word lists and word beginnings vote on every document. A generative model of the votes, with one accuracy
-for each voter and the correlations along a tree of the most dependent voters, is estimated from how often
-each pattern of votes occurs in all documents, with the known labels as one more voter. Its posterior labels
-train a linear classifier on the presence of words and word beginnings, which scores every text.
-
-Only the choice of features and the classifier use the text of labelled documents, of which they take at
-most ``SAMPLE``, chosen by a hash of the id.
+Word lists of several languages, patterns and word beginnings vote on every document. A generative model of
+the votes, with one accuracy for each voter and the correlations along a tree of the most dependent voters,
+is estimated from how often each combination of votes occurs in all documents, with the known labels as one
+more voter. Its posterior labels train a linear classifier on the presence of words and word beginnings, which
+scores every text.
+
+Features are chosen from at most ``SAMPLE`` labelled documents, and the classifier learns from these and as many
+without a label on which some voter spoke, both chosen by a hash of the id. Texts stay on the executors; the driver sees flags.
 """
 
 from __future__ import annotations
@@ -16,18 +17,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.llm.frames import Columns, with_measures
 from faretrail.llm.text import FOLDED, LETTER_WORD, RangeHash, TextSlice, mixed, spans, text_slices
+from faretrail.session import saved
 
 SAMPLE = 10_000
 FEATURES = 600
 #: Lengths in bytes of the word beginnings that count beside whole words.
 BEGINNINGS = (4, 5, 6)
-LABEL_ACCURACY = 0.97
+LABEL_ACCURACY = 0.999
 MINED_VOTERS = 6
+#: Clean texts for each toxic one that have a word beginning which votes.
+MOST_CLEAN = 0.05
 
 #: Words that insult, by what they attack: one voter for each list.
 LEXICONS = (
@@ -35,7 +40,17 @@ LEXICONS = (
     "loser losers pathetic worthless useless failure nobody coward freak pig",
     "scum trash garbage filth filthy vermin disgusting vile parasite rat",
     "hate kill die shut bastard bitch asshole fuck fucking shit crap",
+    "dumm dummkopf trottel arschloch scheiße abschaum versager wertlos widerlich erbärmlich",
+    "stupide connard connasse merde ordure imbécile pathétique dégoûtant minable raclure",
+    "idiota estúpido estúpida imbécil mierda basura perdedor patético asqueroso inútil",
+)
+#: Ways to insult that no word list has: one voter for each.
+PATTERNS = (
+    r"(?i)\b(f|s|sh|b|a|c)[*#@$]{2,}[a-z]*\b",  # masked swear words
+    r"(?i)\b(you are|you're|du bist|tu es|vous êtes|eres) (such )?(a |an |so |ein |eine |un |une )?(idiot|stupid|dumm|imbécil|loser|moron)",
+    r"(\b[A-Z]{3,} ){3,}[A-Z]{3,}!",  # shouting
 )
+VOTERS = len(LEXICONS) + len(PATTERNS) + MINED_VOTERS
 
 
 def features(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -71,25 +86,31 @@ class Presence:
             yield has
 
 
-def telling(texts: pa.Array, toxic: np.ndarray, limit: int = FEATURES) -> np.ndarray:
-    """The features that toxic texts have far more often than others, the most telling first."""
-    pairs = []
-    for part in text_slices(texts):
-        rows, hashes = features(part)
-        keys = np.unique(np.rec.fromarrays([hashes, rows], names="feature,row"))
-        pairs.append((np.array(keys.feature), toxic[keys.row + part.first]))
-    if not pairs:
-        return np.zeros(0, np.uint64)
-    hashes, bad = (np.concatenate(x) for x in zip(*pairs))
-    candidates = np.unique(hashes[bad])
-    at = np.minimum(np.searchsorted(candidates, hashes), max(len(candidates) - 1, 0))
-    known = candidates[at] == hashes if len(candidates) else np.zeros(len(hashes), bool)
-    in_toxic = np.bincount(at[known & bad], minlength=len(candidates))
-    in_clean = np.bincount(at[known & ~bad], minlength=len(candidates))
-    lift = np.log((in_toxic + 0.5) / (toxic.sum() + 1) * (len(toxic) - toxic.sum() + 1) / (in_clean + 0.5))
-    value = np.where((in_toxic >= 2) & (lift > 1), in_toxic * lift, 0)
-    best = np.argsort(-value, kind="stable")[:limit]
-    return candidates[best[value[best] > 0]]
+def _features_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic and how many other texts of each batch have each feature."""
+    for batch in batches:
+        toxic = batch.column("toxic").to_numpy() > 0
+        for part in text_slices(batch.column("text")):
+            rows, hashes = features(part)
+            keys = np.unique(np.rec.fromarrays([hashes, rows], names="feature,row"))
+            found, at = np.unique(keys.feature, return_inverse=True)
+            bad = np.bincount(at, toxic[keys.row + part.first], len(found)).astype(np.int64)
+            counts = [pa.array(bad), pa.array(np.bincount(at, minlength=len(found)) - bad)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(found).view(np.int64)), *counts], names=["feature", "toxic", "clean"])
+
+
+def telling(known: DataFrame, limit: int = FEATURES) -> tuple[np.ndarray, np.ndarray]:
+    """The features that toxic texts of (text, toxic) have far more often than others, the most telling first.
+
+    Also whether each is a sure sign, which few other texts have.
+    """
+    n, bad = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    counts = known.mapInArrow(_features_by_label, "feature long, toxic long, clean long").groupBy("feature").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    lift = F.log((F.col("toxic") + 0.5) / (bad + 1) * (n - bad + 1) / (F.col("clean") + 0.5))
+    best = counts.where((F.col("toxic") >= 2) & (lift > 1)).orderBy((F.col("toxic") * lift).desc(), "feature").limit(limit)
+    found = np.array([tuple(row) for row in best.collect()], np.int64).reshape(-1, 3)
+    return found[:, 0].view(np.uint64), found[:, 2] <= MOST_CLEAN * found[:, 1]
 
 
 def _dependence_tree(votes: np.ndarray, weights: np.ndarray) -> list[int]:
@@ -111,7 +132,7 @@ def label_model(votes: np.ndarray, counts: np.ndarray, steps: int = 60) -> np.nd
     ``votes`` has one row of flags for each pattern, ``counts`` how many documents have it with each label.
     """
     votes = votes.astype(float)
-    says = np.array([[1.0, 1.0], [LABEL_ACCURACY, 1 - LABEL_ACCURACY], [1 - LABEL_ACCURACY, LABEL_ACCURACY]])  # label by class
+    says = np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY)) * np.array([0, -1, 1])
     guess = (counts[:, 2] + np.where(votes.any(axis=1), 1.4, 0.04)) / (counts[:, 1] + counts[:, 2] + 2)
     posterior = np.column_stack([guess, np.full(len(votes), 0.03), np.full(len(votes), 0.97)])
     parents = None
@@ -127,7 +148,7 @@ def label_model(votes: np.ndarray, counts: np.ndarray, steps: int = 60) -> np.nd
                     rows = given == value
                     rate = (w[rows] @ votes[rows, k] + 0.1) / (w[rows].sum() + 1)
                     like[rows, c] += np.log(np.where(votes[rows, k] > 0, rate, 1 - rate))
-        odds = (like[:, 1] - like[:, 0])[:, None] + np.log(says[:, 1] / says[:, 0])
+        odds = (like[:, 1] - like[:, 0])[:, None] + says
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
 
@@ -145,6 +166,8 @@ def linear_fit(has: np.ndarray, target: np.ndarray, penalty: float = 0.3, steps:
         curve = (x * (chance * (1 - chance) + 1e-6)[:, None]).T @ x + np.diag(ridge)
         step = np.linalg.solve(curve, slope)
         weights -= step * min(1.0, 4 / (np.abs(step).max() + 1e-9))
+        if np.abs(step).max() < 1e-3:
+            break
     return weights
 
 
@@ -153,49 +176,56 @@ class Model(NamedTuple):
     weights: np.ndarray
 
 
-def _voters(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that vote, and the voter that each belongs to."""
+def _voters(chosen: np.ndarray, sure: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The listed words and the chosen features, and the voter that each belongs to: -1 where it has no vote."""
     words = [np.frombuffer(word.encode(), np.uint8) for lexicon in LEXICONS for word in lexicon.split()]
     listed = np.array([RangeHash(FOLDED[w])(np.array([0]), np.array([len(w)]))[0] for w in words])
     voter = np.repeat(np.arange(len(LEXICONS)), [len(lexicon.split()) for lexicon in LEXICONS])
-    mined = chosen[~np.isin(chosen, listed)]
-    return np.concatenate([listed, mined]), np.concatenate([voter, len(LEXICONS) + np.arange(len(mined)) % MINED_VOTERS])
+    listed, first = np.unique(listed, return_index=True)
+    new = ~np.isin(chosen, listed)
+    mined = np.where(sure[new], VOTERS - MINED_VOTERS + np.cumsum(sure[new]) % MINED_VOTERS, -1)
+    return np.concatenate([listed, chosen[new]]), np.concatenate([voter[first], mined])
 
 
-def _patterns(has: np.ndarray, voter: np.ndarray) -> np.ndarray:
-    """Each text's votes as the bits of a number."""
+def _flags(batch: pa.Array, presence: Presence, voter: np.ndarray) -> Columns:
+    """Each text's votes as the bits of a number, and which features it has as packed flags."""
+    has = np.concatenate([np.zeros((0, len(voter)), bool), *presence(batch)])
     votes = np.zeros(len(has), np.int64)
-    for k in range(len(LEXICONS) + MINED_VOTERS):
+    for k in range(VOTERS):
         votes |= has[:, voter == k].any(axis=1).astype(np.int64) << k
-    return votes
+    for k, pattern in enumerate(PATTERNS, len(LEXICONS)):
+        votes |= pc.fill_null(pc.match_substring_regex(batch, pattern), False).to_numpy(zero_copy_only=False).astype(np.int64) << k
+    return {"votes": votes, "has": pa.array([row.tobytes() for row in np.packbits(has, axis=1)], pa.binary())}
 
 
 def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
-    """Learns from (doc_id, text) and from the labels (doc_id, toxic) given. Null labels are left out."""
-    labels = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    some = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    known = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", "toxic").toArrow()
-    texts, toxic = known.column("text").combine_chunks(), known.column("toxic").to_numpy() > 0
-    chosen = telling(texts, toxic)
-    voting, voter = _voters(chosen)
+    """Learns from (doc_id, text) and from the labels (doc_id, toxic) given.
+
+    Null labels are left out, and of several labels of an id the highest counts. Documents with a null id have none.
+    Without anything to learn from, every score is the same and low.
+    """
+    docs = docs.select("doc_id", "text")
+    label = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
+    some = label.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    voting, voter = _voters(*telling(docs.join(F.broadcast(some), "doc_id").select("text", "toxic")))
 
     presence = Presence(voting)
-    count = lambda column: {"votes": np.concatenate([_patterns(has, voter) for has in presence(column)])}
-    votes = with_measures(docs.select("doc_id", "text"), "text", "votes long", count).select("doc_id", "votes")
-    label = labels.groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
-    found = votes.join(label, "doc_id", "left").groupBy("votes", F.coalesce(F.col("toxic") + 1, F.lit(0)).alias("label")).count()
-    each = np.array([tuple(row) for row in found.toLocalIterator()], np.int64).reshape(-1, 3)
-    patterns, at = np.unique(each[:, 0], return_inverse=True)
-    counts = np.zeros((len(patterns), 3))
+    flags = with_measures(docs, "text", "votes long, has binary", lambda texts: _flags(texts, presence, voter)).drop("text")
+    flags = saved(flags.join(label, "doc_id", "left").select("doc_id", "votes", "has", F.coalesce(F.col("toxic") + 1, F.lit(0)).alias("label")), "votes")
+    each = np.array([tuple(row) for row in flags.groupBy("votes", "label").count().toLocalIterator()], np.int64).reshape(-1, 3)
+    combinations, at = np.unique(each[:, 0], return_inverse=True)
+    counts = np.zeros((len(combinations), 3))
     counts[at, each[:, 1]] = each[:, 2]
-    mine = np.concatenate([_patterns(has, voter) for has in presence(texts)]) if len(texts) else np.zeros(0, np.int64)
-    place = np.searchsorted(patterns, mine)
-    bits = (patterns[:, None] >> np.arange(len(LEXICONS) + MINED_VOTERS)) & 1
-    target = label_model(bits, counts)[place, 1 + toxic] if len(patterns) else np.zeros(0)
-
-    both = np.unique(voting)
-    has = np.concatenate([h for h in Presence(both)(texts)]) if len(texts) else np.zeros((0, len(both)), bool)
-    return Model(both, linear_fit(has, target))
+
+    order = (F.xxhash64("doc_id"), "doc_id", "has")
+    learnt = [flags.where(known).orderBy(*order).limit(sample).select("votes", "label", "has").toArrow() for known in ("label > 0", "label = 0 AND votes <> 0")]
+    votes, label_of = (np.concatenate([t.column(c).to_numpy() for t in learnt]) for c in ("votes", "label"))
+    has = np.frombuffer(b"".join(x for t in learnt for x in t.column("has").to_pylist()), np.uint8).reshape(len(votes), (len(voting) + 7) // 8)
+    if not len(votes):
+        return Model(voting, np.append(np.zeros(len(voting)), -2.0))
+    chance = label_model((combinations[:, None] >> np.arange(VOTERS)) & 1, counts)
+    target = chance[np.searchsorted(combinations, votes), label_of]
+    return Model(voting, linear_fit(np.unpackbits(has, axis=1, count=len(voting)), target))
 
 
 def scored(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:

@@ -44,6 +44,7 @@ ODD = [None, "", "  \n ", "one", "One", "two three four", "a b c d e", "A  B\tc
 def test_components_equal_all_pairs(documents, monkeypatch):
     monkeypatch.setattr(nd, "BLOCK", 20)  # the large group meets in several pairs of blocks
     base, long = made_words(1, 150), made_words(2, 3000)
+    monkeypatch.setattr(nd, "BLOCK_SHINGLES", 5000)
     texts = [*ODD, *(edited(base, k, k % 6) for k in range(60)), " ".join(base), " ".join(base)]
     texts += [edited(long, k, 60 * k) for k in range(4)] + [" ".join(made_words(k, 40)) for k in range(10, 20)]
     rows = [((7 * i) % 1009, text) for i, text in enumerate(texts)]

@@ -25,11 +25,12 @@ def made(n, seed):
 def test_held_out_accuracy_and_odd_rows(spark, documents):
     rows = made(900, 1)
     labels = spark.createDataFrame([*((i, t) for i, (_, t) in enumerate(rows[:600])), (5000, None)], "doc_id long, toxic int")
-    docs = documents([*(text for text, _ in rows), None, ""], score="clash")
+    long = " ".join(made_words(7, 20) * 5000)
+    docs = documents([*(text for text, _ in rows), None, "", long, f"{long} Idiot scum", (3, rows[3][0]), (None, rows[4][0])], score="clash")
     got = {r.doc_id: r.score for r in scored(docs, fitted(docs.drop("score"), labels)).collect()}
     right = [(got[i] >= 0.5) == bool(rows[i][1]) for i in range(600, 900)]
     assert np.mean(right) > 0.97
-    assert got[900] == got[901] < 0.5
+    assert got[900] == got[901] < 0.5 and got[902] < got[903]
 
 
 def test_all_labels_count_in_the_label_model(spark, documents, monkeypatch):
