@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faretrail import operators as ops
 from faretrail import streaming
-from faretrail.operators.fleet import vehicle_utilisation
+from faretrail.operators.fleet import reconcile_fleet_log, vehicle_moves, vehicle_utilisation
 from faretrail.operators.forecast import demand_forecast, hourly_demand, next_week
 from faretrail.operators.labels import label_dictionary
+from faretrail.operators.quotes import quote_fares
 from faretrail.operators.sales import bought_together
 from faretrail.plans import dashboard as dash
 from faretrail.plans import publish
@@ -32,6 +33,7 @@ from faretrail.sources import (
 from faretrail.schemas import TRIP_FEED, TRIP_VEHICLES, TRIPS, VEHICLE_SHIFTS
 from faretrail.sources.feed import load_table, read_feed_stream
 from faretrail.sources.serving import EXPORT_SCHEMA
+from faretrail.streaming.fleet import read_fleet_status, stream_fleet_status
 from faretrail.streaming.live import RECENT_SCHEMA, TRAFFIC_SCHEMA, read_panels
 from faretrail.streaming.state import VersionedTables
 from faretrail.streaming.schemas import ALERT_SCHEMA, KPI_SCHEMA, ROLLUP_SCHEMA
@@ -279,11 +281,41 @@ def label_dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_dictionary(_trips(spark, data_dir), _shop(spark, data_dir)[1])
 
 
-def vehicle_utilisation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_fares_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips = saved(_trips(spark, data_dir), "trips")
+    return quote_fares(trips, f"{run_folder(spark, 'quote_fares')}/fares")
+
+
+def sales_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brings the dated sales table up to date, then publishes its subtotals."""
+    lines, products = _shop(spark, data_dir)
+    run = run_folder(spark, "sales_cube")
+    publish.ingest_sales(lines, products, f"{run}/sales", f"{run}/quarantine")
+    publish.publish_sales_cube(publish.read_sales(spark, f"{run}/sales"), products, f"{run}/cube")
+    return publish.read_sales_cube(spark, f"{run}/cube")
+
+
+# The fleet
+
+
+def _fleet(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     root = data_dir.rstrip("/")
-    driven = spark.read.schema(TRIP_VEHICLES).parquet(f"{root}/trip_vehicles.parquet")
-    shifts = spark.read.schema(VEHICLE_SHIFTS).parquet(f"{root}/vehicle_shifts.parquet")
-    return vehicle_utilisation(_trips(spark, data_dir), driven, shifts)
+    return (
+        spark.read.schema(TRIP_VEHICLES).parquet(f"{root}/trip_vehicles.parquet"),
+        spark.read.schema(VEHICLE_SHIFTS).parquet(f"{root}/vehicle_shifts.parquet"),
+    )
+
+
+def vehicle_utilisation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vehicle_utilisation(_trips(spark, data_dir), *_fleet(spark, data_dir))
+
+
+def vehicle_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vehicle_moves(_trips(spark, data_dir), *_fleet(spark, data_dir))
+
+
+def reconcile_fleet_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile_fleet_log(_feed(spark, data_dir), *_fleet(spark, data_dir))
 
 
 # Streaming: each job runs the stream over the whole feed folder until all
@@ -391,6 +423,16 @@ def stream_traffic_watermarked_job(spark: SparkSession, data_dir: str) -> DataFr
     return streaming.read_emitted(spark, out)
 
 
+def stream_fleet_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = spark.readStream.schema(TRIP_VEHICLES).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(
+        f"{data_dir.rstrip('/')}/trip_vehicles.parque[t]")
+    out = _run_stream(
+        spark, "stream_fleet_status",
+        lambda path, ckpt: stream_fleet_status(_feed_stream(spark, data_dir), log, path, ckpt, available_now=True),
+    )
+    return read_fleet_status(VersionedTables(spark, out))
+
+
 def stream_trip_panels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _run_stream(
         spark, "stream_trip_panels",

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.functions import strip_text
+from faretrail.operators.labels import categories
 
 TOP_PRODUCTS = 10
 COMPANIONS = 5
+CUBE = ("order_date", "channel", "category")
 
 # Exact money type: unit prices carry two decimals.
 MONEY = "decimal(18,2)"
@@ -209,3 +211,22 @@ def dated_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
         "product_name", "category", "quantity", "unit_price", (F.col("quantity") * F.col("unit_price")).alias("amount"),
         reason.alias("reason"),
     )
+
+
+def sales_cube(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, units and orders of dated sales for every choice of day, channel and category kept or summed up.
+
+    ``level`` names the dimensions that are kept, which tells a missing category from a subtotal. An order counts once
+    in each row. Categories get their most used spelling.
+    """
+    standard = categories(products).select(F.col("label").alias("category"), "standard")
+    rows = sales.join(standard, "category", "left").select(
+        "order_date", "channel", F.col("standard").alias("category"), "order_id", "quantity", "amount")
+    kept = [F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE]
+    level = F.concat_ws("+", *kept)
+    return rows.cube(*CUBE).agg(
+        F.when(level == "", "total").otherwise(level).alias("level"),
+        F.sum("amount").alias("revenue"),
+        F.sum("quantity").alias("units"),
+        F.count_distinct("order_id").alias("orders"),
+    ).select("level", *CUBE, "revenue", "units", "orders")

@@ -1,7 +1,8 @@
 """The jobs' results stated as DuckDB SQL, used to check the Spark operators.
 
 Each constant is a complete statement over views named after the input
-tables (``trip_feed``, ``order_lines``, ``products``, ``category_values``).
+tables (``trip_feed``, ``order_lines``, ``products``, ``category_values``,
+``trip_vehicles``, ``vehicle_shifts``).
 The statements share the cleaning rules through common table expressions,
 written independently of the DataFrame code they check.
 """
@@ -314,6 +315,65 @@ LABEL_DICTIONARY_SQL = _WITH + f"""
 SELECT field, label, first(label) OVER (PARTITION BY field, lower(label) ORDER BY uses DESC, label), uses FROM used
 """
 
+# A shift counts where it has a later end, and a ride where its vehicle and length are known.
+_FLEET = _WITH + """
+, log AS (SELECT DISTINCT * FROM trip_vehicles),
+  shifts AS (SELECT DISTINCT vehicle_id, shift_start AT TIME ZONE 'UTC' AS s, shift_end AT TIME ZONE 'UTC' AS e
+             FROM vehicle_shifts WHERE shift_start < shift_end),
+  rides AS (SELECT vehicle_id, trip_id, location, timestamp AS s, timestamp + to_seconds(duration_s) AS e
+            FROM clean JOIN log USING (trip_id) WHERE vehicle_id IS NOT NULL AND duration_s > 0)
+"""
+
+RECONCILE_FLEET_LOG_SQL = _FLEET + """
+, ids AS (SELECT trip_id FROM trip_feed UNION SELECT trip_id FROM trip_vehicles),
+  faults AS (
+    SELECT trip_id,
+           CASE WHEN trip_id NOT IN (SELECT trip_id FROM trip_feed) THEN 'not_in_feed'
+                WHEN trip_id NOT IN (SELECT trip_id FROM log) THEN 'not_logged'
+                WHEN vehicle_id IS NULL THEN 'no_vehicle'
+                WHEN duration_s IS NULL OR duration_s <= 0 THEN 'no_duration'
+                WHEN timestamp IS NOT NULL AND trip_id NOT IN (
+                    SELECT trip_id FROM rides r JOIN shifts d ON r.vehicle_id = d.vehicle_id AND r.s >= d.s AND r.s < d.e)
+                THEN 'off_duty' END AS fault,
+           vehicle_id, fare
+    FROM ids LEFT JOIN log USING (trip_id) LEFT JOIN clean USING (trip_id))
+SELECT * FROM faults WHERE fault IS NOT NULL
+"""
+
+# Two rides are a move if no time between their starts is off duty, that is, if no stretch begins there.
+VEHICLE_MOVES_SQL = _FLEET + """
+, begins AS (SELECT DISTINCT vehicle_id, s FROM shifts a WHERE NOT EXISTS (
+               SELECT 1 FROM shifts b WHERE a.vehicle_id = b.vehicle_id AND b.s < a.s AND b.e >= a.s)),
+  on_duty AS (SELECT r.*, (SELECT max(b.s) FROM begins b WHERE b.vehicle_id = r.vehicle_id AND b.s <= r.s) AS stretch,
+                     EXISTS (SELECT 1 FROM shifts d WHERE r.vehicle_id = d.vehicle_id AND r.s >= d.s AND r.s < d.e) AS duty
+              FROM rides r),
+  pairs AS (SELECT location AS here, s, stretch, duty, lag(location) OVER w AS there, lag(stretch) OVER w AS stretch_before,
+                   lag(duty) OVER w AS duty_before,
+                   max(e) OVER (PARTITION BY vehicle_id ORDER BY s, trip_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS free
+            FROM on_duty WINDOW w AS (PARTITION BY vehicle_id ORDER BY s, trip_id)),
+  uses AS (SELECT location, count(*) AS n FROM clean WHERE location IS NOT NULL GROUP BY 1),
+  places AS (SELECT location, first(location) OVER (PARTITION BY lower(location) ORDER BY n DESC, location) AS name FROM uses)
+SELECT a.name, b.name, count(*), avg(greatest(epoch_us(s) - epoch_us(free), 0) / 1e6)
+FROM pairs JOIN places a ON there = a.location JOIN places b ON here = b.location
+WHERE duty AND duty_before AND stretch = stretch_before GROUP BY 1, 2
+"""
+
+STREAM_FLEET_STATUS_SQL = _FLEET + """
+SELECT vehicle_id, count(*), arg_max(trip_id, (s, trip_id)), max((s, trip_id, location))[3], max(s), max(e) FROM rides GROUP BY 1
+"""
+
+SALES_CUBE_SQL = f"""
+WITH sales AS ({INGEST_SALES_SQL}),
+     uses AS (SELECT nullif(trim(category, {_WS}), '') AS category, count(*) AS n FROM products GROUP BY 1),
+     names AS (SELECT category, first(category) OVER (PARTITION BY lower(category) ORDER BY n DESC, category) AS name
+               FROM uses WHERE category IS NOT NULL),
+     named AS (SELECT order_date, channel, name AS category, amount, quantity, order_id FROM sales LEFT JOIN names USING (category))
+SELECT ['total', 'category', 'channel', 'channel+category', 'order_date', 'order_date+category', 'order_date+channel',
+        'order_date+channel+category'][8 - grouping(order_date, channel, category)],
+       order_date, channel, category, sum(amount), CAST(sum(quantity) AS BIGINT), count(DISTINCT order_id)
+FROM named GROUP BY CUBE (order_date, channel, category)
+"""
+
 ORACLE_SQL = {
     "load_trip_feed": LOAD_TRIP_FEED_SQL,
     "clean_trips": CLEAN_TRIPS_SQL,
@@ -359,6 +419,10 @@ ORACLE_SQL = {
     "bought_together": BOUGHT_TOGETHER_SQL,
     "ingest_sales": INGEST_SALES_SQL,
     "label_dictionary": LABEL_DICTIONARY_SQL,
+    "sales_cube": SALES_CUBE_SQL,
+    "reconcile_fleet_log": RECONCILE_FLEET_LOG_SQL,
+    "vehicle_moves": VEHICLE_MOVES_SQL,
+    "stream_fleet_status": STREAM_FLEET_STATUS_SQL,
     "ingest_trip_stream": CLEAN_TRIPS_SQL,
     "stream_to_parquet": LOAD_TRIP_FEED_SQL,
     "stream_fare_anomalies": FARE_ANOMALIES_ALL_SQL,

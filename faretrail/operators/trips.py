@@ -51,6 +51,13 @@ def clean_trips(feed: DataFrame) -> DataFrame:
     return valid.groupBy("trip_id").agg(*[F.min_by(c, "ingest_time").alias(c) for c in FIELDS])
 
 
+def trip_fields(feed: DataFrame, *fields: str) -> DataFrame:
+    """Every trip id of the feed with ``fields`` of its earliest valid delivery, null where no delivery is valid."""
+    parsed = parse_feed(feed)
+    valid_at = F.when(F.col("timestamp").isNotNull(), F.col("ingest_time"))
+    return parsed.groupBy("trip_id").agg(*[F.min_by(c, valid_at).alias(c) for c in fields])
+
+
 def clean_trips_with_arrival(feed: DataFrame) -> DataFrame:
     """As ``clean_trips`` plus ``arrival``, the earliest ingest time over all deliveries.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faretrail.operators.sales import TOP_PRODUCTS, category_revenue, dated_sales, top_products
+from faretrail.operators.sales import CUBE, TOP_PRODUCTS, category_revenue, dated_sales, sales_cube, top_products
 from faretrail.session import saved
 from faretrail.sources.feed import load_table
 from faretrail.sources.files import sized_files
@@ -18,6 +18,15 @@ CATEGORY_REVENUE_SCHEMA = T.StructType(
 TOP_PRODUCTS_SCHEMA = T.StructType(
     [T.StructField("product", T.StringType()), T.StructField("total_quantity", T.LongType())]
 )
+SALES_CUBE_SCHEMA = T.StructType([
+    T.StructField("level", T.StringType()),
+    T.StructField("order_date", T.DateType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("revenue", T.DoubleType()),
+    T.StructField("units", T.LongType()),
+    T.StructField("orders", T.LongType()),
+])
 
 LINE_KEY = ["order_id", "line_no"]
 SALES_COLUMNS = (
@@ -81,3 +90,12 @@ def read_sales(spark: SparkSession, path: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, path: str, sales_path: str) -> DataFrame:
     """Rejected lines with their reasons, without those that the sales table has by now."""
     return spark.read.parquet(path).join(read_sales(spark, sales_path).select(*LINE_KEY), LINE_KEY, "left_anti")
+
+
+def publish_sales_cube(sales: DataFrame, products: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` with all subtotals of the dated sales; it has a few hundred rows for each day."""
+    write_serving_csv(sales_cube(sales, products), path, [F.col(c) for c in ("level", *CUBE)])
+
+
+def read_sales_cube(spark: SparkSession, path: str) -> DataFrame:
+    return read_serving_csv(spark, path, SALES_CUBE_SCHEMA)

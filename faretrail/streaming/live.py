@@ -50,8 +50,9 @@ TRAFFIC_SCHEMA = T.StructType(
 DAYS_BACK = (1, 7, 49)
 
 
-def _start(df: DataFrame, mode: str, sink: Callable, checkpoint: str, trigger: str | None,
-           available_now: bool) -> StreamingQuery:
+def start_batches(df: DataFrame, mode: str, sink: Callable, checkpoint: str, trigger: str | None,
+                  available_now: bool) -> StreamingQuery:
+    """Start handing each micro-batch of ``df`` to ``sink``."""
     writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -122,7 +123,7 @@ def _keep_totals(
         totals.next(tables, ledger, changed, epoch).write.mode("overwrite").parquet(path)
         tables.write(epoch, derive(spark.read.schema(totals.schema).parquet(path)) if derive else {})
 
-    return _start(trip_state_stream(feed_stream), "update", sink, checkpoint, trigger, available_now)
+    return start_batches(trip_state_stream(feed_stream), "update", sink, checkpoint, trigger, available_now)
 
 
 def stream_traffic_per_window(
@@ -191,7 +192,7 @@ def stream_recent_trips(
         changed = ledger.add(changed, epoch)
         tables.write(epoch, {"recent": next_recent(tables, ledger, changed, epoch, n)})
 
-    return _start(trip_state_stream(feed_stream), "update", sink, checkpoint, trigger, available_now)
+    return start_batches(trip_state_stream(feed_stream), "update", sink, checkpoint, trigger, available_now)
 
 
 # Every panel from one batch
@@ -248,7 +249,7 @@ def stream_trip_panels(
     """Keep the state behind every dashboard panel current; ``read_panels`` derives the panels from it."""
     spark = feed_stream.sparkSession
     tables, ledger = VersionedTables(spark, root), TripLedger(spark, f"{root}/trips")
-    return _start(
+    return start_batches(
         trip_state_stream(feed_stream),
         "update",
         lambda df, epoch: panels_step(tables, ledger, df, epoch),

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from faretrail.session import DEFAULT_CONF
 
-TABLES = ("trip_feed", "order_lines", "products", "category_values")
+TABLES = ("trip_feed", "order_lines", "products", "category_values", "trip_vehicles", "vehicle_shifts")
 
 
 @pytest.fixture(scope="session")

@@ -37,6 +37,7 @@ def test_odd_tables_batch(spark, data_root):
     folder = f"{data_root}/odd"
     con = duck_over(folder)
     for name in ("clean_trips", "quarantine_bad_trips", "kpi_summary", "recent_trips",
+                 "reconcile_fleet_log", "vehicle_moves", "sales_cube",
                  "publish_category_revenue", "orphan_order_lines", "traffic_per_window"):
         got = job(name)(spark, folder).collect()
         expected = con.execute(ORACLE_SQL[name]).fetchall()

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from faretrail import jobs
 from faretrail.operators.fleet import vehicle_utilisation
 
 START = dt.datetime(2025, 3, 8, 22)
@@ -38,3 +39,9 @@ def test_seconds_on_duty_and_on_rides(spark):
     assert {k: r.busy_s for k, r in got.items() if r.busy_s} == ridden
     assert {k: r.trips for k, r in got.items() if r.trips} == begun
     assert all(r.utilisation == pytest.approx(r.busy_s / r.duty_s) for r in got.values())
+
+
+def test_trips_without_a_fault_are_those_of_the_utilisation(spark, sf001):
+    clean = jobs.clean_trips_job(spark, sf001).select("trip_id")
+    credited = clean.join(jobs.reconcile_fleet_log_job(spark, sf001), "trip_id", "left_anti").count()
+    assert credited == jobs.vehicle_utilisation_job(spark, sf001).selectExpr("sum(trips)").first()[0] > 0

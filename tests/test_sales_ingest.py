@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from faretrail import jobs
-from faretrail.plans.publish import ingest_sales, read_quarantine, read_sales
+from faretrail.plans.publish import ingest_sales, publish_sales_cube, read_quarantine, read_sales, read_sales_cube
 from faretrail.sources import load_order_lines, load_products
 
 
@@ -45,6 +45,20 @@ def test_a_line_whose_product_appears_later_moves_to_the_sales_table(spark, tmp_
     assert read_quarantine(spark, quarantine, sales).collect() == [] and read_sales(spark, sales).count() == 2
 
 
+def test_the_cube_replaces_the_one_before_and_tells_a_missing_category_from_a_subtotal(spark, tmp_path):
+    sales = spark.sql("""SELECT DATE'2025-03-01' AS order_date, 'web' AS channel, category, order_id, 2 AS quantity, 1.5D AS amount
+                         FROM VALUES ('desk', 1), ('Desk', 1), (NULL, 1), ('Desk', 2) AS t(category, order_id)""")
+    products = spark.sql("SELECT category FROM VALUES ('desk'), ('Desk'), ('Desk'), (NULL) AS t(category)")
+    path = str(tmp_path / "cube")
+    for rows in (sales.limit(1), sales):
+        publish_sales_cube(rows, products, path)
+    cube = read_sales_cube(spark, path)
+    got = {(r.level, r.category): (r.revenue, r.units, r.orders) for r in cube.collect()}
+    assert cube.count() == 12 and got["total", None] == (6.0, 8, 2)
+    assert got["category", None] == (1.5, 2, 1) and got["category", "Desk"] == (4.5, 6, 2)
+    assert next((tmp_path / "cube").glob("*.csv")).read_text().startswith("level,order_date,channel,category,revenue")
+
+
 def test_missing_shop_table_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         jobs.publish_category_revenue_job(spark, str(tmp_path))
