@@ -30,6 +30,9 @@ MOST_CHARS_PER_TOKEN = 1.6
 MOST_EXTRA_BYTE_SHARE = 0.1
 MOST_LACKING_ENTROPY = 0.65
 
+#: Medians are exact, but of rounded measures, so a group has few different values however many texts it has.
+MEDIAN_DIGITS = 3
+
 MOST_SENT_ROWS = 100_000
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -136,7 +139,7 @@ def judged(measures: DataFrame, language: str = "lang") -> DataFrame:
         "quality",
     )
     prose = table.where(~F.col("base_failed"))
-    middle = lambda name: F.percentile_approx(name, 0.5, 1000).alias(f"_{name}")
+    middle = lambda name: F.percentile(F.round(name, MEDIAN_DIGITS), 0.5).alias(f"_{name}")
     rates = sent_if_small(prose.groupBy("_group").agg(middle("chars_per_token"), middle("byte_share")))
     entropy = sent_if_small(prose.groupBy("_group", "_length").agg(middle("token_entropy")))
     slack = 0.5 / F.sqrt(F.greatest("n_tokens", F.lit(1)))

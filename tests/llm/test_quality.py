@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from statistics import median
 
-from faretrail.llm.quality import judged, measured
+from faretrail.llm.quality import MEASURES, judged, measured
 from tests.llm.conftest import made_words, twins
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -43,5 +44,20 @@ def test_verdict_keeps_prose_and_rejects_junk(documents):
     assert got == {**dict.fromkeys(range(40), True), 40: False, 41: False, 42: False}
 
 
+def test_bands_lie_around_the_exact_medians_of_each_language(spark):
+    made = [(k, "ab"[k % 2], 100, 500, 0, 0, 0, 150, 3 + (k * 7919 % 5003) / 2500 + k % 2, (k * 31 % 97) / 400, 5 + (k * 613 % 4001) / 2000)
+            for k in range(6000)]
+    table = spark.createDataFrame(made, f"doc_id long, lang string, {MEASURES}")
+    middle = {(lang, at): median(round(row[at], 3) for row in made if row[1] == lang) for lang in "ab" for at in (8, 9, 10)}
+    slack = 0.5 / 150**0.5
+    expected = {
+        row[0] for row in made
+        if middle[row[1], 8] * (0.88 - slack) <= row[8] <= middle[row[1], 8] * 1.6
+        and row[9] <= middle[row[1], 9] + 0.1 and row[10] >= middle[row[1], 10] - 0.65}
+    assert 0 < len(expected) < 6000
+    for parts in (1, 7):
+        assert {r.doc_id for r in judged(table.repartition(parts)).where("kept").collect()} == expected
+
+
 def test_empty_table(documents):
     assert judged(measured(documents([]))).count() == 0
