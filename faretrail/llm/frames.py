@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,9 +14,20 @@ from pyspark.sql.types import StructType
 #: Rows measured together; what is derived from a text can take several times its memory.
 ROWS_AT_ONCE = 2000
 
+#: Bytes that Spark hands to Python at a time. Its own limit counts rows only, and a batch of many texts is so large that
+#: its memory is taken from the system and given back each time, which can cost more than the work on the texts.
+BATCH_BYTES = 4 << 20
+
 Columns = dict[str, "np.ndarray | pa.Array"]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Limits the session's Arrow batches to ``BATCH_BYTES``, unless it has a limit of its own."""
+    option = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(option, None) is None:
+        spark.conf.set(option, str(BATCH_BYTES))
+
+
 def packed(columns: list[str]) -> Column:
     """The given columns as one, ``_others``, so that none has the name of a column that is computed beside them."""
     return (F.struct(*(f"`{c}`" for c in columns)) if columns else F.lit(0)).alias("_others")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faretrail.llm import quality
 from faretrail.llm.centroids import clustered
 from faretrail.llm.decontamination import benchmark_overlap
+from faretrail.llm.frames import limit_batches
 from faretrail.llm.html_text import with_main_text
 from faretrail.llm.lexical_search import ranked
 from faretrail.llm.near_duplicates import near_duplicates
@@ -20,6 +21,8 @@ from faretrail.llm.toxicity import fitted, scored
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder, in a session whose batches for Python are limited by bytes."""
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
