@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrail.llm.decontamination import benchmark_overlap
-from faretrail.llm.frames import packed, unpacked
+from faretrail.llm.frames import limit_batches, packed, unpacked
 from faretrail.llm.near_duplicates import near_duplicates
 from faretrail.llm.pieces import encoded
 from faretrail.llm.quality import judged, measured
@@ -73,6 +73,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of a folder."""
+    limit_batches(spark)
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "_"))
