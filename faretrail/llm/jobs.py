@@ -54,7 +54,9 @@ def secret_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secret_spans(docs, F.col("source"), F.concat_ws("/", "source", "lang"), keep_text=False)
     base = F.filter("secrets", lambda s: s["kind"] < 3)
     count = lambda keep: F.size(F.filter("secrets", keep)).cast("long")
-    *counts, opaque = [count(lambda s, k=k: s["kind"] == k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    # The condition must have one parameter only: Spark gives a second one each span's place in the array.
+    of_kind = lambda k: count(lambda s: s["kind"] == k)
+    *counts, opaque = [of_kind(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.select(
         "doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"),
         opaque, count(lambda s: s["live"]).alias("n_live"))
