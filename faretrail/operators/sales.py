@@ -12,6 +12,8 @@ order in which partial sums are combined; results are returned as DOUBLE.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from faretrail.operators.labels import categories
 TOP_PRODUCTS = 10
 COMPANIONS = 5
 CUBE = ("order_date", "channel", "category")
+#: Lines that one task of the cube gets, on average; it holds up to eight rows for each.
+CUBE_LINES = 100_000
 
 # Exact money type: unit prices carry two decimals.
 MONEY = "decimal(18,2)"
@@ -218,15 +222,23 @@ def sales_cube(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     ``level`` names the dimensions that are kept, which tells a missing category from a subtotal. An order counts once
     in each row. Categories get their most used spelling.
+
+    The lines are counted, so that they can be dealt by order in tasks of bounded size. An order's lines are then merged
+    within their task at every level, and only subtotals go further.
     """
     standard = categories(products).select(F.col("label").alias("category"), "standard")
     rows = sales.join(standard, "category", "left").select(
         "order_date", "channel", F.col("standard").alias("category"), "order_id", "quantity", "amount")
-    kept = [F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE]
-    level = F.concat_ws("+", *kept)
-    return rows.cube(*CUBE).agg(
-        F.when(level == "", "total").otherwise(level).alias("level"),
+    levels = [kept for n in range(len(CUBE) + 1) for kept in combinations(CUBE, n)]
+    at_levels = F.inline(F.array(*(
+        F.struct(F.lit("+".join(kept) or "total").alias("level"), *(F.when(F.lit(c in kept), F.col(c)).alias(c) for c in CUBE))
+        for kept in levels)))
+    orders = (
+        rows.repartition(sales.count() // CUBE_LINES + 1, "order_id").select("order_id", "quantity", "amount", at_levels)
+        .groupBy("order_id", "level", *CUBE).agg(F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"))
+    )
+    return orders.groupBy("level", *CUBE).agg(
         F.sum("amount").alias("revenue"),
         F.sum("quantity").alias("units"),
-        F.count_distinct("order_id").alias("orders"),
-    ).select("level", *CUBE, "revenue", "units", "orders")
+        F.count("order_id").alias("orders"),
+    )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from faretrail import jobs
+from faretrail.operators import sales as operators
 from faretrail.plans.publish import ingest_sales, publish_sales_cube, read_quarantine, read_sales, read_sales_cube
 from faretrail.sources import load_order_lines, load_products
 
@@ -59,6 +62,17 @@ def test_the_cube_replaces_the_one_before_and_tells_a_missing_category_from_a_su
     assert next((tmp_path / "cube").glob("*.csv")).read_text().startswith("level,order_date,channel,category,revenue")
 
 
+def test_the_cube_deals_orders_in_tasks_of_bounded_size(spark, monkeypatch):
+    """Made-up lines of 50 orders in one partition: each order is in two categories and counts once in a subtotal."""
+    monkeypatch.setattr(operators, "CUBE_LINES", 10)
+    sales = spark.sql("""SELECT DATE'2025-03-01' AS order_date, 'web' AS channel, IF(id % 2 = 0, 'Desk', 'Pen') AS category,
+                         id DIV 2 AS order_id, 2 AS quantity, 1.5D AS amount FROM range(0, 100, 1, 1)""")
+    cube = operators.sales_cube(sales, spark.sql("SELECT category FROM VALUES ('Desk'), ('Pen') AS t(category)"))
+    assert re.search(r"hashpartitioning\(order_id#\d+L?, 11\)", cube._jdf.queryExecution().executedPlan().toString())
+    got = {(r.level, r.category): (r.revenue, r.units, r.orders) for r in cube.collect()}
+    assert got["total", None] == (150.0, 200, 50) and got["category", "Pen"] == (75.0, 100, 50)
+
+
 def test_missing_shop_table_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         jobs.publish_category_revenue_job(spark, str(tmp_path))
