@@ -18,6 +18,15 @@ import uuid
 from py4j.protocol import Py4JError, Py4JNetworkError
 from pyspark.sql import DataFrame, SparkSession
 
+#: State of streams: on disk, since it has a row for every trip; saved as changes; without a look-up for each row that
+#: only serves to count them.
+_STATE = "spark.sql.streaming.stateStore"
+STATE_CONF = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -25,9 +34,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    **STATE_CONF,
 }
 
 
@@ -41,6 +48,13 @@ def build_session(master: str | None = None, app_name: str = "faretrail", **conf
     return builder.getOrCreate()
 
 
+def set_state_store(spark: SparkSession) -> None:
+    """Gives streams of this session the settings of ``STATE_CONF``, but for those that it has set itself."""
+    for option, value in STATE_CONF.items():
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data: ``spark.checkpoint.dir``, else one in the warehouse."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faretrail.operators.trips import FIELDS, parse_feed
 from faretrail.schemas import TRIP_COLUMNS
+from faretrail.session import set_state_store
 from faretrail.streaming.ledger import TripLedger
 
 RAW_TRIGGER = "5 seconds"
@@ -44,19 +45,21 @@ def trip_state_stream(feed_stream: DataFrame) -> DataFrame:
     ``current_timestamp()`` is the time of the micro-batch, fixed within it and restored on replay. It serves as
     the batch's name and is only compared for equality, so a clock that steps back does no harm.
     """
-    parsed = parse_feed(feed_stream).withColumn("batch_time", F.current_timestamp())
+    set_state_store(feed_stream.sparkSession)
+    # Dealing the rows by trip first means that they are sorted once, and that rows cross the network rather than the
+    # wider intermediate results.
+    parsed = parse_feed(feed_stream).withColumn("batch_time", F.current_timestamp()).repartition("trip_id")
     valid = F.col("timestamp").isNotNull()
     valid_at, valid_in = F.when(valid, F.col("ingest_time")), F.when(valid, F.col("batch_time"))
     trips = parsed.groupBy("trip_id").agg(
-        *[F.min_by(c, valid_at).alias(c) for c in [*FIELDS, "batch_id"]],
+        F.min_by(F.struct(*FIELDS, "batch_id", F.col("batch_time").alias("fields_from")), valid_at).alias("first"),
         F.min("ingest_time").alias("arrival"),
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
         F.min(valid_in).alias("valid_first"),
         F.max(valid_in).alias("valid_last"),
-        F.min_by("batch_time", valid_at).alias("fields_from"),
         F.min_by("batch_time", "ingest_time").alias("arrival_from"),
-    )
+    ).select("*", "first.*")
     now = F.current_timestamp()
     change = (
         F.when((F.col("valid_first") == now) & (F.col("valid_last") == now), "new")

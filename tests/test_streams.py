@@ -18,8 +18,10 @@ import pytest
 from faretrail import operators as ops
 from faretrail import streaming
 from faretrail.schemas import TRIP_FEED, TRIPS
+from faretrail.session import STATE_CONF
 from faretrail.sources.feed import load_table, read_feed_stream
 from faretrail.sources.rows import from_rows
+from faretrail.streaming.ingest import trip_state_stream
 from faretrail.streaming.live import RECENT_SCHEMA, TRAFFIC_SCHEMA, read_panels
 from faretrail.streaming.schemas import KPI_SCHEMA, ROLLUP_SCHEMA
 from tests.helpers import diff, same_rows
@@ -99,6 +101,16 @@ def test_ingest_survives_restarts_without_loss_or_repeats(spark, folders):
     assert {r.trip_id for r in got} == {"a1", "a2", "a3", "b1", "b3", "c1"}
 
 
+def test_trip_state_is_on_disk_unless_the_session_says_otherwise(spark, tmp_path):
+    session = spark.newSession()
+    for option in STATE_CONF:
+        session.conf.unset(option)
+    own = next(option for option in STATE_CONF if option.endswith("trackTotalNumberOfRows"))
+    session.conf.set(own, "true")
+    trip_state_stream(read_feed_stream(session, str(tmp_path)))
+    assert {option: session.conf.get(option) for option in STATE_CONF} == {**STATE_CONF, own: "true"}
+
+
 def test_anomaly_stream_appends_each_trip_once(spark, folders):
     feed, out, ckpt = folders
     for i, part in enumerate((FIRST, SECOND, THIRD)):
