@@ -50,6 +50,8 @@ class TripLedger:
 
     def add(self, changed: DataFrame, epoch: int) -> DataFrame:
         """Append the changes of micro-batch ``epoch``, as ``trip_state_stream`` gives them, and read them back."""
+        # Rows are kept for moments only; looking for the best compression of each column would take longer than all else.
+        changed.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         rows = changed.where(F.col("change").isin("new", "corrected")).withColumns(
             {"arrived": utc_day("arrival"), "epoch": F.lit(epoch).cast("long")}).select(*STORED.names).persist()
         writer = sized_files(rows, PARTS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
