@@ -42,8 +42,9 @@ def compact_trip_table(spark: SparkSession, table_path: str, path: str, rows_per
     before, newest = lists.latest(), ledger.last_complete()
     if newest is None or (before is not None and before >= newest):
         return 0
-    changes = ledger.changes().where(F.col("epoch").between(-1 if before is None else before + 1, newest))
-    fresh = current(changes).withColumn("trip_date", F.to_date("timestamp"))
+    unread = F.col("epoch").between(-1 if before is None else before + 1, newest)
+    fresh = current(*(changes.where(unread) for changes in ledger.added_and_corrected())).withColumn(
+        "trip_date", F.to_date("timestamp"))
 
     # A corrected trip may leave a day: any between the least and the greatest time that its deliveries named.
     days = lists.read(before, "days", DAYS_SCHEMA)

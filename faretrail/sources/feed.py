@@ -13,19 +13,23 @@ from faretrail.sources.serving import CSV_OPTIONS
 FEED_FORMATS = ("parquet", "json", "csv")
 
 
-def load_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def load_table(spark: SparkSession, path: str, schema: StructType, base: str | None = None) -> DataFrame:
     """Read a Parquet file or folder with an explicit schema.
 
     A folder written by a streaming file sink is read through its commit log,
     so files of unfinished batches are never seen. A path that does not exist
     yet gives an empty table with the schema instead of an error, so callers
-    can treat "no data yet" like "no rows".
+    can treat "no data yet" like "no rows". ``base`` is the table's folder where
+    ``path`` is one of its parts.
     """
+    reader = spark.read.schema(schema)
+    if base:
+        reader = reader.option("basePath", base)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return reader.parquet(path)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], schema).limit(0)  # the limit tells Spark that there is nothing to join
         raise
 
 

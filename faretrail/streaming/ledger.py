@@ -34,10 +34,9 @@ STORED = T.StructType(TRIPS.fields + [
 ])
 
 
-def current(changes: DataFrame) -> DataFrame:
+def current(added: DataFrame, corrected: DataFrame) -> DataFrame:
     """One row per trip: its newest correction, or else the row that it was added with."""
-    added, corrected = (changes.where(F.col("change") == kind) for kind in ("new", "corrected"))
-    others = [c for c in changes.columns if c != "trip_id"]
+    others = [c for c in corrected.columns if c != "trip_id"]
     newest = corrected.groupBy("trip_id").agg(F.max_by(F.struct(*others), "epoch").alias("row")).select("trip_id", "row.*")
     return added.join(newest.select("trip_id"), "trip_id", "left_anti").unionByName(newest)
 
@@ -72,15 +71,23 @@ class TripLedger:
         """Everything appended so far."""
         return load_table(self.spark, self.path, STORED)
 
+    def added_and_corrected(self) -> tuple[DataFrame, DataFrame]:
+        """The two kinds of changes, for ``current``.
+
+        Each is read from its own folder. Spark then knows how few the corrections are and sends them to the added
+        trips; of a filtered table it knows only the whole size, and would shuffle all trips to join them.
+        """
+        added, corrected = (load_table(self.spark, f"{self.path}/change={kind}", STORED, self.path)
+                            for kind in ("new", "corrected"))
+        return added, corrected
+
     def trips(self, since: datetime.date | None = None, upto: int | None = None) -> DataFrame:
         """One row per trip, with its arrival; ``upto`` leaves out later micro-batches.
 
         ``since`` keeps trips that arrived on that UTC day or later. Of those added earlier nothing is read.
         """
-        changes = self.changes()
+        added, corrected = self.added_and_corrected()
         if upto is not None:
-            changes = changes.where(F.col("epoch") <= upto)
-        if since is None:
-            return current(changes)
-        recent = changes.where((F.col("arrived") >= F.lit(since)) | (F.col("change") == "corrected"))
-        return current(recent).where(F.col("arrived") >= F.lit(since))
+            added, corrected = (changes.where(F.col("epoch") <= upto) for changes in (added, corrected))
+        trips = current(added, corrected)
+        return trips if since is None else trips.where(F.col("arrived") >= F.lit(since))

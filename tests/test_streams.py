@@ -161,6 +161,28 @@ def test_conflicting_redeliveries_keep_the_earliest_valid_one(spark, folders, fi
     assert rows == {"d1": ("Quay", 100, "Taxi"), "d2": ("Dock", 250, "Taxi"), "d3": ("Harbour", 90500, "Bike")}
 
 
+@pytest.mark.parametrize("corrections", [0, 1])
+def test_trips_are_read_without_a_shuffle_where_corrections_are_few(spark, folders, corrections):
+    feed, out, ckpt = folders
+    trips = [row(f"e{i}", str(i), "2025-03-01T08:02:00", 20, 4, location=f"Quay {i * i}") for i in range(20_000)]
+    earlier = [row(f"e{i}", "7", "2025-03-01T08:02:00", 10, 5) for i in range(corrections)]
+    for i, part in enumerate((trips, earlier)):
+        if part:
+            write_feed_file(feed, f"part-{i}", part)
+    run_to_end(streaming.ingest_trip_stream(read_feed_stream(spark, feed, max_files_per_trigger=1), out, ckpt, available_now=True))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20k")  # over the size of the corrections, and under that of the trips
+    try:
+        table = streaming.read_trip_table(spark, out)
+        assert "SortMergeJoin" not in table._jdf.queryExecution().executedPlan().toString()
+        got = table.collect()
+    finally:
+        spark.conf.set(limit, before)
+    expected = ops.clean_trips(from_rows(spark, trips + earlier, TRIP_FEED)).collect()
+    assert same_rows(got, expected), diff(got, expected)
+
+
 def test_anomaly_stream_judges_the_earliest_valid_delivery(spark, folders):
     feed, out, ckpt = folders
     write_feed_file(feed, "part-0", CONFLICTING_FIRST)
